@@ -345,3 +345,142 @@ SELECT bill_customer_sk, MIN(sold_date_sk) AS first_sale_date_sk, MAX(sold_date_
        COUNT(*) FILTER (WHERE channel = 'web') AS web_lines,
        CAST(SUM(sales_amt) AS DECIMAL(38,2)) AS sales_amt
 FROM kept WHERE bill_customer_sk IS NOT NULL GROUP BY bill_customer_sk"""
+
+# ---------------------------------------------------------------------------------------
+# Customer history. The attribute lists are the 17 compared customer columns.
+
+_ATTRS = ["c_salutation", "c_preferred_cust_flag", "c_first_sales_date_sk", "c_login",
+          "c_current_cdemo_sk", "c_first_name", "c_current_hdemo_sk", "c_current_addr_sk",
+          "c_last_name", "c_customer_id", "c_last_review_date_sk", "c_birth_month",
+          "c_birth_country", "c_birth_year", "c_birth_day", "c_email_address",
+          "c_first_shipto_date_sk"]
+_HIST = _ATTRS[:3] + ["c_customer_sk"] + _ATTRS[3:]
+_SAME_AS_PREV = " AND ".join(
+    f"{c} IS NOT DISTINCT FROM LAG({c}) OVER (PARTITION BY c_customer_sk ORDER BY extract_date)"
+    for c in _ATTRS)
+
+# Usable extract rows (keys with one distinct row per extract), each marked when it starts
+# a new version, i.e. differs from the customer's previous usable row.
+HISTORY = f"""
+distinct_rows AS (SELECT DISTINCT * FROM customer_extract),
+key_rows AS (
+    SELECT extract_date, c_customer_sk, COUNT(*) AS n_rows FROM distinct_rows GROUP BY 1, 2
+),
+usable AS (
+    SELECT d.* FROM distinct_rows d JOIN key_rows k USING (extract_date, c_customer_sk) WHERE k.n_rows = 1
+),
+marked AS (
+    SELECT *,
+           LAG(extract_date) OVER (PARTITION BY c_customer_sk ORDER BY extract_date) IS NOT NULL AS had_prev,
+           COALESCE(LAG(extract_date) OVER (PARTITION BY c_customer_sk ORDER BY extract_date) IS NOT NULL
+                    AND {_SAME_AS_PREV}, FALSE) AS same_as_prev
+    FROM usable
+),
+history AS (
+    SELECT {", ".join(_HIST)}, CAST(extract_date AS TIMESTAMP) AS start_date,
+           CAST(LEAD(extract_date) OVER (PARTITION BY c_customer_sk ORDER BY extract_date) AS TIMESTAMP) AS end_date
+    FROM marked WHERE NOT same_as_prev
+)"""
+
+CUSTOMER_HISTORY_SCD2_SQL = "WITH" + HISTORY + "\nSELECT * FROM history"
+
+CUSTOMER_AS_OF_SQL = "WITH" + HISTORY + """
+SELECT c_customer_sk, start_date, end_date, c_current_addr_sk, c_email_address, c_preferred_cust_flag,
+       c_last_name
+FROM history
+WHERE start_date <= TIMESTAMP '2002-01-03 00:00:00'
+  AND (end_date IS NULL OR TIMESTAMP '2002-01-03 00:00:00' < end_date)"""
+
+CUSTOMER_EXTRACT_CHECK_SQL = """
+SELECT extract_date, c_customer_sk, COUNT(*) AS n_rows
+FROM (SELECT DISTINCT * FROM customer_extract) d
+GROUP BY extract_date, c_customer_sk HAVING COUNT(*) > 1"""
+
+DIM = HISTORY + """,
+dim AS (
+    SELECT h.* EXCLUDE (start_date, end_date),
+           a.ca_street_name, a.ca_suite_number, a.ca_state, a.ca_location_type, a.ca_country,
+           a.ca_address_id, a.ca_county, a.ca_street_number, a.ca_zip, a.ca_city, a.ca_gmt_offset,
+           cd.cd_dep_employed_count, cd.cd_dep_count, cd.cd_credit_rating, cd.cd_education_status,
+           cd.cd_purchase_estimate, cd.cd_marital_status, cd.cd_dep_college_count, cd.cd_gender,
+           hd.hd_buy_potential, hd.hd_dep_count, hd.hd_vehicle_count, hd.hd_income_band_sk,
+           ib.ib_lower_bound, ib.ib_upper_bound, h.start_date, h.end_date
+    FROM history h
+    LEFT JOIN customer_address a ON a.ca_address_sk = h.c_current_addr_sk
+    LEFT JOIN customer_demographics cd ON cd.cd_demo_sk = h.c_current_cdemo_sk
+    LEFT JOIN household_demographics hd ON hd.hd_demo_sk = h.c_current_hdemo_sk
+    LEFT JOIN income_band ib ON ib.ib_income_band_sk = hd.hd_income_band_sk
+)"""
+
+CUSTOMER_DIM_BUILD_SQL = "WITH" + DIM + "\nSELECT * FROM dim"
+
+CUSTOMER_CURRENT_SQL = "WITH" + DIM + """
+SELECT c_customer_sk, c_customer_id, c_first_name, c_last_name, c_email_address, c_preferred_cust_flag,
+       ca_city, ca_state, cd_gender, hd_buy_potential, ib_lower_bound, ib_upper_bound, start_date
+FROM dim WHERE end_date IS NULL"""
+
+CUSTOMER_ATTRIBUTE_CHANGES_SQL = "WITH" + HISTORY + ",\npairs AS (\n    SELECT n.start_date AS change_date, " + ", ".join(
+    f"n.{c} IS DISTINCT FROM p.{c} AS {c}" for c in _ATTRS) + """
+    FROM history n JOIN history p ON p.c_customer_sk = n.c_customer_sk AND p.end_date = n.start_date
+),
+diffs AS (UNPIVOT pairs ON COLUMNS(* EXCLUDE (change_date)) INTO NAME column_name VALUE d)
+SELECT change_date, column_name, COUNT(*) AS n FROM diffs WHERE d GROUP BY change_date, column_name"""
+
+CUSTOMER_LOOKUP_ORPHANS_SQL = "WITH" + HISTORY + """
+SELECT 'address' AS lookup, c_current_addr_sk AS key_value, COUNT(*) AS n_versions FROM history
+WHERE c_current_addr_sk IS NOT NULL
+  AND c_current_addr_sk NOT IN (SELECT ca_address_sk FROM customer_address) GROUP BY 2
+UNION ALL
+SELECT 'demographics', c_current_cdemo_sk, COUNT(*) FROM history
+WHERE c_current_cdemo_sk IS NOT NULL
+  AND c_current_cdemo_sk NOT IN (SELECT cd_demo_sk FROM customer_demographics) GROUP BY 2
+UNION ALL
+SELECT 'household', c_current_hdemo_sk, COUNT(*) FROM history
+WHERE c_current_hdemo_sk IS NOT NULL
+  AND c_current_hdemo_sk NOT IN (SELECT hd_demo_sk FROM household_demographics) GROUP BY 2
+UNION ALL
+SELECT 'income_band', hd.hd_income_band_sk, COUNT(*) FROM history h
+JOIN household_demographics hd ON hd.hd_demo_sk = h.c_current_hdemo_sk
+WHERE hd.hd_income_band_sk IS NOT NULL
+  AND hd.hd_income_band_sk NOT IN (SELECT ib_income_band_sk FROM income_band) GROUP BY 2"""
+
+CUSTOMER_HISTORY_VALIDATION_SQL = "WITH" + HISTORY + """,
+v AS (SELECT c_customer_sk, start_date, COALESCE(end_date, TIMESTAMP '9999-12-31') AS e, end_date,
+             ROW_NUMBER() OVER () AS id FROM history)
+SELECT c_customer_sk, 'two_open' AS problem, COUNT(*) AS n FROM history WHERE end_date IS NULL
+GROUP BY c_customer_sk HAVING COUNT(*) > 1
+UNION ALL
+SELECT a.c_customer_sk, 'overlap', COUNT(DISTINCT a.id) FROM v a JOIN v b
+  ON a.c_customer_sk = b.c_customer_sk AND a.id <> b.id AND a.start_date < b.e AND b.start_date < a.e
+ AND a.start_date < a.e AND b.start_date < b.e
+GROUP BY a.c_customer_sk
+UNION ALL
+SELECT c_customer_sk, 'bad_interval', COUNT(*) FROM history WHERE end_date <= start_date GROUP BY 1"""
+
+CUSTOMER_CHANGE_LOG_SQL = "WITH" + HISTORY + """,
+per_date AS (
+    SELECT extract_date, COUNT(*) AS n_rows, COUNT(DISTINCT c_customer_sk) AS n_keys FROM customer_extract
+    GROUP BY extract_date
+),
+set_aside AS (SELECT extract_date, COUNT(*) AS n FROM key_rows WHERE n_rows > 1 GROUP BY extract_date),
+kinds AS (
+    SELECT extract_date, COUNT(*) FILTER (WHERE NOT had_prev) AS n_new,
+           COUNT(*) FILTER (WHERE had_prev AND NOT same_as_prev) AS n_changed,
+           COUNT(*) FILTER (WHERE had_prev AND same_as_prev) AS n_unchanged
+    FROM marked GROUP BY extract_date
+),
+firsts AS (SELECT c_customer_sk, MIN(extract_date) AS first_date FROM usable GROUP BY 1)
+SELECT p.extract_date, p.n_rows, p.n_keys, CAST(COALESCE(s.n, 0) AS BIGINT) AS n_set_aside,
+       CAST(COALESCE(k.n_new, 0) AS BIGINT) AS n_new, CAST(COALESCE(k.n_changed, 0) AS BIGINT) AS n_changed,
+       CAST(COALESCE(k.n_unchanged, 0) AS BIGINT) AS n_unchanged,
+       CAST((SELECT COUNT(*) FROM firsts f WHERE f.first_date < p.extract_date)
+            - COALESCE(k.n_changed, 0) - COALESCE(k.n_unchanged, 0) AS BIGINT) AS n_absent
+FROM per_date p LEFT JOIN set_aside s USING (extract_date) LEFT JOIN kinds k USING (extract_date)"""
+
+WEEKLY_SALES_BY_HOUSEHOLD_SQL = "WITH" + LINES + "," + DIM + """,
+cur AS (SELECT c_customer_sk, hd_buy_potential, ib_lower_bound FROM dim WHERE end_date IS NULL)
+SELECT CAST(k.yr_num AS INT) AS yr_num, CAST(k.wk_num AS INT) AS wk_num, c.hd_buy_potential, c.ib_lower_bound,
+       COUNT(*) AS n_lines, CAST(SUM(k.quantity) AS BIGINT) AS quantity,
+       CAST(SUM(k.sales_amt) AS DECIMAL(38,2)) AS sales_amt, COUNT(DISTINCT c.c_customer_sk) AS buyers
+FROM kept_wk k LEFT JOIN cur c ON c.c_customer_sk = k.bill_customer_sk
+GROUP BY k.yr_num, k.wk_num, c.hd_buy_potential, c.ib_lower_bound"""

@@ -4,7 +4,7 @@ copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 import oracle
-from shelfwise.plans import facts, reports, sql
+from shelfwise.plans import customers, facts, reports, sql
 
 QUERIES = [
     (facts, "daily_sales_full"), (facts, "weekly_sales_inventory_full"),
@@ -19,6 +19,11 @@ QUERIES = [
     (reports, "fact_high_water_marks"), (reports, "sales_line_quality"),
     (reports, "sales_arrival_lag"), (reports, "sales_repeat_rows"),
     (reports, "customer_purchase_span"),
+    (customers, "customer_history_scd2"), (customers, "customer_dim_build"),
+    (customers, "customer_current"), (customers, "customer_as_of"),
+    (customers, "customer_change_log"), (customers, "customer_attribute_changes"),
+    (customers, "customer_lookup_orphans"), (customers, "customer_history_validation"),
+    (customers, "customer_extract_check"), (customers, "weekly_sales_by_household"),
 ]
 
 
