@@ -125,3 +125,30 @@ def weekly_sales_inventory_incremental(spark: SparkSession, folder: str, cutoff:
     refresh_weekly(store, daily1, inv, cal, tag="run1")
     daily2 = refresh_daily(store, src.lines(), cal, tag="run2")
     return refresh_weekly(store, daily2, inv, cal, tag="run2")
+
+
+def daily_fact_drift(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Where the incrementally refreshed daily fact differs from a full rebuild: keys on one
+    side only, or with a different quantity or amount (late lines the refresh missed)."""
+    from shelfwise.operators.reports import fact_drift
+    src = Sources(spark, folder)
+    incremental = daily_sales_incremental(spark, folder, cutoff=cutoff)
+    full = daily_fact(src.lines(), src.calendar(require_weeks=False))
+    out = fact_drift(incremental, full, ["warehouse_sk", "item_sk", "sold_date_sk"],
+                     {"qty": "daily_qty", "amt": "daily_sales_amt"})
+    return out.select("warehouse_sk", "item_sk", "sold_date_sk", "qty_incremental", "qty_full",
+                      "amt_incremental", "amt_full")
+
+
+def weekly_fact_drift(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Where the incrementally refreshed weekly fact differs from a full rebuild."""
+    from shelfwise.operators.reports import fact_drift
+    src = Sources(spark, folder)
+    cal = src.calendar()
+    incremental = weekly_sales_inventory_incremental(spark, folder, cutoff=cutoff)
+    full = weekly_fact(daily_fact(src.lines(), cal), src.inventory(), cal)
+    out = fact_drift(incremental, full, ["warehouse_sk", "item_sk", "sold_wk_num", "sold_yr_num"],
+                     {"qty": "sum_qty_wk", "inv": "inv_qty_wk", "flag": "low_stock_flg_wk"},
+                     carry=["sold_wk_sk"])
+    return out.select("warehouse_sk", "item_sk", "sold_wk_num", "sold_yr_num", "sold_wk_sk",
+                      "qty_incremental", "qty_full", "flag_incremental", "flag_full")

@@ -484,3 +484,124 @@ SELECT CAST(k.yr_num AS INT) AS yr_num, CAST(k.wk_num AS INT) AS wk_num, c.hd_bu
        CAST(SUM(k.sales_amt) AS DECIMAL(38,2)) AS sales_amt, COUNT(DISTINCT c.c_customer_sk) AS buyers
 FROM kept_wk k LEFT JOIN cur c ON c.c_customer_sk = k.bill_customer_sk
 GROUP BY k.yr_num, k.wk_num, c.hd_buy_potential, c.ib_lower_bound"""
+
+# ---------------------------------------------------------------------------------------
+# Incremental refreshes: run 1 reads lines loaded before 2001-01-01, run 2 reads all lines.
+
+
+def _daily_from(name: str, kept: str) -> str:
+    return f"""
+{name} AS (
+    SELECT g.warehouse_sk, g.item_sk, g.sold_date_sk,
+           CAST(d.wk_num AS BIGINT) AS sold_wk_num, CAST(d.yr_num AS BIGINT) AS sold_yr_num,
+           CAST(g.qty AS BIGINT) AS daily_qty, CAST(g.amt AS DOUBLE) AS daily_sales_amt,
+           CAST(g.profit AS DOUBLE) AS daily_net_profit, g.amt AS amt_exact, g.profit AS profit_exact
+    FROM (SELECT warehouse_sk, item_sk, sold_date_sk, SUM(quantity) AS qty, SUM(sales_amt) AS amt,
+                 SUM(net_profit) AS profit
+          FROM {kept} GROUP BY warehouse_sk, item_sk, sold_date_sk) g
+    LEFT JOIN date_dim d ON g.sold_date_sk = d.d_date_sk
+)"""
+
+
+def _weekly_from(name: str, daily: str) -> str:
+    return f"""
+{name}_g AS (
+    SELECT g.warehouse_sk, g.item_sk, s.d_date_sk AS sold_wk_sk, g.sold_wk_num, g.sold_yr_num,
+           g.qty, g.amt, g.profit
+    FROM (SELECT warehouse_sk, item_sk, sold_wk_num, sold_yr_num, SUM(daily_qty) AS qty,
+                 SUM(CAST(daily_sales_amt AS DECIMAL(38,2))) AS amt,
+                 SUM(CAST(daily_net_profit AS DECIMAL(38,2))) AS profit
+          FROM {daily} WHERE sold_wk_num IS NOT NULL
+          GROUP BY warehouse_sk, item_sk, sold_wk_num, sold_yr_num) g
+    JOIN date_dim s ON s.day_of_wk_num = 0 AND s.yr_num = g.sold_yr_num AND s.wk_num = g.sold_wk_num
+),
+{name} AS (
+    SELECT w.warehouse_sk, w.item_sk, w.sold_wk_sk, w.sold_wk_num, w.sold_yr_num,
+           CAST(w.qty AS BIGINT) AS sum_qty_wk, CAST(w.amt AS DOUBLE) AS sum_amt_wk,
+           CAST(w.profit AS DOUBLE) AS sum_profit_wk,
+           CAST((2 * CAST(w.qty AS HUGEINT) * 1000000 + 7) // 14 AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(38,6)) AS avg_qty_dy,
+           CAST(COALESCE(c.closing_qty, 0) AS BIGINT) AS inv_qty_wk,
+           CAST((2 * CAST(COALESCE(c.closing_qty, 0) AS HUGEINT) * 1000000 + w.qty) // (2 * w.qty) AS DECIMAL(38,0))
+               * CAST(0.000001 AS DECIMAL(38,6)) AS wks_sply,
+           w.qty > 7 * COALESCE(c.closing_qty, 0) AS low_stock_flg_wk
+    FROM {name}_g w
+    LEFT JOIN closing c ON c.item_sk = w.item_sk AND c.warehouse_sk = w.warehouse_sk
+                       AND c.yr_num = w.sold_yr_num AND c.wk_num = w.sold_wk_num
+    WHERE w.qty > 0
+)"""
+
+
+_DAILY_COLS = ("warehouse_sk, item_sk, sold_date_sk, sold_wk_num, sold_yr_num, daily_qty, daily_sales_amt, "
+               "daily_net_profit")
+
+_RUNS = LINES + """,
+kept_run1 AS (SELECT * FROM kept WHERE loaded_at < TIMESTAMP '2001-01-01 00:00:00'),""" + _daily_from(
+    "daily_run1", "kept_run1") + "," + _daily_from("daily_all", "kept") + """,
+daily_mark AS (SELECT COALESCE(MAX(sold_date_sk), 0) AS m FROM daily_run1)"""
+
+
+def _daily_incremental(bound: str) -> str:
+    return _RUNS + f""",
+daily_bound AS (SELECT {bound} AS b FROM daily_mark),
+daily_incr AS (
+    SELECT {_DAILY_COLS} FROM daily_run1 WHERE sold_date_sk < (SELECT b FROM daily_bound)
+    UNION ALL
+    SELECT {_DAILY_COLS} FROM daily_all WHERE sold_date_sk >= (SELECT b FROM daily_bound)
+)"""
+
+
+DAILY_SALES_INCREMENTAL_SQL = "WITH" + _daily_incremental("m") + "\nSELECT * FROM daily_incr"
+
+DAILY_SALES_BACKFILL_SQL = "WITH" + _daily_incremental("LEAST(m, 2451728)") + "\nSELECT * FROM daily_incr"
+
+DAILY_FACT_DRIFT_SQL = "WITH" + _daily_incremental("m") + """
+SELECT COALESCE(i.warehouse_sk, f.warehouse_sk) AS warehouse_sk, COALESCE(i.item_sk, f.item_sk) AS item_sk,
+       COALESCE(i.sold_date_sk, f.sold_date_sk) AS sold_date_sk, i.daily_qty AS qty_incremental,
+       f.daily_qty AS qty_full, i.daily_sales_amt AS amt_incremental, f.daily_sales_amt AS amt_full
+FROM daily_incr i FULL OUTER JOIN daily_all f
+  ON i.warehouse_sk IS NOT DISTINCT FROM f.warehouse_sk AND i.item_sk = f.item_sk AND i.sold_date_sk = f.sold_date_sk
+WHERE i.item_sk IS NULL OR f.item_sk IS NULL OR i.daily_qty IS DISTINCT FROM f.daily_qty
+   OR i.daily_sales_amt IS DISTINCT FROM f.daily_sales_amt"""
+
+_WEEKLY_RUNS = _daily_incremental("m") + "," + CLOSING + "," + _weekly_from("weekly_run1", "daily_run1") + "," + \
+    _weekly_from("weekly_run2", "daily_incr") + "," + _weekly_from("weekly_all", "daily_all") + """,
+weekly_mark AS (SELECT COALESCE(MAX(sold_wk_sk), 0) AS w FROM weekly_run1),
+weekly_incr AS (
+    SELECT * FROM weekly_run1 WHERE sold_wk_sk < (SELECT w FROM weekly_mark)
+    UNION ALL
+    SELECT * FROM weekly_run2 WHERE sold_wk_sk >= (SELECT w FROM weekly_mark)
+)"""
+
+WEEKLY_SALES_INVENTORY_INCREMENTAL_SQL = "WITH" + _WEEKLY_RUNS + "\nSELECT * FROM weekly_incr"
+
+WEEKLY_FACT_DRIFT_SQL = "WITH" + _WEEKLY_RUNS + """
+SELECT COALESCE(i.warehouse_sk, f.warehouse_sk) AS warehouse_sk, COALESCE(i.item_sk, f.item_sk) AS item_sk,
+       COALESCE(i.sold_wk_num, f.sold_wk_num) AS sold_wk_num, COALESCE(i.sold_yr_num, f.sold_yr_num) AS sold_yr_num,
+       COALESCE(i.sold_wk_sk, f.sold_wk_sk) AS sold_wk_sk,
+       i.sum_qty_wk AS qty_incremental, f.sum_qty_wk AS qty_full,
+       i.low_stock_flg_wk AS flag_incremental, f.low_stock_flg_wk AS flag_full
+FROM weekly_incr i FULL OUTER JOIN weekly_all f
+  ON i.warehouse_sk IS NOT DISTINCT FROM f.warehouse_sk AND i.item_sk = f.item_sk
+ AND i.sold_wk_num = f.sold_wk_num AND i.sold_yr_num = f.sold_yr_num
+WHERE i.item_sk IS NULL OR f.item_sk IS NULL OR i.sum_qty_wk IS DISTINCT FROM f.sum_qty_wk
+   OR i.inv_qty_wk IS DISTINCT FROM f.inv_qty_wk OR i.low_stock_flg_wk IS DISTINCT FROM f.low_stock_flg_wk"""
+
+_COPY_COUNTS = """
+SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {t}"""
+
+SOURCE_TABLE_REPLICATE_SQL = " UNION ALL ".join(_COPY_COUNTS.format(t=t) for t in [
+    "catalog_sales", "web_sales", "date_dim", "item", "warehouse", "customer_extract", "customer_address",
+    "customer_demographics", "household_demographics", "income_band"])
+
+SALES_INCREMENTAL_REPLICATE_SQL = """
+SELECT 'catalog_sales' AS table_name,
+       CAST(COUNT(*) FILTER (WHERE cs_loaded_at < TIMESTAMP '2001-01-01 00:00:00') AS BIGINT) AS rows_run1,
+       CAST(COUNT(*) FILTER (WHERE cs_loaded_at >= TIMESTAMP '2001-01-01 00:00:00') AS BIGINT) AS rows_run2,
+       CAST(COUNT(*) AS BIGINT) AS row_count
+FROM catalog_sales
+UNION ALL
+SELECT 'web_sales',
+       CAST(COUNT(*) FILTER (WHERE ws_loaded_at < TIMESTAMP '2001-01-01 00:00:00') AS BIGINT),
+       CAST(COUNT(*) FILTER (WHERE ws_loaded_at >= TIMESTAMP '2001-01-01 00:00:00') AS BIGINT),
+       CAST(COUNT(*) AS BIGINT)
+FROM web_sales"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{12})-(.*)-[0-9a-f]{6}$")
+_BATCH = re.compile(r"^b(\d{12})-(.*)-[0-9a-f]{6}$")
 
 
 def read_source(spark: SparkSession, folder: str, name: str,
@@ -133,3 +134,37 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    # Append-only tables -------------------------------------------------------------
+    # An append-only table is a folder of batch folders ``b<seq>-<tag>-<id>``, each
+    # committed by its own ``_SUCCESS`` marker. Appending never rewrites earlier rows, and
+    # a stopped append leaves an uncommitted batch that readers ignore.
+
+    def _batches(self, layer: str, name: str) -> list[tuple[int, str, str]]:
+        base = self.table_path(layer, name)
+        found = []
+        for child in self._fs.children(base):
+            m = _BATCH.match(child)
+            if m and self._fs.exists(f"{base}/{child}/_SUCCESS"):
+                found.append((int(m.group(1)), m.group(2), f"{base}/{child}"))
+        return sorted(found)
+
+    def batch_tags(self, layer: str, name: str) -> list[str]:
+        return [b[1] for b in self._batches(layer, name)]
+
+    def append(self, layer: str, name: str, df: DataFrame, tag: str = "a") -> DataFrame:
+        """Commit ``df`` as the next batch of an append-only table; returns that batch."""
+        base = self.table_path(layer, name)
+        seqs = [int(m.group(1)) for m in (_BATCH.match(c) for c in self._fs.children(base)) if m]
+        seq = max(seqs) + 1 if seqs else 1
+        safe_tag = re.sub(r"[^A-Za-z0-9_.=-]", "_", tag) or "a"
+        path = f"{base}/b{seq:012d}-{safe_tag}-{uuid.uuid4().hex[:6]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def read_appended(self, layer: str, name: str, schema: StructType) -> DataFrame:
+        """All committed batches of an append-only table (empty with ``schema`` if none)."""
+        paths = [b[2] for b in self._batches(layer, name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

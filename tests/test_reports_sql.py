@@ -4,7 +4,7 @@ copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 import oracle
-from shelfwise.plans import customers, facts, reports, sql
+from shelfwise.plans import customers, facts, replicate, reports, sql
 
 QUERIES = [
     (facts, "daily_sales_full"), (facts, "weekly_sales_inventory_full"),
@@ -24,6 +24,10 @@ QUERIES = [
     (customers, "customer_change_log"), (customers, "customer_attribute_changes"),
     (customers, "customer_lookup_orphans"), (customers, "customer_history_validation"),
     (customers, "customer_extract_check"), (customers, "weekly_sales_by_household"),
+    (facts, "daily_sales_incremental"), (facts, "daily_sales_backfill"),
+    (facts, "weekly_sales_inventory_incremental"), (facts, "daily_fact_drift"),
+    (facts, "weekly_fact_drift"), (replicate, "source_table_replicate"),
+    (replicate, "sales_incremental_replicate"),
 ]
 
 
