@@ -42,22 +42,28 @@ daily AS (
 )"""
 
 # Closing stock: the last snapshot of each item, warehouse and week.
-CLOSING = """
-snaps AS (
+
+
+def _closing_from(source: str, name: str = "closing") -> str:
+    return f"""
+{name}_snaps AS (
     SELECT i.inv_item_sk AS item_sk, i.inv_warehouse_sk AS warehouse_sk, d.yr_num, d.wk_num,
            i.inv_date_sk, i.inv_quantity_on_hand AS qty,
            ROW_NUMBER() OVER (PARTITION BY i.inv_item_sk, i.inv_warehouse_sk, d.yr_num, d.wk_num
                               ORDER BY i.inv_date_sk DESC) AS rn,
            COUNT(DISTINCT i.inv_date_sk) OVER (PARTITION BY i.inv_item_sk, i.inv_warehouse_sk,
                                                d.yr_num, d.wk_num) AS snapshots
-    FROM inventory i JOIN date_dim d ON i.inv_date_sk = d.d_date_sk
+    FROM {source} i JOIN date_dim d ON i.inv_date_sk = d.d_date_sk
 ),
-closing AS (
+{name} AS (
     SELECT item_sk, warehouse_sk, CAST(yr_num AS INT) AS yr_num, CAST(wk_num AS INT) AS wk_num,
            inv_date_sk AS closing_date_sk, qty AS closing_qty, CAST(snapshots AS BIGINT) AS snapshots
-    FROM snaps WHERE rn = 1
+    FROM {name}_snaps WHERE rn = 1
 )"""
 
+
+CLOSING = _closing_from("inventory")
+
 # Weekly groups before the positive filter, and the weekly fact.
 WEEKLY = DAILY + "," + CLOSING + """,
 weekly_groups AS (
@@ -503,7 +509,7 @@ def _daily_from(name: str, kept: str) -> str:
 )"""
 
 
-def _weekly_from(name: str, daily: str) -> str:
+def _weekly_from(name: str, daily: str, closing: str = "closing") -> str:
     return f"""
 {name}_g AS (
     SELECT g.warehouse_sk, g.item_sk, s.d_date_sk AS sold_wk_sk, g.sold_wk_num, g.sold_yr_num,
@@ -525,7 +531,7 @@ def _weekly_from(name: str, daily: str) -> str:
                * CAST(0.000001 AS DECIMAL(38,6)) AS wks_sply,
            w.qty > 7 * COALESCE(c.closing_qty, 0) AS low_stock_flg_wk
     FROM {name}_g w
-    LEFT JOIN closing c ON c.item_sk = w.item_sk AND c.warehouse_sk = w.warehouse_sk
+    LEFT JOIN {closing} c ON c.item_sk = w.item_sk AND c.warehouse_sk = w.warehouse_sk
                        AND c.yr_num = w.sold_yr_num AND c.wk_num = w.sold_wk_num
     WHERE w.qty > 0
 )"""
@@ -605,3 +611,72 @@ SELECT 'web_sales',
        CAST(COUNT(*) FILTER (WHERE ws_loaded_at >= TIMESTAMP '2001-01-01 00:00:00') AS BIGINT),
        CAST(COUNT(*) AS BIGINT)
 FROM web_sales"""
+
+# ---------------------------------------------------------------------------------------
+# Stock files.
+
+STOCK_LINES = """
+stock_lines AS (
+    SELECT file_name, line_no, line, landed_at,
+           regexp_replace(line, '\\r$', '') AS body
+    FROM inventory_feed
+),
+stock_fields AS (
+    SELECT *, string_split(body, ',') AS f,
+           trim(body) = '' OR lower(replace(body, ' ', '')) = 'inv_date_sk,inv_item_sk,inv_quantity_on_hand,inv_warehouse_sk' AS skip
+    FROM stock_lines
+),
+stock_checked AS (
+    SELECT *,
+           CASE WHEN len(f) <> 4 THEN 'field_count'
+                WHEN trim(f[1]) = '' OR trim(f[2]) = '' OR trim(f[4]) = '' THEN 'null_key'
+                WHEN list_bool_or([trim(x) <> '' AND (NOT regexp_full_match(trim(x), '-?[0-9]+')
+                                                      OR TRY_CAST(trim(x) AS BIGINT) IS NULL) for x in f])
+                     THEN 'not_integer'
+           END AS reason
+    FROM stock_fields
+),
+stock_valid AS (
+    SELECT file_name, landed_at, CAST(trim(f[1]) AS BIGINT) AS inv_date_sk, CAST(trim(f[2]) AS BIGINT) AS inv_item_sk,
+           TRY_CAST(NULLIF(trim(f[3]), '') AS BIGINT) AS inv_quantity_on_hand, CAST(trim(f[4]) AS BIGINT) AS inv_warehouse_sk
+    FROM stock_checked WHERE NOT skip AND reason IS NULL
+),
+stock_files AS (
+    SELECT file_name, ROW_NUMBER() OVER (ORDER BY MAX(landed_at) DESC, file_name DESC) AS recency
+    FROM inventory_feed GROUP BY file_name
+)"""
+
+INVENTORY_LINE_QUARANTINE_SQL = "WITH" + STOCK_LINES + """
+SELECT file_name, line_no, line, reason FROM stock_checked WHERE NOT skip AND reason IS NOT NULL"""
+
+INVENTORY_FILE_LOAD_SQL = "WITH" + STOCK_LINES + """
+SELECT inv_date_sk, inv_item_sk, inv_quantity_on_hand, inv_warehouse_sk
+FROM stock_valid WHERE file_name = (SELECT file_name FROM stock_files WHERE recency = 1)"""
+
+STOCK_FILE_DIFF_SQL = "WITH" + STOCK_LINES + """,
+new_rows AS (SELECT DISTINCT inv_date_sk, inv_item_sk, inv_warehouse_sk, inv_quantity_on_hand AS new_qty
+             FROM stock_valid WHERE file_name = (SELECT file_name FROM stock_files WHERE recency = 1)),
+old_rows AS (SELECT DISTINCT inv_date_sk, inv_item_sk, inv_warehouse_sk, inv_quantity_on_hand AS old_qty
+             FROM stock_valid WHERE file_name = (SELECT file_name FROM stock_files WHERE recency = 2)),
+j AS (
+    SELECT COALESCE(n.inv_date_sk, o.inv_date_sk) AS inv_date_sk, COALESCE(n.inv_item_sk, o.inv_item_sk) AS inv_item_sk,
+           COALESCE(n.inv_warehouse_sk, o.inv_warehouse_sk) AS inv_warehouse_sk,
+           CASE WHEN o.inv_date_sk IS NULL THEN 'added' WHEN n.inv_date_sk IS NULL THEN 'removed'
+                WHEN o.old_qty IS DISTINCT FROM n.new_qty THEN 'changed' END AS change,
+           o.old_qty, n.new_qty
+    FROM new_rows n FULL OUTER JOIN old_rows o
+      ON n.inv_date_sk = o.inv_date_sk AND n.inv_item_sk = o.inv_item_sk AND n.inv_warehouse_sk = o.inv_warehouse_sk
+)
+SELECT * FROM j WHERE change IS NOT NULL"""
+
+REFRESH_ALL_SQL = "WITH" + STOCK_LINES + """,
+stock_loaded AS (
+    SELECT inv_date_sk, inv_item_sk, inv_quantity_on_hand, inv_warehouse_sk
+    FROM stock_valid WHERE file_name = (SELECT file_name FROM stock_files WHERE recency = 1)
+),""" + _closing_from("stock_loaded", "closing_loaded") + "," + LINES + "," + _daily_from("daily_all", "kept") + \
+    "," + _weekly_from("weekly_loaded", "daily_all", "closing_loaded") + "," + HISTORY + """
+SELECT 'inventory' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM stock_loaded
+UNION ALL SELECT 'daily_aggregated_sales', CAST(COUNT(*) AS BIGINT) FROM daily_all
+UNION ALL SELECT 'weekly_sales_inventory', CAST(COUNT(*) AS BIGINT) FROM weekly_loaded
+UNION ALL SELECT 'customer_snapshot', CAST(COUNT(*) AS BIGINT) FROM history
+UNION ALL SELECT 'customer_dim', CAST(COUNT(*) AS BIGINT) FROM history"""

@@ -69,6 +69,11 @@ class _Fs:
         return b"".join(chunks).decode("utf-8")
 
 
+def safe_tag(tag: str) -> str:
+    """A version tag as stored in a folder name."""
+    return re.sub(r"[^A-Za-z0-9_.=-]", "_", tag) or "w"
+
+
 class TableStore:
     """Layered tables (raw, intermediate, analytics) under one root folder."""
 
@@ -127,8 +132,7 @@ class TableStore:
         """
         versions = self._versions(layer, name)
         seq = versions[-1][0] + 1 if versions else 1
-        safe_tag = re.sub(r"[^A-Za-z0-9_.=-]", "_", tag) or "w"
-        path = f"{self.table_path(layer, name)}/v{seq:012d}-{safe_tag}-{uuid.uuid4().hex[:6]}"
+        path = f"{self.table_path(layer, name)}/v{seq:012d}-{safe_tag(tag)}-{uuid.uuid4().hex[:6]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -157,8 +161,7 @@ class TableStore:
         base = self.table_path(layer, name)
         seqs = [int(m.group(1)) for m in (_BATCH.match(c) for c in self._fs.children(base)) if m]
         seq = max(seqs) + 1 if seqs else 1
-        safe_tag = re.sub(r"[^A-Za-z0-9_.=-]", "_", tag) or "a"
-        path = f"{base}/b{seq:012d}-{safe_tag}-{uuid.uuid4().hex[:6]}"
+        path = f"{base}/b{seq:012d}-{safe_tag(tag)}-{uuid.uuid4().hex[:6]}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

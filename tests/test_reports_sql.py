@@ -4,7 +4,7 @@ copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 import oracle
-from shelfwise.plans import customers, facts, replicate, reports, sql
+from shelfwise.plans import customers, facts, inventory, replicate, reports, sql
 
 QUERIES = [
     (facts, "daily_sales_full"), (facts, "weekly_sales_inventory_full"),
@@ -27,7 +27,9 @@ QUERIES = [
     (facts, "daily_sales_incremental"), (facts, "daily_sales_backfill"),
     (facts, "weekly_sales_inventory_incremental"), (facts, "daily_fact_drift"),
     (facts, "weekly_fact_drift"), (replicate, "source_table_replicate"),
-    (replicate, "sales_incremental_replicate"),
+    (replicate, "sales_incremental_replicate"), (inventory, "inventory_file_load"),
+    (inventory, "inventory_line_quarantine"), (inventory, "stock_file_diff"),
+    (inventory, "refresh_all"),
 ]
 
 
