@@ -680,3 +680,9 @@ UNION ALL SELECT 'daily_aggregated_sales', CAST(COUNT(*) AS BIGINT) FROM daily_a
 UNION ALL SELECT 'weekly_sales_inventory', CAST(COUNT(*) AS BIGINT) FROM weekly_loaded
 UNION ALL SELECT 'customer_snapshot', CAST(COUNT(*) AS BIGINT) FROM history
 UNION ALL SELECT 'customer_dim', CAST(COUNT(*) AS BIGINT) FROM history"""
+
+HEAVY_HITTER_ITEMS_SQL = "WITH" + LINES + """,
+per AS (SELECT channel, item_sk, COUNT(*) AS lines, SUM(COUNT(*)) OVER (PARTITION BY channel) AS n
+        FROM lines GROUP BY channel, item_sk)
+SELECT channel, item_sk, lines, CAST(lines AS DOUBLE) / CAST(n AS DOUBLE) AS share
+FROM per WHERE lines >= n * 0.01"""

@@ -4,7 +4,7 @@ copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 import oracle
-from shelfwise.plans import customers, facts, inventory, replicate, reports, sql
+from shelfwise.plans import customers, facts, forecasts, inventory, replicate, reports, sql
 
 QUERIES = [
     (facts, "daily_sales_full"), (facts, "weekly_sales_inventory_full"),
@@ -29,7 +29,7 @@ QUERIES = [
     (facts, "weekly_fact_drift"), (replicate, "source_table_replicate"),
     (replicate, "sales_incremental_replicate"), (inventory, "inventory_file_load"),
     (inventory, "inventory_line_quarantine"), (inventory, "stock_file_diff"),
-    (inventory, "refresh_all"),
+    (inventory, "refresh_all"), (forecasts, "heavy_hitter_items"),
 ]
 
 
