@@ -45,6 +45,11 @@ def checked_calendar(date_dim: DataFrame, require_weeks: bool = True) -> DataFra
         faults = calendar_faults(date_dim).limit(5).collect()
         if faults:
             raise CalendarError(f"calendar faults: {[r.asDict() for r in faults]}")
+        wide = (date_dim.groupBy("yr_num", "wk_num")
+                .agg((F.max("d_date_sk") - F.min("d_date_sk")).alias("span"))
+                .where(F.col("span") > 6).limit(5).collect())
+        if wide:
+            raise CalendarError(f"weeks spanning more than seven days: {[r.asDict() for r in wide]}")
     return date_dim
 
 
@@ -55,5 +60,8 @@ def week_starts(calendar: DataFrame) -> DataFrame:
 
 
 def day_weeks(calendar: DataFrame) -> DataFrame:
-    """Each day key with its week and year."""
-    return calendar.select("d_date_sk", "yr_num", "wk_num")
+    """Each day key with its week, year and the week's first day key (``week_first``).
+
+    In a checked calendar a day's offset from ``week_first`` is 0 to 6."""
+    firsts = calendar.groupBy("yr_num", "wk_num").agg(F.min("d_date_sk").alias("week_first"))
+    return calendar.select("d_date_sk", "yr_num", "wk_num").join(firsts, ["yr_num", "wk_num"])

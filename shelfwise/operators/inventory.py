@@ -9,37 +9,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STOCK_KEYS = ["warehouse_sk", "item_sk", "yr_num", "wk_num"]
+from shelfwise.operators.calendar import day_weeks
+
+# Keys of weekly stock, in the order (and types) of the weekly sales groups, so the join
+# of the two aggregates reuses both sides' hash partitioning without another shuffle.
+STOCK_KEYS = ["warehouse_sk", "item_sk", "sold_yr_num", "sold_wk_num"]
 
 
 def inventory_weeks(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Snapshots with their week; snapshots dated outside the calendar drop."""
-    cal = calendar.select(F.col("d_date_sk").alias("inv_date_sk"), "yr_num", "wk_num")
+    cal = day_weeks(calendar).select(
+        F.col("d_date_sk").alias("inv_date_sk"), F.col("yr_num").cast("bigint").alias("sold_yr_num"),
+        F.col("wk_num").cast("bigint").alias("sold_wk_num"), "week_first")
     return (inventory.select("inv_date_sk", F.col("inv_item_sk").alias("item_sk"),
                              F.col("inv_warehouse_sk").alias("warehouse_sk"),
                              F.col("inv_quantity_on_hand").alias("qty"))
             .join(F.broadcast(cal), "inv_date_sk", "inner"))
 
 
-def closing_stock(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Last snapshot of each item, warehouse and week, and how many snapshot days it had.
+def weekly_closing(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Last snapshot per warehouse, item and week, keyed like the weekly sales groups.
 
-    ``max(struct(day, qty))`` picks the latest day's row in one partial-then-final
-    aggregation, keeping a NULL quantity as NULL; exact repeats agree on the quantity.
+    ``max_by`` keeps the latest day's quantity (NULL stays NULL; exact repeats agree), and
+    the number of distinct snapshot days is the number of bits set in a mask of the days'
+    offsets within the week (0 to 6 in a checked calendar). Both are fixed-width buffers,
+    so Spark runs one hash aggregation, partial on the map side, with no distinct expansion.
     """
-    last = F.max(F.struct("inv_date_sk", "qty"))
+    day_bit = F.expr("shiftleft(1L, CAST(inv_date_sk - week_first AS INT))")
     return (inventory_weeks(inventory, calendar)
             .groupBy(*STOCK_KEYS)
-            .agg(last.alias("last"), F.count_distinct("inv_date_sk").alias("snapshots"))
-            .select("item_sk", "warehouse_sk", F.col("yr_num").cast("int").alias("yr_num"),
-                    F.col("wk_num").cast("int").alias("wk_num"),
-                    F.col("last.inv_date_sk").alias("closing_date_sk"),
-                    F.col("last.qty").alias("closing_qty"),
-                    F.col("snapshots").cast("bigint").alias("snapshots")))
+            .agg(F.max_by("qty", "inv_date_sk").alias("closing_qty"),
+                 F.max("inv_date_sk").alias("closing_date_sk"),
+                 F.bit_count(F.bit_or(day_bit)).cast("bigint").alias("snapshots")))
+
+
+def closing_stock(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Last snapshot of each item, warehouse and week, and how many snapshot days it had."""
+    return weekly_closing(inventory, calendar).select(
+        "item_sk", "warehouse_sk", F.col("sold_yr_num").cast("int").alias("yr_num"),
+        F.col("sold_wk_num").cast("int").alias("wk_num"), "closing_date_sk", "closing_qty", "snapshots")
 
 
 def all_snapshot_stock(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per item, warehouse and week: the number of snapshot rows (repeats included) and
+    """Per warehouse, item and week: the number of snapshot rows (repeats included) and
     their quantities summed with NULL read as 0. This is what joining every snapshot to
     the weekly sales and regrouping adds up to, without materialising the join."""
     return (inventory_weeks(inventory, calendar)

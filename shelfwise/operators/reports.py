@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import money_from_double, money_to_double, ratio6, zero_fill
 from shelfwise.operators.sales import with_amount
-from shelfwise.operators.weekly import WEEK_KEYS, weekly_groups
 
 
 def _labels(item: DataFrame) -> DataFrame:
@@ -54,9 +53,10 @@ def top_bottom_items(weekly: DataFrame, item: DataFrame, k: int = 5) -> DataFram
                     F.col("rank").cast("int").alias("rank"), "sum_qty", "sum_amt", "i_product_name"))
 
 
-def item_week_supply(daily: DataFrame, closing: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per item and week across all warehouses: sales, closing stock and stock metrics."""
-    sales = (weekly_groups(daily, calendar)
+def item_week_supply(groups: DataFrame, closing: DataFrame) -> DataFrame:
+    """Per item and week across all warehouses (NULL warehouse included): sales from the
+    weekly groups before their positive filter, closing stock, and stock metrics."""
+    sales = (groups
              .groupBy("item_sk", "sold_wk_sk", "sold_wk_num", "sold_yr_num")
              .agg(F.sum("sum_qty_wk").alias("sum_qty_wk"), F.sum("amt_exact").alias("amt_exact")))
     stock = (closing.groupBy("item_sk", F.col("yr_num").cast("bigint").alias("sold_yr_num"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.sales import daily_fact
-from shelfwise.operators.weekly import weekly_fact
+from shelfwise.operators.weekly import weekly_fact, weekly_fact_from_lines
 from shelfwise.plans.sources import Sources
 from shelfwise.session import new_run_root
 from shelfwise.sources.tables import TableStore
@@ -110,8 +110,7 @@ def weekly_sales_inventory_full(spark: SparkSession, folder: str,
     src = Sources(spark, folder)
     store = _store(spark, "weekly_sales_inventory_full", store)
     cal = src.calendar()
-    daily = daily_fact(src.lines(), cal)
-    return store.write(*WEEKLY, weekly_fact(daily, src.inventory(), cal), tag="full")
+    return store.write(*WEEKLY, weekly_fact_from_lines(src.lines(), src.inventory(), cal), tag="full")
 
 
 def weekly_sales_inventory_incremental(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF,
@@ -146,7 +145,7 @@ def weekly_fact_drift(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CU
     src = Sources(spark, folder)
     cal = src.calendar()
     incremental = weekly_sales_inventory_incremental(spark, folder, cutoff=cutoff)
-    full = weekly_fact(daily_fact(src.lines(), cal), src.inventory(), cal)
+    full = weekly_fact_from_lines(src.lines(), src.inventory(), cal)
     out = fact_drift(incremental, full, ["warehouse_sk", "item_sk", "sold_wk_num", "sold_yr_num"],
                      {"qty": "sum_qty_wk", "inv": "inv_qty_wk", "flag": "low_stock_flg_wk"},
                      carry=["sold_wk_sk"])

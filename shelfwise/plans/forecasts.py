@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import forecast, sketches
 from shelfwise.operators.inventory import closing_stock
 from shelfwise.operators.sales import daily_fact, lines_with_week
-from shelfwise.operators.weekly import weekly_fact
+from shelfwise.operators.weekly import weekly_fact_from_lines
 from shelfwise.plans.sources import Sources
 from shelfwise.session import new_run_root
 from shelfwise.sources.tables import TableStore
@@ -24,7 +24,7 @@ def approx_supply_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per week: rows and estimated median and 90th percentile of weeks of supply."""
     src = Sources(spark, folder)
     cal = src.calendar()
-    return sketches.approx_supply_quantiles(weekly_fact(daily_fact(src.lines(), cal), src.inventory(), cal))
+    return sketches.approx_supply_quantiles(weekly_fact_from_lines(src.lines(), src.inventory(), cal))
 
 
 def heavy_hitter_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def weekly_demand_model(spark: SparkSession, folder: str, store: TableStore | No
     store = store or TableStore(spark, new_run_root(spark, "weekly_demand_model"))
     src = Sources(spark, folder)
     cal = src.calendar()
-    weekly = weekly_fact(daily_fact(src.lines(), cal), src.inventory(), cal)
+    weekly = weekly_fact_from_lines(src.lines(), src.inventory(), cal)
     features = store.write("analytics", "demand_features", forecast.demand_features(weekly), tag="features")
     start = forecast.holdout_start(features).collect()[0]["holdout_from"]
     train = features.where(F.col("sold_wk_sk") < F.lit(start))

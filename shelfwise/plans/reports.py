@@ -10,7 +10,7 @@ from shelfwise.operators import quality, reports
 from shelfwise.operators.calendar import calendar_faults
 from shelfwise.operators.inventory import closing_stock
 from shelfwise.operators.sales import daily_fact, kept_lines, lines_with_week, union_channels
-from shelfwise.operators.weekly import weekly_fact, weekly_fact_all_snapshots
+from shelfwise.operators.weekly import weekly_fact_all_snapshots, weekly_fact_from_lines, weekly_groups_from_lines
 from shelfwise.plans.sources import Sources
 
 
@@ -25,7 +25,10 @@ class _Facts:
         return daily_fact(self.src.lines(), self.cal)
 
     def weekly(self) -> DataFrame:
-        return weekly_fact(self.daily(), self.src.inventory(), self.cal)
+        return weekly_fact_from_lines(self.src.lines(), self.src.inventory(), self.cal)
+
+    def weekly_groups(self) -> DataFrame:
+        return weekly_groups_from_lines(self.src.lines(), self.cal)
 
     def closing(self) -> DataFrame:
         return closing_stock(self.src.inventory(), self.cal)
@@ -61,7 +64,7 @@ def weekly_sales_inventory_as_written(spark: SparkSession, folder: str) -> DataF
 def item_week_supply(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly sales, closing stock across warehouses and stock metrics per item."""
     f = _Facts(spark, folder)
-    return reports.item_week_supply(f.daily(), f.closing(), f.cal)
+    return reports.item_week_supply(f.weekly_groups(), f.closing())
 
 
 def low_stock_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +82,7 @@ def top_bottom_items(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 def low_supply_items(spark: SparkSession, folder: str, below: float = 1) -> DataFrame:
     """Item-weeks whose weeks of supply across warehouses fall below ``below``."""
     f = _Facts(spark, folder)
-    supply = reports.item_week_supply(f.daily(), f.closing(), f.cal)
+    supply = reports.item_week_supply(f.weekly_groups(), f.closing())
     return reports.low_supply_items(supply, f.src.table("item"), below)
 
 
