@@ -6,10 +6,10 @@ A week's closing stock is its last snapshot; a week may have none, or two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.calendar import day_weeks
+from shelfwise.operators.calendar import day_weeks, week_starts
 
 # Keys of weekly stock, in the order (and types) of the weekly sales groups, so the join
 # of the two aggregates reuses both sides' hash partitioning without another shuffle.
@@ -58,3 +58,22 @@ def all_snapshot_stock(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
             .groupBy(*STOCK_KEYS)
             .agg(F.count(F.lit(1)).alias("snapshot_rows"),
                  F.sum(F.coalesce("qty", F.lit(0))).alias("stock_all")))
+
+
+def snapshot_gaps(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Runs of weeks with no snapshot between an item-warehouse's first and last snapshot
+    week. Weekly Sunday keys are 7 days apart, so a gap is a step of more than 7 between
+    consecutive snapshot weeks; the window holds one item-warehouse's weeks."""
+    starts = week_starts(calendar).select(
+        "sold_wk_sk", F.col("yr_num").cast("bigint").alias("sold_yr_num"),
+        F.col("wk_num").cast("bigint").alias("sold_wk_num"))
+    weeks = (weekly_closing(inventory, calendar).select(*STOCK_KEYS)
+             .join(F.broadcast(starts), ["sold_yr_num", "sold_wk_num"], "inner"))
+    w = Window.partitionBy("warehouse_sk", "item_sk").orderBy("sold_wk_sk")
+    nxt = F.lead("sold_wk_sk").over(w)
+    return (weeks.select("item_sk", "warehouse_sk", "sold_wk_sk", nxt.alias("next_wk_sk"))
+            .where(F.col("next_wk_sk") - F.col("sold_wk_sk") > 7)
+            .select("item_sk", "warehouse_sk",
+                    (F.col("sold_wk_sk") + 7).alias("first_missing_wk_sk"),
+                    (F.col("next_wk_sk") - 7).alias("last_missing_wk_sk"),
+                    ((F.col("next_wk_sk") - F.col("sold_wk_sk")) / 7 - 1).cast("int").alias("missing_weeks")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import quality, reports
 from shelfwise.operators.calendar import calendar_faults
-from shelfwise.operators.inventory import closing_stock
+from shelfwise.operators.inventory import closing_stock, snapshot_gaps
 from shelfwise.operators.sales import daily_fact, kept_lines, lines_with_week, union_channels
 from shelfwise.operators.weekly import weekly_fact_all_snapshots, weekly_fact_from_lines, weekly_groups_from_lines
 from shelfwise.plans.sources import Sources
@@ -173,3 +173,10 @@ def customer_purchase_span(spark: SparkSession, folder: str) -> DataFrame:
                  F.count(F.when(F.col("channel") == "catalog", 1)).alias("catalog_lines"),
                  F.count(F.when(F.col("channel") == "web", 1)).alias("web_lines"),
                  F.sum(F.col("sales_price") * F.col("quantity")).cast("decimal(38,2)").alias("sales_amt")))
+
+
+def stock_snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of weeks with no stock snapshot inside an item-warehouse's snapshot history;
+    the weekly fact reads those weeks as zero stock."""
+    f = _Facts(spark, folder)
+    return snapshot_gaps(f.src.inventory(), f.cal)

@@ -686,3 +686,13 @@ per AS (SELECT channel, item_sk, COUNT(*) AS lines, SUM(COUNT(*)) OVER (PARTITIO
         FROM lines GROUP BY channel, item_sk)
 SELECT channel, item_sk, lines, CAST(lines AS DOUBLE) / CAST(n AS DOUBLE) AS share
 FROM per WHERE lines >= n * 0.01"""
+
+STOCK_SNAPSHOT_GAPS_SQL = "WITH" + CLOSING + """,
+weeks AS (
+    SELECT c.item_sk, c.warehouse_sk, s.d_date_sk AS wk,
+           LEAD(s.d_date_sk) OVER (PARTITION BY c.warehouse_sk, c.item_sk ORDER BY s.d_date_sk) AS nxt
+    FROM closing c JOIN date_dim s ON s.day_of_wk_num = 0 AND s.yr_num = c.yr_num AND s.wk_num = c.wk_num
+)
+SELECT item_sk, warehouse_sk, wk + 7 AS first_missing_wk_sk, nxt - 7 AS last_missing_wk_sk,
+       CAST((nxt - wk) / 7 - 1 AS INT) AS missing_weeks
+FROM weeks WHERE nxt - wk > 7"""

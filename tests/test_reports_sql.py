@@ -30,6 +30,7 @@ QUERIES = [
     (replicate, "sales_incremental_replicate"), (inventory, "inventory_file_load"),
     (inventory, "inventory_line_quarantine"), (inventory, "stock_file_diff"),
     (inventory, "refresh_all"), (forecasts, "heavy_hitter_items"),
+    (reports, "stock_snapshot_gaps"),
 ]
 
 
