@@ -37,19 +37,29 @@ def calendar_faults(date_dim: DataFrame) -> DataFrame:
 
 def checked_calendar(date_dim: DataFrame, require_weeks: bool = True) -> DataFrame:
     """Return ``date_dim`` after proving it is small enough to broadcast and, with
-    ``require_weeks``, free of faults. One small job over the calendar only."""
-    stats = date_dim.agg(F.count(F.lit(1)).alias("rows")).collect()[0]
-    if stats["rows"] > MAX_CALENDAR_DAYS:
-        raise CalendarError(f"calendar has {stats['rows']} rows, more than {MAX_CALENDAR_DAYS}")
+    ``require_weeks``, fit for weekly facts: no repeated day key, exactly one Sunday per
+    week, weekdays numbered 0 to 6, and no week spanning more than seven days.
+
+    All checks are one action over the calendar alone.
+    """
+    size = date_dim.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("rows").alias("problem"), F.col("n").cast("bigint").alias("n"))
+    checks = size
     if require_weeks:
-        faults = calendar_faults(date_dim).limit(5).collect()
-        if faults:
-            raise CalendarError(f"calendar faults: {[r.asDict() for r in faults]}")
         wide = (date_dim.groupBy("yr_num", "wk_num")
                 .agg((F.max("d_date_sk") - F.min("d_date_sk")).alias("span"))
-                .where(F.col("span") > 6).limit(5).collect())
-        if wide:
-            raise CalendarError(f"weeks spanning more than seven days: {[r.asDict() for r in wide]}")
+                .where(F.col("span") > 6).select(F.lit("wide_week").alias("problem"), F.col("span").alias("n")))
+        weekday = (date_dim.where(~F.col("day_of_wk_num").between(0, 6))
+                   .select(F.lit("bad_weekday").alias("problem"), F.col("d_date_sk").alias("n")))
+        faults = calendar_faults(date_dim).select("problem", "n")
+        checks = checks.unionByName(faults).unionByName(wide).unionByName(weekday)
+    found = checks.limit(6).collect()
+    rows = next(r["n"] for r in found if r["problem"] == "rows")
+    if rows > MAX_CALENDAR_DAYS:
+        raise CalendarError(f"calendar has {rows} rows, more than {MAX_CALENDAR_DAYS}")
+    problems = [r.asDict() for r in found if r["problem"] != "rows"]
+    if problems:
+        raise CalendarError(f"calendar unfit for weekly facts: {problems}")
     return date_dim
 
 
@@ -60,8 +70,6 @@ def week_starts(calendar: DataFrame) -> DataFrame:
 
 
 def day_weeks(calendar: DataFrame) -> DataFrame:
-    """Each day key with its week, year and the week's first day key (``week_first``).
-
-    In a checked calendar a day's offset from ``week_first`` is 0 to 6."""
-    firsts = calendar.groupBy("yr_num", "wk_num").agg(F.min("d_date_sk").alias("week_first"))
-    return calendar.select("d_date_sk", "yr_num", "wk_num").join(firsts, ["yr_num", "wk_num"])
+    """Each day key with its week, year and weekday number (0 to 6 in a checked calendar,
+    distinct within a week)."""
+    return calendar.select("d_date_sk", "yr_num", "wk_num", "day_of_wk_num")

@@ -20,7 +20,7 @@ def inventory_weeks(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Snapshots with their week; snapshots dated outside the calendar drop."""
     cal = day_weeks(calendar).select(
         F.col("d_date_sk").alias("inv_date_sk"), F.col("yr_num").cast("bigint").alias("sold_yr_num"),
-        F.col("wk_num").cast("bigint").alias("sold_wk_num"), "week_first")
+        F.col("wk_num").cast("bigint").alias("sold_wk_num"), "day_of_wk_num")
     return (inventory.select("inv_date_sk", F.col("inv_item_sk").alias("item_sk"),
                              F.col("inv_warehouse_sk").alias("warehouse_sk"),
                              F.col("inv_quantity_on_hand").alias("qty"))
@@ -32,10 +32,11 @@ def weekly_closing(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
 
     ``max_by`` keeps the latest day's quantity (NULL stays NULL; exact repeats agree), and
     the number of distinct snapshot days is the number of bits set in a mask of the days'
-    offsets within the week (0 to 6 in a checked calendar). Both are fixed-width buffers,
+    weekday numbers (0 to 6 and distinct within a week in a checked calendar). Both are
+    fixed-width buffers,
     so Spark runs one hash aggregation, partial on the map side, with no distinct expansion.
     """
-    day_bit = F.expr("shiftleft(1L, CAST(inv_date_sk - week_first AS INT))")
+    day_bit = F.expr("shiftleft(1L, day_of_wk_num)")
     return (inventory_weeks(inventory, calendar)
             .groupBy(*STOCK_KEYS)
             .agg(F.max_by("qty", "inv_date_sk").alias("closing_qty"),
