@@ -142,8 +142,11 @@ def channel_weekly_split(lines_wk: DataFrame) -> DataFrame:
 
 
 def dead_stock_weeks(closing: DataFrame, lines_wk: DataFrame) -> DataFrame:
-    """Item-warehouse-weeks holding stock with no kept sales line that week."""
-    sold = lines_wk.select("item_sk", "warehouse_sk", "yr_num", "wk_num")
+    """Item-warehouse-weeks holding stock with no kept sales line that week.
+
+    The sold keys are deduplicated first (map-side), so a hot item ships one row per task
+    and week to the anti join rather than every line."""
+    sold = lines_wk.select("item_sk", "warehouse_sk", "yr_num", "wk_num").distinct()
     return (closing.where(F.col("closing_qty") > 0)
             .join(sold, ["item_sk", "warehouse_sk", "yr_num", "wk_num"], "left_anti")
             .select("item_sk", "warehouse_sk", "yr_num", "wk_num", "closing_qty"))

@@ -30,7 +30,7 @@ HEADER = ",".join(f.name for f in INVENTORY_SCHEMA.fields)
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string"
 
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"  # \z: end of text; Java's $ would also match before a final \r
 
 
 def _field(i: int) -> Column:
