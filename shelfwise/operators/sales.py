@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from shelfwise.functions.columns import line_amount, money_to_double
 
@@ -18,6 +19,11 @@ LINE_COLUMNS = ["sold_date_sk", "item_sk", "order_number", "warehouse_sk", "bill
 
 DAILY_KEYS = ["warehouse_sk", "item_sk", "sold_date_sk"]
 
+DAILY_SCHEMA = StructType(
+    [StructField(c, LongType()) for c in ["warehouse_sk", "item_sk", "sold_date_sk", "sold_wk_num",
+                                           "sold_yr_num", "daily_qty"]]
+    + [StructField("daily_sales_amt", DoubleType()), StructField("daily_net_profit", DoubleType())])
+
 
 def conform_channel(sales: DataFrame, channel: str) -> DataFrame:
     """Map a channel's prefixed columns (``cs_*`` or ``ws_*``) to one shape plus ``channel``."""

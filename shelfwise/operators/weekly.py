@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DecimalType, DoubleType, LongType, StructField, StructType
 
 from shelfwise.functions.columns import money_from_double, money_to_double, ratio6, zero_fill
 from shelfwise.operators.calendar import week_starts
@@ -26,6 +27,13 @@ WEEKLY_COLUMNS = ["warehouse_sk", "item_sk", "sold_wk_sk", "sold_wk_num", "sold_
                   "wks_sply", "low_stock_flg_wk"]
 
 
+WEEKLY_SCHEMA = StructType(
+    [StructField(c, LongType()) for c in WEEKLY_COLUMNS[:6]]
+    + [StructField("sum_amt_wk", DoubleType()), StructField("sum_profit_wk", DoubleType()),
+       StructField("avg_qty_dy", DecimalType(38, 6)), StructField("inv_qty_wk", LongType()),
+       StructField("wks_sply", DecimalType(38, 6)), StructField("low_stock_flg_wk", BooleanType())])
+
+
 def weekly_sums_from_daily(daily: DataFrame) -> DataFrame:
     """Weekly sums of the daily fact's rows that have a week.
 

@@ -1,9 +1,12 @@
 """Daily and weekly fact jobs: full builds, nightly incremental refreshes and backfills.
 
-Each refresh reads its high-water mark from the target table, keeps the target's rows
-before the mark, recomputes everything from the mark on, and writes the union as the
-table's next version. The previous version stays readable until the new one commits, so
-a stopped run changes nothing and rerunning it gives the same table.
+Both facts are bucketed tables: rows are grouped into buckets of 28 consecutive day keys
+(of the sale day, or of the week's Sunday), and a version may rewrite only some buckets.
+A refresh reads its high-water mark from the newest bucket, recomputes everything from the
+mark on, keeps the earlier rows of the mark's own bucket, and commits just the buckets
+from the mark's on as the next version; older buckets are not touched. Readers keep
+seeing the previous version until the new one commits, so a stopped run changes nothing
+and rerunning it gives the same table.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.sales import daily_fact
-from shelfwise.operators.weekly import weekly_fact, weekly_fact_from_lines
+from shelfwise.operators.sales import DAILY_SCHEMA, daily_fact
+from shelfwise.operators.weekly import WEEKLY_SCHEMA, weekly_fact, weekly_fact_from_lines
 from shelfwise.plans.sources import Sources
 from shelfwise.session import new_run_root
 from shelfwise.sources.tables import TableStore
@@ -28,6 +31,16 @@ DEFAULT_CUTOFF = "2001-01-01 00:00:00"
 DEFAULT_BACKFILL_DAY = 2451728
 
 
+# Days per bucket of the fact tables: about a month, so a nightly refresh rewrites one or
+# two buckets and a table spanning years has a few dozen bucket folders per version.
+BUCKET_DAYS = 28
+
+
+def bucket_of(key: str):
+    """Bucket number of a day key column."""
+    return F.floor(F.col(key) / BUCKET_DAYS).cast("bigint")
+
+
 def high_water_mark(target: DataFrame | None, key: str) -> int | None:
     """Greatest ``key`` in the target; None when the target is absent or empty."""
     if target is None:
@@ -35,6 +48,28 @@ def high_water_mark(target: DataFrame | None, key: str) -> int | None:
     return target.agg(F.max(key).alias("m")).collect()[0]["m"]
 
 
+def _bucketed_mark(store: TableStore, table: tuple[str, str], key: str, schema) -> int | None:
+    """The table's greatest ``key``, read from its newest bucket only."""
+    buckets = store.buckets(*table)
+    if not buckets:
+        return None
+    last = max(buckets)
+    return high_water_mark(store.read_bucketed(*table, schema, from_bucket=last), key)
+
+
+def _refresh_bucketed(store: TableStore, table: tuple[str, str], key: str, schema, bound: int,
+                      fresh: DataFrame, tag: str) -> DataFrame:
+    """Commit rows from ``bound`` on (``fresh``) plus the current rows of ``bound``'s bucket
+    that lie before it; buckets before ``bound``'s are left as they are."""
+    first = bound // BUCKET_DAYS
+    current = store.read_bucketed(*table, schema, from_bucket=first)
+    full = current is None or bound <= 0
+    if current is not None and not full:
+        fresh = current.where(F.col(key) < bound).unionByName(fresh)
+    return store.write_bucketed(*table, fresh.withColumn("bucket", bucket_of(key)),
+                                tag=f"{tag}-from{bound}", full=full)
+
+
 def refresh_daily(store: TableStore, lines: DataFrame, calendar: DataFrame,
                   since: int | None = None, tag: str = "daily") -> DataFrame:
     """Extend the daily fact from its mark M (0 when empty), redoing day M.
@@ -43,13 +78,10 @@ def refresh_daily(store: TableStore, lines: DataFrame, calendar: DataFrame,
     counted again. Lines dated before the bound are never read: the day filter reaches the
     Parquet scans of both channels.
     """
-    current = store.read(*DAILY)
-    mark = high_water_mark(current, "sold_date_sk") or 0
+    mark = _bucketed_mark(store, DAILY, "sold_date_sk", DAILY_SCHEMA) or 0
     bound = mark if since is None else min(since, mark)
-    fresh = daily_fact(lines, calendar, since=bound)
-    if current is not None:
-        fresh = current.where(F.col("sold_date_sk") < bound).unionByName(fresh)
-    return store.write(*DAILY, fresh, tag=f"{tag}-from{bound}")
+    return _refresh_bucketed(store, DAILY, "sold_date_sk", DAILY_SCHEMA, bound,
+                             daily_fact(lines, calendar, since=bound), tag)
 
 
 def refresh_weekly(store: TableStore, daily: DataFrame, inventory: DataFrame,
@@ -60,14 +92,11 @@ def refresh_weekly(store: TableStore, daily: DataFrame, inventory: DataFrame,
     snapshots dated on or after W can reach a week at or after W; both inputs are
     filtered by that before aggregating.
     """
-    current = store.read(*WEEKLY)
-    mark = high_water_mark(current, "sold_wk_sk") or 0
+    mark = _bucketed_mark(store, WEEKLY, "sold_wk_sk", WEEKLY_SCHEMA) or 0
     fresh = weekly_fact(daily.where(F.col("sold_date_sk") >= mark),
                         inventory.where(F.col("inv_date_sk") >= mark), calendar)
-    fresh = fresh.where(F.col("sold_wk_sk") >= mark)
-    if current is not None:
-        fresh = current.where(F.col("sold_wk_sk") < mark).unionByName(fresh)
-    return store.write(*WEEKLY, fresh, tag=f"{tag}-from{mark}")
+    return _refresh_bucketed(store, WEEKLY, "sold_wk_sk", WEEKLY_SCHEMA, mark,
+                             fresh.where(F.col("sold_wk_sk") >= mark), tag)
 
 
 def _store(spark: SparkSession, job: str, store: TableStore | None) -> TableStore:
@@ -83,7 +112,9 @@ def daily_sales_full(spark: SparkSession, folder: str, store: TableStore | None
     """Daily fact over all sales; writes the intermediate daily_aggregated_sales table."""
     src = Sources(spark, folder)
     store = _store(spark, "daily_sales_full", store)
-    return store.write(*DAILY, daily_fact(src.lines(), src.calendar(require_weeks=False)), tag="full")
+    daily = daily_fact(src.lines(), src.calendar(require_weeks=False))
+    return store.write_bucketed(*DAILY, daily.withColumn("bucket", bucket_of("sold_date_sk")), tag="build",
+                                full=True)
 
 
 def daily_sales_incremental(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF,
@@ -110,7 +141,9 @@ def weekly_sales_inventory_full(spark: SparkSession, folder: str,
     src = Sources(spark, folder)
     store = _store(spark, "weekly_sales_inventory_full", store)
     cal = src.calendar()
-    return store.write(*WEEKLY, weekly_fact_from_lines(src.lines(), src.inventory(), cal), tag="full")
+    weekly = weekly_fact_from_lines(src.lines(), src.inventory(), cal)
+    return store.write_bucketed(*WEEKLY, weekly.withColumn("bucket", bucket_of("sold_wk_sk")), tag="build",
+                                full=True)
 
 
 def weekly_sales_inventory_incremental(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF,

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{12})-(.*)-[0-9a-f]{6}$")
+_BUCKET = re.compile(r"^bucket=(-?\d+)$")
 _BATCH = re.compile(r"^b(\d{12})-(.*)-[0-9a-f]{6}$")
 
 
@@ -137,8 +138,52 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if partition_by:
+            return self.spark.read.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    # Bucketed tables ------------------------------------------------------------------
+    # A bucketed table's versions hold ``bucket=<n>`` folders, and a version may hold only
+    # the buckets it rewrote. Readers take each bucket from the newest committed version
+    # that has it, back to the newest version tagged ``full``. A refresh that recomputes
+    # the last few buckets therefore writes only those, and its commit marker still makes
+    # the whole change visible at once.
+
+    def buckets(self, layer: str, name: str) -> dict[int, str]:
+        """Bucket number -> folder holding its current rows."""
+        found: dict[int, str] = {}
+        for seq, tag, path, committed in reversed(self._versions(layer, name)):
+            if not committed:
+                continue
+            for child in self._fs.children(path):
+                m = _BUCKET.match(child)
+                if m and int(m.group(1)) not in found:
+                    found[int(m.group(1))] = f"{path}/{child}"
+            if tag.startswith("full"):
+                break
+        return found
+
+    def read_bucketed(self, layer: str, name: str, schema: StructType,
+                      from_bucket: int | None = None) -> DataFrame | None:
+        """The current rows of a bucketed table (without the bucket column), or None when
+        the table has no version. ``from_bucket`` reads only that bucket and later ones."""
+        if self.current(layer, name) is None:
+            return None
+        paths = [p for b, p in sorted(self.buckets(layer, name).items())
+                 if from_bucket is None or b >= from_bucket]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def write_bucketed(self, layer: str, name: str, df: DataFrame, tag: str,
+                       full: bool = False) -> DataFrame:
+        """Commit the buckets present in ``df``'s ``bucket`` column as one version; with
+        ``full`` the version replaces every bucket. Spark's writer sorts each task's rows by
+        bucket, so every task writes at most one file per bucket it holds."""
+        schema = df.drop("bucket").schema
+        self.write(layer, name, df, tag=("full-" if full else "part-") + tag, partition_by=["bucket"])
+        return self.read_bucketed(layer, name, schema)
+
     # Append-only tables -------------------------------------------------------------
     # An append-only table is a folder of batch folders ``b<seq>-<tag>-<id>``, each
     # committed by its own ``_SUCCESS`` marker. Appending never rewrites earlier rows, and

@@ -100,3 +100,15 @@ def test_daily_plan_pushes_filters_and_broadcasts_calendar(spark):
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "cs_order_number" not in plan  # pruned from the scan
+
+
+def test_refresh_rewrites_only_buckets_from_the_mark(spark):
+    folder = oracle.data_dir("sf0.001")
+    store = _store(spark, "test-buckets")
+    facts.daily_sales_incremental(spark, folder, store=store)
+    _, tag, newest = store.current(*facts.DAILY)
+    bound = int(tag.rsplit("from", 1)[1])
+    written = sorted(int(d.split("=")[1]) for d in os.listdir(newest.replace("file:", "")) if d.startswith("bucket="))
+    everything = sorted(store.buckets(*facts.DAILY))
+    assert written and written[0] == bound // facts.BUCKET_DAYS
+    assert len(written) < len(everything)
