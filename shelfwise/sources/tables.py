@@ -178,9 +178,14 @@ class TableStore:
     def write_bucketed(self, layer: str, name: str, df: DataFrame, tag: str,
                        full: bool = False) -> DataFrame:
         """Commit the buckets present in ``df``'s ``bucket`` column as one version; with
-        ``full`` the version replaces every bucket. Spark's writer sorts each task's rows by
-        bucket, so every task writes at most one file per bucket it holds."""
+        ``full`` the version replaces every bucket.
+
+        The rebalance hint shuffles rows by bucket and lets adaptive execution size the
+        write tasks: small buckets are coalesced and a large bucket is split, so each
+        bucket gets a few files of the advisory size instead of one file per task.
+        """
         schema = df.drop("bucket").schema
+        df = df.hint("rebalance", "bucket")
         self.write(layer, name, df, tag=("full-" if full else "part-") + tag, partition_by=["bucket"])
         return self.read_bucketed(layer, name, schema)
 
