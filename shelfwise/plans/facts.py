@@ -20,7 +20,7 @@ from shelfwise.operators.sales import DAILY_SCHEMA, daily_fact
 from shelfwise.operators.weekly import WEEKLY_SCHEMA, weekly_fact, weekly_fact_from_lines
 from shelfwise.plans.sources import Sources
 from shelfwise.session import new_run_root
-from shelfwise.sources.tables import TableStore
+from shelfwise.sources.tables import BUCKET_DAYS, TableStore, day_bucket
 
 DAILY = ("intermediate", "daily_aggregated_sales")
 WEEKLY = ("analytics", "weekly_sales_inventory")
@@ -31,16 +31,6 @@ DEFAULT_CUTOFF = "2001-01-01 00:00:00"
 DEFAULT_BACKFILL_DAY = 2451728
 
 
-# Days per bucket of the fact tables: about a month, so a nightly refresh rewrites one or
-# two buckets and a table spanning years has a few dozen bucket folders per version.
-BUCKET_DAYS = 28
-
-
-def bucket_of(key: str):
-    """Bucket number of a day key column."""
-    return F.floor(F.col(key) / BUCKET_DAYS).cast("bigint")
-
-
 def high_water_mark(target: DataFrame | None, key: str) -> int | None:
     """Greatest ``key`` in the target; None when the target is absent or empty."""
     if target is None:
@@ -66,7 +56,7 @@ def _refresh_bucketed(store: TableStore, table: tuple[str, str], key: str, schem
     full = current is None or bound <= 0
     if current is not None and not full:
         fresh = current.where(F.col(key) < bound).unionByName(fresh)
-    return store.write_bucketed(*table, fresh.withColumn("bucket", bucket_of(key)),
+    return store.write_bucketed(*table, fresh.withColumn("bucket", day_bucket(key)),
                                 tag=f"{tag}-from{bound}", full=full)
 
 
@@ -113,7 +103,7 @@ def daily_sales_full(spark: SparkSession, folder: str, store: TableStore | None
     src = Sources(spark, folder)
     store = _store(spark, "daily_sales_full", store)
     daily = daily_fact(src.lines(), src.calendar(require_weeks=False))
-    return store.write_bucketed(*DAILY, daily.withColumn("bucket", bucket_of("sold_date_sk")), tag="build",
+    return store.write_bucketed(*DAILY, daily.withColumn("bucket", day_bucket("sold_date_sk")), tag="build",
                                 full=True)
 
 
@@ -142,7 +132,7 @@ def weekly_sales_inventory_full(spark: SparkSession, folder: str,
     store = _store(spark, "weekly_sales_inventory_full", store)
     cal = src.calendar()
     weekly = weekly_fact_from_lines(src.lines(), src.inventory(), cal)
-    return store.write_bucketed(*WEEKLY, weekly.withColumn("bucket", bucket_of("sold_wk_sk")), tag="build",
+    return store.write_bucketed(*WEEKLY, weekly.withColumn("bucket", day_bucket("sold_wk_sk")), tag="build",
                                 full=True)
 
 

@@ -18,6 +18,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{12})-(.*)-[0-9a-f]{6}$")
@@ -25,6 +26,16 @@ _BUCKET = re.compile(r"^bucket=(-?\d+)$")
 _BATCH = re.compile(r"^b(\d{12})-(.*)-[0-9a-f]{6}$")
 
 
+# Days per bucket of a bucketed table: about a month, so a nightly refresh rewrites one or
+# two buckets and a table spanning years has a few dozen bucket folders.
+BUCKET_DAYS = 28
+
+
+def day_bucket(key: str):
+    """Bucket number of a day-key column."""
+    return F.floor(F.col(key) / BUCKET_DAYS).cast("bigint")
+
+
 def read_source(spark: SparkSession, folder: str, name: str,
                 columns: list[str] | None = None) -> DataFrame:
     """Read one source table ``<folder>/<name>.parquet``, optionally pruned to columns."""
@@ -164,13 +175,14 @@ class TableStore:
         return found
 
     def read_bucketed(self, layer: str, name: str, schema: StructType,
-                      from_bucket: int | None = None) -> DataFrame | None:
+                      from_bucket: int | None = None, only: set[int] | None = None) -> DataFrame | None:
         """The current rows of a bucketed table (without the bucket column), or None when
-        the table has no version. ``from_bucket`` reads only that bucket and later ones."""
+        the table has no version. ``from_bucket`` reads only that bucket and later ones,
+        ``only`` just the listed buckets."""
         if self.current(layer, name) is None:
             return None
         paths = [p for b, p in sorted(self.buckets(layer, name).items())
-                 if from_bucket is None or b >= from_bucket]
+                 if (from_bucket is None or b >= from_bucket) and (only is None or b in only)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

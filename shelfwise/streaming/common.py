@@ -16,7 +16,7 @@ from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, Stru
 
 from shelfwise.operators.history import ATTRIBUTES, KEY, history_schema
 from shelfwise.operators.sales import CHANNELS
-from shelfwise.sources.tables import TableStore
+from shelfwise.sources.tables import TableStore, day_bucket
 
 
 def sales_schema(channel: str) -> StructType:
@@ -80,3 +80,29 @@ def upsert(store: TableStore, table: tuple[str, str], keys: list[str], changed:
         new = current.join(gone, key_match(current, gone, keys), "left_anti").unionByName(changed)
     store.write(*table, new, tag=tag)
     return True
+
+
+def upsert_bucketed(store: TableStore, table: tuple[str, str], keys: list[str], changed: DataFrame,
+                    batch_id: int, bucket_key: str, schema: StructType) -> bool:
+    """Replace the rows of ``changed``'s keys in a bucketed table, rewriting only the
+    buckets those keys fall in. Keys never leave a bucket (the bucket follows a key
+    column), and rows are replaced rather than removed, so no touched bucket empties.
+
+    Returns False when this batch id was already applied.
+    """
+    tag = f"batch-{batch_id}"
+    if any(t == f"part-{tag}" or t == f"full-{tag}" for t in store.tags(*table)):
+        return False
+    changed = changed.withColumn("bucket", day_bucket(bucket_key)).persist()
+    try:
+        touched = {r[0] for r in changed.select("bucket").distinct().collect()}
+        current = store.read_bucketed(*table, schema, only=touched)
+        if current is None:
+            store.write_bucketed(*table, changed, tag=tag, full=True)
+            return True
+        kept = current.join(changed, key_match(current, changed, keys), "left_anti")
+        store.write_bucketed(*table, kept.withColumn("bucket", day_bucket(bucket_key)).unionByName(changed),
+                             tag=tag)
+        return True
+    finally:
+        changed.unpersist()

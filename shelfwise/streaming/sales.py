@@ -14,12 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from shelfwise.functions.columns import money_to_double
 from shelfwise.operators.calendar import week_starts
-from shelfwise.operators.sales import DAILY_KEYS, conform_channel, is_kept, with_amount
-from shelfwise.sources.tables import TableStore
-from shelfwise.streaming.common import read_files, sales_schema, upsert
+from shelfwise.operators.sales import DAILY_KEYS, DAILY_SCHEMA, conform_channel, is_kept, with_amount
+from shelfwise.sources.tables import TableStore, day_bucket
+from shelfwise.streaming.common import read_files, sales_schema, upsert, upsert_bucketed
 
 DAILY = ("intermediate", "daily_aggregated_sales")
 DROPPED = ("intermediate", "daily_sales_dropped_lines")
@@ -72,7 +73,8 @@ def start_daily_stream(lines: DataFrame, calendar: DataFrame, store: TableStore,
                    F.sum("net_profit").alias("profit_exact")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(store, DAILY, DAILY_KEYS, _daily_rows(batch, calendar), batch_id)
+        upsert_bucketed(store, DAILY, DAILY_KEYS, _daily_rows(batch, calendar), batch_id,
+                        "sold_date_sk", DAILY_SCHEMA)
 
     writer = (groups.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
@@ -97,6 +99,10 @@ def start_dropped_counter(lines: DataFrame, store: TableStore, checkpoint: str,
 
 ALERT_KEYS = ["warehouse_sk", "item_sk", "sold_wk_sk"]
 
+# Alert table rows: current values, and whether the alert stands (False once withdrawn).
+ALERT_SCHEMA = StructType([StructField(c, LongType()) for c in ALERT_KEYS + ["sum_qty_wk", "inv_qty_wk"]]
+                          + [StructField("active", BooleanType())])
+
 
 def start_low_stock_alerts(lines: DataFrame, calendar: DataFrame, closing: DataFrame, store: TableStore,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -104,8 +110,9 @@ def start_low_stock_alerts(lines: DataFrame, calendar: DataFrame, closing: DataF
 
     Weekly quantities are running totals in the state store. Each batch recomputes the flag
     for the weeks it changed against closing stock (a static table): newly flagged weeks
-    are emitted, changed ones updated, and weeks no longer flagged withdrawn. The current
-    alerts and the event log are written once per batch id.
+    are emitted, changed ones updated, and weeks no longer flagged withdrawn (kept with
+    ``active`` false). The alert table and the event log are written once per batch id,
+    and only the alert table's buckets holding changed weeks are rewritten.
     """
     cal = calendar.select(F.col("d_date_sk").alias("sold_date_sk"), "yr_num", "wk_num")
     weekly = (lines.where(is_kept()).join(F.broadcast(cal), "sold_date_sk", "inner")
@@ -121,15 +128,27 @@ def start_low_stock_alerts(lines: DataFrame, calendar: DataFrame, closing: DataF
                              F.coalesce("closing_qty", F.lit(0)).cast("bigint").alias("inv_qty_wk")))
         flag = (F.col("sum_qty_wk") > 0) & (F.col("sum_qty_wk") > F.col("inv_qty_wk") * 7)
         evaluated = evaluated.withColumn("flagged", flag).persist()
+        touched = {r[0] for r in evaluated.select(day_bucket("sold_wk_sk")).distinct().collect()}
+        before = store.read_bucketed(*ALERTS, ALERT_SCHEMA, only=touched)
+        if before is None:
+            before = batch.sparkSession.createDataFrame([], ALERT_SCHEMA)
+        prev = before.select(*[F.col(k).alias(f"p_{k}") for k in ALERT_KEYS],
+                             F.col("sum_qty_wk").alias("p_qty"), F.col("inv_qty_wk").alias("p_inv"),
+                             F.col("active").alias("p_active"))
+        cond = None
+        for k in ALERT_KEYS:
+            c = F.col(k).eqNullSafe(F.col(f"p_{k}"))
+            cond = c if cond is None else cond & c
+        joined = evaluated.join(prev, cond, "left").persist()
         try:
             tag = f"batch-{batch_id}"
             if tag not in store.batch_tags(*ALERT_EVENTS):
-                before = store.read(*ALERTS)
-                events = _alert_events(evaluated, before)
-                store.append(*ALERT_EVENTS, events, tag=tag)
-            flagged = evaluated.where("flagged").drop("flagged")
-            upsert(store, ALERTS, ALERT_KEYS, flagged, batch_id, removed=evaluated.where("NOT flagged"))
+                store.append(*ALERT_EVENTS, _alert_events(joined), tag=tag)
+            changed = (joined.where(F.col("flagged") | F.col("p_item_sk").isNotNull())
+                       .select(*ALERT_KEYS, "sum_qty_wk", "inv_qty_wk", F.col("flagged").alias("active")))
+            upsert_bucketed(store, ALERTS, ALERT_KEYS, changed, batch_id, "sold_wk_sk", ALERT_SCHEMA)
         finally:
+            joined.unpersist()
             evaluated.unpersist()
 
     writer = (weekly.writeStream.outputMode("update").foreachBatch(apply)
@@ -138,23 +157,23 @@ def start_low_stock_alerts(lines: DataFrame, calendar: DataFrame, closing: DataF
     return writer.start()
 
 
-def _alert_events(evaluated: DataFrame, before: DataFrame | None) -> DataFrame:
+def _alert_events(joined: DataFrame) -> DataFrame:
     """emitted / updated / withdrawn events for the weeks one batch changed."""
-    if before is None:
-        return (evaluated.where("flagged")
-                .select(*ALERT_KEYS, F.lit("emitted").alias("event"), "sum_qty_wk", "inv_qty_wk"))
-    prev = before.select(*[F.col(k).alias(f"p_{k}") for k in ALERT_KEYS],
-                         F.col("sum_qty_wk").alias("p_qty"), F.col("inv_qty_wk").alias("p_inv"))
-    cond = None
-    for k in ALERT_KEYS:
-        c = F.col(k).eqNullSafe(F.col(f"p_{k}"))
-        cond = c if cond is None else cond & c
-    j = evaluated.join(prev, cond, "left")
-    had = F.col("p_item_sk").isNotNull()
-    event = (F.when(F.col("flagged") & ~had, F.lit("emitted"))
+    had = F.col("p_item_sk").isNotNull() & F.col("p_active")
+    event = (F.when(F.col("flagged") & ~F.coalesce(had, F.lit(False)), F.lit("emitted"))
              .when(F.col("flagged") & had & ((F.col("p_qty") != F.col("sum_qty_wk"))
                                              | (F.col("p_inv") != F.col("inv_qty_wk"))), F.lit("updated"))
              .when(~F.col("flagged") & had, F.lit("withdrawn")))
-    return (j.withColumn("event", event).where(F.col("event").isNotNull())
+    return (joined.withColumn("event", event).where(F.col("event").isNotNull())
             .select(*ALERT_KEYS, "event", "sum_qty_wk", "inv_qty_wk"))
 
+
+def current_alerts(store: TableStore) -> DataFrame | None:
+    """Alerts that stand, with their latest quantities and stock."""
+    alerts = store.read_bucketed(*ALERTS, ALERT_SCHEMA)
+    return None if alerts is None else alerts.where("active").drop("active")
+
+
+def daily_table(store: TableStore) -> DataFrame | None:
+    """The streamed daily fact."""
+    return store.read_bucketed(*DAILY, DAILY_SCHEMA)
