@@ -97,3 +97,43 @@ def refresh_all(spark: SparkSession, folder: str, store: TableStore | None = Non
     dim = customers.rebuild_dim(store, history, src)
     counts.append(("customer_dim", dim.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def declare_tables(store: TableStore) -> list[str]:
+    """Create the three layers with their tables empty and typed: raw stock, the daily fact,
+    the customer history, the customer dimension and the weekly fact. Tables that already
+    have a version are left alone. Returns the tables created."""
+    from shelfwise.operators.customer_dim import DIM_COLUMNS
+    from shelfwise.operators.history import history_schema
+    from shelfwise.operators.sales import DAILY_SCHEMA
+    from shelfwise.operators.weekly import WEEKLY_SCHEMA
+    spark = store.spark
+    hist = history_schema()
+    dim = _dim_schema(hist, DIM_COLUMNS)
+    tables = {STOCK: stock_file.INVENTORY_SCHEMA, customers.SNAPSHOT: hist, customers.DIM: dim}
+    created = []
+    for (layer, name), schema in tables.items():
+        if not store.exists(layer, name):
+            store.write(layer, name, spark.createDataFrame([], schema), tag="declared")
+            created.append(f"{layer}.{name}")
+    for table, schema in ((facts.DAILY, DAILY_SCHEMA), (facts.WEEKLY, WEEKLY_SCHEMA)):
+        if not store.exists(*table):
+            empty = spark.createDataFrame([], schema).withColumn("bucket", F.lit(None).cast("bigint"))
+            store.write_bucketed(*table, empty, tag="declared", full=True)
+            created.append(".".join(table))
+    return created
+
+
+def _dim_schema(hist, columns):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+    longs = {"cd_dep_employed_count", "cd_dep_count", "cd_purchase_estimate", "cd_dep_college_count",
+             "hd_dep_count", "hd_vehicle_count", "hd_income_band_sk", "ib_lower_bound", "ib_upper_bound"}
+    fields = []
+    for c in columns:
+        if c in hist.fieldNames():
+            fields.append(hist[c])
+        elif c == "ca_gmt_offset":
+            fields.append(StructField(c, DoubleType()))
+        else:
+            fields.append(StructField(c, LongType() if c in longs else StringType()))
+    return StructType(fields)

@@ -83,3 +83,24 @@ def files_newest_first(feed: DataFrame) -> DataFrame:
     files = feed.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     w = Window.orderBy(F.desc("landed_at"), F.desc("file_name"))
     return files.withColumn("recency", F.row_number().over(w))
+
+
+def read_stock_csv(spark, path: str, header: bool = False) -> DataFrame:
+    """Read stock CSV files with the declared four-column schema, failing on any line that
+    does not parse (a trusted extract; use ``classify`` on raw lines to set bad lines
+    aside instead). Executors read the files in place; nothing passes through the driver."""
+    return (spark.read.schema(INVENTORY_SCHEMA).option("header", header).option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
+            .csv(path))
+
+
+def load_stock_csv(store, path: str, header: bool = False) -> DataFrame:
+    """Replace the raw stock table with a CSV extract. The file is parsed while the new
+    version is written, so a malformed file fails the write and the previous table stays;
+    rows with a missing key are refused the same way."""
+    rows = read_stock_csv(store.spark, path, header)
+    checked = rows.withColumn(
+        "inv_date_sk",
+        F.when(F.col("inv_date_sk").isNull() | F.col("inv_item_sk").isNull() | F.col("inv_warehouse_sk").isNull(),
+               F.raise_error(F.lit("stock row with a missing key"))).otherwise(F.col("inv_date_sk")))
+    return store.write("raw", "inventory", checked.select(*[f.name for f in INVENTORY_SCHEMA.fields]), tag="csv")

@@ -149,8 +149,6 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if partition_by:
-            return self.spark.read.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     # Bucketed tables ------------------------------------------------------------------

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from shelfwise.operators.sales import daily_fact
+from shelfwise.operators.sales import DAILY_SCHEMA, daily_fact
 from shelfwise.plans import facts, inventory
 from shelfwise.plans.sources import Sources
 from shelfwise.session import new_run_root
@@ -112,3 +112,32 @@ def test_refresh_rewrites_only_buckets_from_the_mark(spark):
     everything = sorted(store.buckets(*facts.DAILY))
     assert written and written[0] == bound // facts.BUCKET_DAYS
     assert len(written) < len(everything)
+
+
+def test_stock_csv_round_trip_and_failures(spark, tmp_path):
+    folder = oracle.data_dir("sf0.001")
+    store = _store(spark, "test-stock-csv")
+    inv = spark.read.parquet(f"{folder}/inventory.parquet")
+    good = str(tmp_path / "good")
+    inv.write.csv(good)
+    loaded = stock_file.load_stock_csv(store, good)
+    assert oracle.spark_rows(loaded) == oracle.spark_rows(inv)
+    # made-up malformed extract: a text quantity
+    bad = tmp_path / "bad.csv"
+    bad.write_text("2452250,1,5,3\n2452250,2,n/a,3\n")
+    with pytest.raises(Exception):
+        stock_file.load_stock_csv(store, str(bad))
+    missing_key = tmp_path / "missing.csv"
+    missing_key.write_text("2452250,1,5,3\n,2,4,3\n")
+    with pytest.raises(Exception):
+        stock_file.load_stock_csv(store, str(missing_key))
+    assert oracle.spark_rows(store.read(*inventory.STOCK)) == oracle.spark_rows(inv)
+
+
+def test_declare_tables_creates_typed_empty_tables(spark):
+    store = _store(spark, "test-declare")
+    created = inventory.declare_tables(store)
+    assert len(created) == 5
+    assert inventory.declare_tables(store) == []
+    assert store.read_bucketed(*facts.DAILY, DAILY_SCHEMA).count() == 0
+    assert len(store.read("analytics", "customer_dim").columns) == 45
