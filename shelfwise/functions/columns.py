@@ -3,6 +3,8 @@ stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,14 +45,13 @@ def money_from_double(col: str | Column) -> Column:
     return (F.col(col) if isinstance(col, str) else col).cast("decimal(38,2)")
 
 
-def null_safe_same(left_cols: list[Column], right_cols: list[Column]) -> Column:
-    """True when every pair is equal, NULL matching NULL and NULL differing from a value."""
-    cond = F.lit(True)
-    for a, b in zip(left_cols, right_cols):
-        cond = cond & a.eqNullSafe(b)
-    return cond
-
-
-def as_of_stamp(value) -> Column:
-    """A run date or moment as a zone-less timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")
+def ntz(value) -> Column:
+    """A date or naive datetime as a zone-less timestamp literal. Going through its ISO text
+    keeps the wall-clock value whatever the session or Python time zone is."""
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

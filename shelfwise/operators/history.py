@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from shelfwise.functions.columns import ntz
+
 KEY = "c_customer_sk"
 
 # The 17 customer attributes compared between versions, in the history table's order.
@@ -53,15 +55,7 @@ def history_schema() -> StructType:
 
 def stamp(day) -> Column:
     """An extract date as the zone-less midnight timestamp stored in the history."""
-    return F.lit(day).cast("timestamp_ntz") if not isinstance(day, Column) else day.cast("timestamp_ntz")
-
-
-def same_attributes(a: str, b: str) -> Column:
-    """Null-safe equality of all 17 attributes between two aliased rows."""
-    cond = F.lit(True)
-    for c in ATTRIBUTES:
-        cond = cond & F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-    return cond
+    return ntz(day) if not isinstance(day, Column) else day.cast("timestamp_ntz")
 
 
 def extract_keys(extracts: DataFrame) -> DataFrame:
@@ -225,7 +219,7 @@ def attribute_changes(history: DataFrame) -> DataFrame:
 
 def as_of(history: DataFrame, moment) -> DataFrame:
     """The version of each customer valid at ``moment`` (half-open validity)."""
-    t = F.lit(moment).cast("timestamp_ntz")
+    t = ntz(moment)
     return history.where((F.col("start_date") <= t)
                          & (F.col("end_date").isNull() | (t < F.col("end_date"))))
 
@@ -235,7 +229,7 @@ def validation(history: DataFrame) -> DataFrame:
     that end on or before they start. Overlaps are found by ordering each customer's
     versions by start: a version overlaps another exactly when it starts before the latest
     end among versions ordered before it, or ends after the next one starts."""
-    far = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz")
+    far = ntz(dt.datetime(9999, 12, 31))
     v = history.select(KEY, "start_date", "end_date",
                        F.coalesce("end_date", far).alias("end_or_far"))
     bad = (F.col("end_date").isNotNull() & (F.col("end_date") <= F.col("start_date")))

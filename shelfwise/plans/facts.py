@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import ntz
 from shelfwise.operators.sales import DAILY_SCHEMA, daily_fact
 from shelfwise.operators.weekly import WEEKLY_SCHEMA, weekly_fact, weekly_fact_from_lines
 from shelfwise.plans.sources import Sources
@@ -95,7 +96,7 @@ def _store(spark: SparkSession, job: str, store: TableStore | None) -> TableStor
 
 def _loaded_before(lines: DataFrame, cutoff: str) -> DataFrame:
     stamp = dt.datetime.fromisoformat(cutoff)
-    return lines.where(F.col("loaded_at") < F.lit(stamp).cast("timestamp_ntz"))
+    return lines.where(F.col("loaded_at") < ntz(stamp))
 
 
 def daily_sales_full(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import ntz
 from shelfwise.plans.sources import Sources
 from shelfwise.session import new_run_root
 from shelfwise.sources.tables import TableStore
@@ -74,9 +75,9 @@ def replicate_new_rows(store: TableStore, name: str, source: DataFrame, arrival:
     cursor = copy.agg(F.max(arrival).alias("c")).collect()[0]["c"]
     fresh = source
     if cursor is not None:
-        fresh = fresh.where(F.col(arrival) > F.lit(cursor).cast("timestamp_ntz"))
+        fresh = fresh.where(F.col(arrival) > ntz(cursor))
     if before is not None:
-        fresh = fresh.where(F.col(arrival) < F.lit(before).cast("timestamp_ntz"))
+        fresh = fresh.where(F.col(arrival) < ntz(before))
     batch = store.append("raw", name, fresh, tag=f"after-{cursor}".replace(" ", "T"))
     return batch.count(), store.read_appended("raw", name, source.schema)
 
