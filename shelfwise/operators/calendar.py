@@ -52,8 +52,9 @@ def checked_calendar(date_dim: DataFrame, require_weeks: bool = True) -> DataFra
         weekday = (date_dim.where(~F.col("day_of_wk_num").between(0, 6))
                    .select(F.lit("bad_weekday").alias("problem"), F.col("d_date_sk").alias("n")))
         faults = calendar_faults(date_dim).select("problem", "n")
-        checks = checks.unionByName(faults).unionByName(wide).unionByName(weekday)
-    found = checks.limit(6).collect()
+        for problems in (faults, wide, weekday):
+            checks = checks.unionByName(problems.limit(5))
+    found = checks.collect()
     rows = next(r["n"] for r in found if r["problem"] == "rows")
     if rows > MAX_CALENDAR_DAYS:
         raise CalendarError(f"calendar has {rows} rows, more than {MAX_CALENDAR_DAYS}")

@@ -124,4 +124,6 @@ def test_bad_calendars_are_refused(spark):
         checked_calendar(calendar(spark, extra=[(SUNDAY, 0, 1, 2000)]))           # repeated day key
     with pytest.raises(CalendarError):
         checked_calendar(calendar(spark, extra=[(SUNDAY + 100, 0, 1, 2000)]))     # second Sunday
+    with pytest.raises(CalendarError):
+        checked_calendar(calendar(spark, extra=[(SUNDAY + d, d % 7, 1 + d // 7, 2000) for d in range(14)]))
     checked_calendar(calendar(spark))
