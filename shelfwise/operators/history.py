@@ -183,22 +183,23 @@ def apply_extract_as_written(history: DataFrame, extract: DataFrame, as_of: dt.d
                         F.lit(None).cast("timestamp_ntz").alias("end_date"))
                 .select(*HISTORY_COLUMNS))
     merged = history.select(*HISTORY_COLUMNS).unionByName(inserted)
-    # Source rows per key (more than one only when an extract repeats a key), so each target
-    # row meets its key's source rows in one join and no row identity is needed.
-    by_key = extract.groupBy(KEY).agg(F.collect_list(F.struct(*ATTRIBUTES)).alias("_src"))
-
-    def differs(s: Column) -> Column:
-        out = F.lit(False)
-        for c in ATTRIBUTES:
-            if c in ZERO_FILLED:
-                ne = F.coalesce(F.col(c), F.lit(0)) != F.coalesce(s[c], F.lit(0))
-            else:
-                ne = F.col(c) != s[c]
-            out = out | F.coalesce(ne, F.lit(False))
-        return out
-
-    hit = F.coalesce(F.exists("_src", differs), F.lit(False))
-    return (merged.join(by_key, KEY, "left")
+    # A target row differs from some source row of its key in column c exactly when the
+    # row's value is known and the key's known source values either disagree among
+    # themselves or differ from it. So the least and greatest source value per key and
+    # column decide it: bounded state per key, combined on the map side, with no list of
+    # a key's rows and no pairing of rows.
+    def value(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)) if c in ZERO_FILLED else F.col(c)
+
+    bounds = extract.groupBy(KEY).agg(
+        *[agg(value(c)).alias(f"_{name}_{c}") for c in ATTRIBUTES
+          for name, agg in (("lo", F.min), ("hi", F.max))])
+    hit = F.lit(False)
+    for c in ATTRIBUTES:
+        lo, hi = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
+        hit = hit | F.coalesce(value(c).isNotNull() & lo.isNotNull() & ((lo != hi) | (value(c) != lo)),
+                               F.lit(False))
+    return (merged.join(bounds, KEY, "left")
             .withColumn("end_date", F.when(hit, stamp(F.lit(as_of))).otherwise(F.col("end_date")))
             .select(*HISTORY_COLUMNS))
 

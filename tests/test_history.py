@@ -129,3 +129,49 @@ def test_as_written_keeps_null_quirk(spark):
     h = hist.apply_extract_as_written(h, frame.where(frame.extract_date == d2), d2)
     assert h.count() == 2
     assert h.where("end_date IS NULL").count() == 2
+
+
+def _as_written_by_pairs(history, extract, as_of):
+    """Brute force of the as-written merge: every source row of a key is held in a list and
+    compared with each target row of that key."""
+    from pyspark.sql import functions as F
+    src = extract.select(hist.KEY, *A).alias("s")
+
+    def eq(c):
+        if c in hist.ZERO_FILLED:
+            return F.coalesce(F.col(f"t.{c}"), F.lit(0)) == F.coalesce(F.col(f"s.{c}"), F.lit(0))
+        return F.col(f"t.{c}") == F.col(f"s.{c}")
+
+    match = F.col(f"t.{hist.KEY}") == F.col(f"s.{hist.KEY}")
+    for c in A:
+        match = match & eq(c)
+    inserted = (src.join(history.alias("t"), match, "left_anti")
+                .select(*[F.col(f"s.{c}") for c in [hist.KEY] + A], hist.stamp(F.lit(as_of)).alias("start_date"),
+                        F.lit(None).cast("timestamp_ntz").alias("end_date")).select(*hist.HISTORY_COLUMNS))
+    merged = history.select(*hist.HISTORY_COLUMNS).unionByName(inserted)
+    by_key = extract.groupBy(hist.KEY).agg(F.collect_list(F.struct(*A)).alias("_src"))
+
+    def differs(s):
+        out = F.lit(False)
+        for c in A:
+            ne = (F.coalesce(F.col(c), F.lit(0)) != F.coalesce(s[c], F.lit(0))) if c in hist.ZERO_FILLED \
+                else (F.col(c) != s[c])
+            out = out | F.coalesce(ne, F.lit(False))
+        return out
+
+    hit = F.coalesce(F.exists("_src", differs), F.lit(False))
+    return (merged.join(by_key, hist.KEY, "left")
+            .withColumn("end_date", F.when(hit, hist.stamp(F.lit(as_of))).otherwise(F.col("end_date")))
+            .select(*hist.HISTORY_COLUMNS))
+
+
+def test_as_written_merge_equals_pairwise_brute_force(spark):
+    folder = oracle.data_dir("odd")
+    extracts = spark.read.parquet(f"{folder}/customer_extract.parquet")
+    days = sorted(r[0] for r in extracts.select("extract_date").distinct().collect())
+    fast = slow = spark.createDataFrame([], hist.history_schema())
+    for day in days:
+        one = extracts.where(extracts.extract_date == day)
+        fast = spark.createDataFrame(hist.apply_extract_as_written(fast, one, day).collect(), hist.history_schema())
+        slow = spark.createDataFrame(_as_written_by_pairs(slow, one, day).collect(), hist.history_schema())
+        assert oracle.spark_rows(fast) == oracle.spark_rows(slow)
