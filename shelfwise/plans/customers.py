@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import customer_dim as dim_ops
 from shelfwise.operators import history as hist
-from shelfwise.operators.sales import kept_lines, lines_with_week, with_amount
+from shelfwise.operators.sales import lines_with_week, with_amount
 from shelfwise.plans.sources import Sources
 from shelfwise.session import new_run_root
 from shelfwise.sources.tables import TableStore

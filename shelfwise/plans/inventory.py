@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.sales import daily_fact
 from shelfwise.plans import customers, facts
 from shelfwise.plans.sources import Sources
 from shelfwise.session import new_run_root
