@@ -13,7 +13,7 @@ from shelfwise.operators import history as hist
 from shelfwise.operators.sales import lines_with_week, with_amount
 from shelfwise.plans.sources import Sources
 from shelfwise.session import new_run_root
-from shelfwise.sources.tables import TableStore
+from shelfwise.sources.tables import BUCKET_DAYS, TableStore
 
 SNAPSHOT = ("intermediate", "customer_snapshot")
 DIM = ("analytics", "customer_dim")
@@ -27,28 +27,63 @@ _THROUGH = "through-"
 def _applied_through(store: TableStore, table=SNAPSHOT) -> dt.date | None:
     """The last extract date folded into the stored history, from its version tag."""
     cur = store.current(*table)
-    if cur is None or not cur[1].startswith(_THROUGH):
+    if cur is None:
         return None
-    return dt.date.fromisoformat(cur[1][len(_THROUGH):])
+    tag = cur[1].removeprefix("full-").removeprefix("part-")
+    if not tag.startswith(_THROUGH):
+        return None
+    return dt.date.fromisoformat(tag[len(_THROUGH):])
+
+
+# The history is a bucketed table: open versions share one bucket, and a closed version
+# sits in the 28-day bucket of its end date. Closed versions never change, so a refresh
+# rewrites only the open bucket and the buckets of the days it closes versions on.
+OPEN_BUCKET = -1
+
+
+def _history_bucket():
+    closed = F.floor(F.unix_date(F.col("end_date").cast("date")) / BUCKET_DAYS).cast("bigint")
+    return F.coalesce(closed, F.lit(OPEN_BUCKET).cast("bigint"))
+
+
+def _day_bucket(day: dt.date) -> int:
+    return (day - dt.date(1970, 1, 1)).days // BUCKET_DAYS
+
+
+def read_history(store: TableStore) -> DataFrame | None:
+    """Every stored customer version."""
+    return store.read_bucketed(*SNAPSHOT, hist.history_schema())
 
 
 def refresh_history(store: TableStore, extracts: DataFrame) -> DataFrame:
     """Apply every extract dated after the stored history's last one, in date order, and
-    write the result as the snapshot table's next version.
+    commit the changed buckets as the snapshot table's next version.
 
     Extracts already applied are skipped, so rerunning changes nothing. All pending
-    extracts are applied in one pass (see ``history.apply_extracts``).
+    extracts are applied in one pass over the open versions (see
+    ``history.apply_extracts``); closed versions are neither read nor rewritten, except
+    those sharing a bucket with the versions this run closes. The pending extract dates
+    are collected: one small row per day.
     """
+    schema = hist.history_schema()
     through = _applied_through(store)
     pending = extracts if through is None else extracts.where(F.col("extract_date") > F.lit(through))
-    last = pending.agg(F.max("extract_date").alias("d")).collect()[0]["d"]
-    current = store.read(*SNAPSHOT)
-    if last is None:
+    days = [r[0] for r in pending.select("extract_date").distinct().collect()]
+    if not days:
+        current = read_history(store)
         if current is not None:
             return current
-        empty = hist.apply_extracts(None, pending)
-        return store.write(*SNAPSHOT, empty, tag="empty")
-    return store.write(*SNAPSHOT, hist.apply_extracts(current, pending), tag=f"{_THROUGH}{last.isoformat()}")
+        empty = hist.apply_extracts(None, pending).withColumn("bucket", _history_bucket())
+        return store.write_bucketed(*SNAPSHOT, empty, tag="empty", full=True)
+    tag = f"{_THROUGH}{max(days).isoformat()}"
+    open_now = store.read_bucketed(*SNAPSHOT, schema, only={OPEN_BUCKET})
+    versions = hist.apply_extracts(open_now, pending).withColumn("bucket", _history_bucket())
+    if open_now is None:
+        return store.write_bucketed(*SNAPSHOT, versions, tag=tag, full=True)
+    closing = {_day_bucket(d) for d in days}
+    neighbours = store.read_bucketed(*SNAPSHOT, schema, only=closing)
+    return store.write_bucketed(*SNAPSHOT, neighbours.withColumn("bucket", _history_bucket())
+                                .unionByName(versions), tag=tag)
 
 
 def rebuild_dim(store: TableStore, history: DataFrame, src: Sources) -> DataFrame:

@@ -109,13 +109,13 @@ def declare_tables(store: TableStore) -> list[str]:
     spark = store.spark
     hist = history_schema()
     dim = _dim_schema(hist, DIM_COLUMNS)
-    tables = {STOCK: stock_file.INVENTORY_SCHEMA, customers.SNAPSHOT: hist, customers.DIM: dim}
+    tables = {STOCK: stock_file.INVENTORY_SCHEMA, customers.DIM: dim}
     created = []
     for (layer, name), schema in tables.items():
         if not store.exists(layer, name):
             store.write(layer, name, spark.createDataFrame([], schema), tag="declared")
             created.append(f"{layer}.{name}")
-    for table, schema in ((facts.DAILY, DAILY_SCHEMA), (facts.WEEKLY, WEEKLY_SCHEMA)):
+    for table, schema in ((facts.DAILY, DAILY_SCHEMA), (facts.WEEKLY, WEEKLY_SCHEMA), (customers.SNAPSHOT, hist)):
         if not store.exists(*table):
             empty = spark.createDataFrame([], schema).withColumn("bucket", F.lit(None).cast("bigint"))
             store.write_bucketed(*table, empty, tag="declared", full=True)

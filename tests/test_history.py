@@ -175,3 +175,19 @@ def test_as_written_merge_equals_pairwise_brute_force(spark):
         fast = spark.createDataFrame(hist.apply_extract_as_written(fast, one, day).collect(), hist.history_schema())
         slow = spark.createDataFrame(_as_written_by_pairs(slow, one, day).collect(), hist.history_schema())
         assert oracle.spark_rows(fast) == oracle.spark_rows(slow)
+
+
+def test_refresh_leaves_old_closed_buckets_alone(spark):
+    import os
+    days = [dt.date(2024, 1, 1), dt.date(2024, 4, 1), dt.date(2024, 7, 1)]
+    rows = [_extract_rows(d, k, c_email_address=f"{k}.{i}@example.com")  # made-up addresses
+            for i, d in enumerate(days) for k in (1, 2, 3)]
+    frame = _frame(spark, rows)
+    store = TableStore(spark, new_run_root(spark, "test-history-buckets"))
+    for d in days:
+        customers.refresh_history(store, frame.where(frame.extract_date <= d))
+    _, _, newest = store.current(*customers.SNAPSHOT)
+    written = {int(n.split("=")[1]) for n in os.listdir(newest.replace("file:", "")) if n.startswith("bucket=")}
+    assert written == {customers.OPEN_BUCKET, customers._day_bucket(days[-1])}
+    history = customers.read_history(store)
+    assert history.count() == 9 and history.where("end_date IS NULL").count() == 3
