@@ -75,15 +75,18 @@ def refresh_daily(store: TableStore, lines: DataFrame, calendar: DataFrame,
                              daily_fact(lines, calendar, since=bound), tag)
 
 
-def refresh_weekly(store: TableStore, daily: DataFrame, inventory: DataFrame,
+def refresh_weekly(store: TableStore, daily: DataFrame | None, inventory: DataFrame,
                    calendar: DataFrame, tag: str = "weekly") -> DataFrame:
     """Extend the weekly fact from its last week W (0 when empty), redoing week W.
 
     Weeks are seven consecutive day keys starting on Sunday, so only daily rows and
     snapshots dated on or after W can reach a week at or after W; both inputs are
-    filtered by that before aggregating.
+    filtered by that before aggregating. With ``daily`` None the store's daily table is
+    read from W's bucket on, so earlier buckets are not even listed by the scan.
     """
     mark = _bucketed_mark(store, WEEKLY, "sold_wk_sk", WEEKLY_SCHEMA) or 0
+    if daily is None:
+        daily = store.read_bucketed(*DAILY, DAILY_SCHEMA, from_bucket=mark // BUCKET_DAYS)
     fresh = weekly_fact(daily.where(F.col("sold_date_sk") >= mark),
                         inventory.where(F.col("inv_date_sk") >= mark), calendar)
     return _refresh_bucketed(store, WEEKLY, "sold_wk_sk", WEEKLY_SCHEMA, mark,
@@ -144,10 +147,10 @@ def weekly_sales_inventory_incremental(spark: SparkSession, folder: str, cutoff:
     store = _store(spark, "weekly_sales_inventory_incremental", store)
     cal = src.calendar()
     inv = src.inventory()
-    daily1 = refresh_daily(store, _loaded_before(src.lines(), cutoff), cal, tag="run1")
-    refresh_weekly(store, daily1, inv, cal, tag="run1")
-    daily2 = refresh_daily(store, src.lines(), cal, tag="run2")
-    return refresh_weekly(store, daily2, inv, cal, tag="run2")
+    refresh_daily(store, _loaded_before(src.lines(), cutoff), cal, tag="run1")
+    refresh_weekly(store, None, inv, cal, tag="run1")
+    refresh_daily(store, src.lines(), cal, tag="run2")
+    return refresh_weekly(store, None, inv, cal, tag="run2")
 
 
 def daily_fact_drift(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

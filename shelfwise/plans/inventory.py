@@ -89,7 +89,7 @@ def refresh_all(spark: SparkSession, folder: str, store: TableStore | None = Non
     cal = src.calendar()
     daily = facts.refresh_daily(store, src.lines(), cal, tag="nightly")
     counts.append(("daily_aggregated_sales", daily.count()))
-    weekly = facts.refresh_weekly(store, daily, stock, cal, tag="nightly")
+    weekly = facts.refresh_weekly(store, None, stock, cal, tag="nightly")
     counts.append(("weekly_sales_inventory", weekly.count()))
     history = customers.refresh_history(store, src.table("customer_extract"))
     counts.append(("customer_snapshot", history.count()))
