@@ -38,7 +38,7 @@ ATTRIBUTES = [
 # Column order of the history table: the 18 source columns, then validity.
 HISTORY_COLUMNS = ATTRIBUTES[:3] + [KEY] + ATTRIBUTES[3:] + ["start_date", "end_date"]
 
-# Numeric attributes the original merge statements compare with NULL read as 0.
+# Numeric attributes that the plain-equality merge compares with NULL read as 0.
 ZERO_FILLED = ["c_first_sales_date_sk", "c_current_cdemo_sk", "c_current_hdemo_sk",
                "c_last_review_date_sk", "c_birth_month", "c_birth_year", "c_birth_day",
                "c_first_shipto_date_sk"]
@@ -157,7 +157,7 @@ def change_log(history: DataFrame | None, extracts: DataFrame) -> DataFrame:
 
 
 def apply_extract_as_written(history: DataFrame, extract: DataFrame, as_of: dt.date) -> DataFrame:
-    """One extract merged the way the original two merge statements do it, quirks kept.
+    """One extract merged with plain-equality merge semantics, quirks kept.
 
     First merge: a source row with no target row equal on all 18 columns is inserted, where
     eight numeric columns compare with NULL read as 0 and the other ten with plain equality,

@@ -183,7 +183,7 @@ def weekly_sales_by_household(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history_as_written(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """History merged extract by extract exactly as the original statements do, for
+    """History merged extract by extract with plain-equality merge semantics, for
     comparison with ``customer_history_scd2``: NULLs in plainly compared columns never
     match, NULL and 0 count as equal in eight numeric ones, closed versions are matched
     and re-closed, and repeated source keys are not set aside.
