@@ -51,7 +51,11 @@ def _bucketed_mark(store: TableStore, table: tuple[str, str], key: str, schema)
 def _refresh_bucketed(store: TableStore, table: tuple[str, str], key: str, schema, bound: int,
                       fresh: DataFrame, tag: str) -> DataFrame:
     """Commit rows from ``bound`` on (``fresh``) plus the current rows of ``bound``'s bucket
-    that lie before it; buckets before ``bound``'s are left as they are."""
+    that lie before it; buckets before ``bound``'s are left as they are.
+
+    Sales sources only gain lines, so every bucket from ``bound``'s on that held rows
+    before still holds rows after the recompute and is replaced by this version.
+    """
     first = bound // BUCKET_DAYS
     current = store.read_bucketed(*table, schema, from_bucket=first)
     full = current is None or bound <= 0
@@ -87,6 +91,8 @@ def refresh_weekly(store: TableStore, daily: DataFrame | None, inventory: DataFr
     mark = _bucketed_mark(store, WEEKLY, "sold_wk_sk", WEEKLY_SCHEMA) or 0
     if daily is None:
         daily = store.read_bucketed(*DAILY, DAILY_SCHEMA, from_bucket=mark // BUCKET_DAYS)
+        if daily is None:
+            raise ValueError("the daily fact has no version yet; refresh it before the weekly fact")
     fresh = weekly_fact(daily.where(F.col("sold_date_sk") >= mark),
                         inventory.where(F.col("inv_date_sk") >= mark), calendar)
     return _refresh_bucketed(store, WEEKLY, "sold_wk_sk", WEEKLY_SCHEMA, mark,
