@@ -141,3 +141,39 @@ def test_declare_tables_creates_typed_empty_tables(spark):
     assert inventory.declare_tables(store) == []
     assert store.read_bucketed(*facts.DAILY, DAILY_SCHEMA).count() == 0
     assert len(store.read("analytics", "customer_dim").columns) == 45
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_weekly_fact_plan_shape(spark):
+    from shelfwise.operators.weekly import weekly_fact_from_lines
+    # the plan as planned for large inputs: no runtime re-planning, no size-based broadcast
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        src = Sources(spark, oracle.data_dir("sf0.001"))
+        plan = _plan(weekly_fact_from_lines(src.lines(), src.inventory(), src.calendar()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # one shuffle for the weekly sales sums, one for closing stock; the join reuses both
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_top_k_uses_partial_window_limit(spark):
+    from shelfwise.plans import reports
+    plan = _plan(reports.top_bottom_items(spark, oracle.data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_no_python_evaluation_in_jobs(spark):
+    from shelfwise.plans import customers, reports
+    folder = oracle.data_dir("sf0.001")
+    for job in (customers.customer_current, customers.customer_change_log, reports.sales_line_quality,
+                reports.item_week_supply, reports.low_stock_streaks):
+        plan = _plan(job(spark, folder))
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
