@@ -161,11 +161,18 @@ def sales_without_stock(weekly: DataFrame, closing: DataFrame) -> DataFrame:
             .select("warehouse_sk", "item_sk", "sold_wk_sk", "sum_qty_wk", "low_stock_flg_wk"))
 
 
-def item_year_over_year(daily: DataFrame) -> DataFrame:
-    """Each item's weekly quantity against the same week number a year earlier (0 if none)."""
-    qty = (daily.where(F.col("sold_wk_num").isNotNull())
-           .groupBy("item_sk", "sold_yr_num", "sold_wk_num")
-           .agg(F.sum("daily_qty").cast("bigint").alias("qty")))
+def item_week_qty(lines_wk: DataFrame) -> DataFrame:
+    """Quantity per item, year and week of the kept lines whose day is in the calendar:
+    the same sums as the daily fact's rows with a week, in one aggregation."""
+    return (lines_wk.groupBy("item_sk", F.col("yr_num").cast("bigint").alias("sold_yr_num"),
+                             F.col("wk_num").cast("bigint").alias("sold_wk_num"))
+            .agg(F.sum("quantity").cast("bigint").alias("qty")))
+
+
+def item_year_over_year(qty: DataFrame) -> DataFrame:
+    """Each item's weekly quantity against the same week number a year earlier (0 if none).
+
+    Both sides of the join come from the same aggregation, so Spark reuses its shuffle."""
     prev = qty.select("item_sk", (F.col("sold_yr_num") + 1).alias("sold_yr_num"), "sold_wk_num",
                       F.col("qty").alias("prev"))
     return (qty.join(prev, ["item_sk", "sold_yr_num", "sold_wk_num"], "left")

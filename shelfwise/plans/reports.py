@@ -121,7 +121,7 @@ def sales_without_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's weekly quantity against the same week of the previous year."""
-    return reports.item_year_over_year(_Facts(spark, folder).daily())
+    return reports.item_year_over_year(reports.item_week_qty(_Facts(spark, folder).lines_wk()))
 
 
 def returns_weekly(spark: SparkSession, folder: str) -> DataFrame:
