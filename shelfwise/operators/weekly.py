@@ -111,11 +111,16 @@ def weekly_fact_from_lines(lines: DataFrame, inventory: DataFrame, calendar: Dat
 
 
 def weekly_fact_all_snapshots(daily: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Weekly fact joined to every snapshot of the week (see ``all_snapshots_from_sums``)."""
+    return all_snapshots_from_sums(weekly_sums_from_daily(daily), inventory, calendar)
+
+
+def all_snapshots_from_sums(sums: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     """Weekly fact joined to every snapshot of the week, as a row-by-row join would do:
     with n snapshot rows the sales sums count n times and the stock is their total."""
     stock = all_snapshot_stock(inventory, calendar)
     times = F.coalesce(F.col("snapshot_rows"), F.lit(1))
-    joined = name_weeks(weekly_sums_from_daily(daily).join(stock, WEEK_KEYS, "left"), calendar).select(
+    joined = name_weeks(sums.join(stock, WEEK_KEYS, "left"), calendar).select(
         "warehouse_sk", "item_sk", "sold_wk_sk", "sold_wk_num", "sold_yr_num",
         (F.col("sum_qty_wk") * times).cast("bigint").alias("sum_qty_wk"),
         money_to_double(F.col("amt_exact") * times).alias("sum_amt_wk"),

@@ -10,7 +10,8 @@ from shelfwise.operators import quality, reports
 from shelfwise.operators.calendar import calendar_faults
 from shelfwise.operators.inventory import closing_stock, snapshot_gaps
 from shelfwise.operators.sales import daily_fact, kept_lines, lines_with_week, union_channels
-from shelfwise.operators.weekly import weekly_fact_all_snapshots, weekly_fact_from_lines, weekly_groups_from_lines
+from shelfwise.operators.weekly import (all_snapshots_from_sums, weekly_fact_from_lines, weekly_groups_from_lines,
+                                        weekly_sums_from_lines)
 from shelfwise.plans.sources import Sources
 
 
@@ -58,7 +59,7 @@ def channel_sales_union(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_sales_inventory_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly fact joined to every stock snapshot of the week, for comparison."""
     f = _Facts(spark, folder)
-    return weekly_fact_all_snapshots(f.daily(), f.src.inventory(), f.cal)
+    return all_snapshots_from_sums(weekly_sums_from_lines(f.src.lines(), f.cal), f.src.inventory(), f.cal)
 
 
 def item_week_supply(spark: SparkSession, folder: str) -> DataFrame:
