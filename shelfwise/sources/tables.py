@@ -97,27 +97,34 @@ class TableStore:
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _versions(self, layer: str, name: str) -> list[tuple[int, str, str, bool]]:
+    def _version_dirs(self, layer: str, name: str) -> list[tuple[int, str, str]]:
+        """(sequence, tag, path) of every version folder, oldest first, committed or not.
+        One listing; commit markers are checked only where a reader needs them."""
         base = self.table_path(layer, name)
         found = []
         for child in self._fs.children(base):
             m = _VERSION.match(child)
             if m:
-                committed = self._fs.exists(f"{base}/{child}/_SUCCESS")
-                found.append((int(m.group(1)), m.group(2), f"{base}/{child}", committed))
+                found.append((int(m.group(1)), m.group(2), f"{base}/{child}"))
         return sorted(found)
 
+    def _committed(self, path: str) -> bool:
+        return self._fs.exists(f"{path}/_SUCCESS")
+
     def current(self, layer: str, name: str) -> tuple[int, str, str] | None:
         """(sequence, tag, path) of the newest committed version, or None."""
-        committed = [v for v in self._versions(layer, name) if v[3]]
-        if not committed:
-            return None
-        seq, tag, path, _ = committed[-1]
-        return seq, tag, path
+        for version in reversed(self._version_dirs(layer, name)):
+            if self._committed(version[2]):
+                return version
+        return None
 
     def tags(self, layer: str, name: str) -> list[str]:
         """Tags of all committed versions, oldest first."""
-        return [v[1] for v in self._versions(layer, name) if v[3]]
+        return [tag for _, tag, path in self._version_dirs(layer, name) if self._committed(path)]
+
+    def has_tag(self, layer: str, name: str, *tags: str) -> bool:
+        """Whether a committed version carries one of ``tags``."""
+        return any(tag in tags and self._committed(path) for _, tag, path in self._version_dirs(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
@@ -142,7 +149,7 @@ class TableStore:
         The new version is a new folder, so ``df`` may read the current version of the same
         table. Readers keep seeing the previous version until the commit marker appears.
         """
-        versions = self._versions(layer, name)
+        versions = self._version_dirs(layer, name)
         seq = versions[-1][0] + 1 if versions else 1
         path = f"{self.table_path(layer, name)}/v{seq:012d}-{safe_tag(tag)}-{uuid.uuid4().hex[:6]}"
         writer = df.write.mode("errorifexists")
@@ -161,8 +168,8 @@ class TableStore:
     def buckets(self, layer: str, name: str) -> dict[int, str]:
         """Bucket number -> folder holding its current rows."""
         found: dict[int, str] = {}
-        for seq, tag, path, committed in reversed(self._versions(layer, name)):
-            if not committed:
+        for _, tag, path in reversed(self._version_dirs(layer, name)):
+            if not self._committed(path):
                 continue
             for child in self._fs.children(path):
                 m = _BUCKET.match(child)
@@ -199,6 +206,27 @@ class TableStore:
         self.write(layer, name, df, tag=("full-" if full else "part-") + tag, partition_by=["bucket"])
         return self.read_bucketed(layer, name, schema)
 
+    def partial_versions_since_full(self, layer: str, name: str) -> int:
+        """How many versions a reader of a bucketed table looks through (names only)."""
+        n = 0
+        for _, tag, _ in reversed(self._version_dirs(layer, name)):
+            if tag.startswith("full"):
+                break
+            n += 1
+        return n
+
+    def compact(self, layer: str, name: str, schema: StructType) -> DataFrame:
+        """Rewrite a bucketed table's current rows as one full version, so readers stop
+        looking through the partial versions before it. Costs one copy of the table."""
+        parts = [self.spark.read.schema(schema).parquet(path).withColumn("bucket", F.lit(b).cast("bigint"))
+                 for b, path in sorted(self.buckets(layer, name).items())]
+        if not parts:
+            return self.read_bucketed(layer, name, schema)
+        whole = parts[0]
+        for part in parts[1:]:
+            whole = whole.unionByName(part)
+        return self.write_bucketed(layer, name, whole, tag="compact", full=True)
+
     # Append-only tables -------------------------------------------------------------
     # An append-only table is a folder of batch folders ``b<seq>-<tag>-<id>``, each
     # committed by its own ``_SUCCESS`` marker. Appending never rewrites earlier rows, and

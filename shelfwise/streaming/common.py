@@ -67,7 +67,7 @@ def upsert(store: TableStore, table: tuple[str, str], keys: list[str], changed:
     Returns False when this batch id was already applied.
     """
     tag = f"batch-{batch_id}"
-    if tag in store.tags(*table):
+    if store.has_tag(*table, tag):
         return False
     current = store.read(*table)
     if current is None:
@@ -81,6 +81,11 @@ def upsert(store: TableStore, table: tuple[str, str], keys: list[str], changed:
     return True
 
 
+# Partial versions a stream adds before it rewrites its table as one full version, which
+# bounds how many versions a reader looks through.
+COMPACT_EVERY = 200
+
+
 def upsert_bucketed(store: TableStore, table: tuple[str, str], keys: list[str], changed: DataFrame,
                     batch_id: int, bucket_key: str, schema: StructType) -> bool:
     """Replace the rows of ``changed``'s keys in a bucketed table, rewriting only the
@@ -90,7 +95,7 @@ def upsert_bucketed(store: TableStore, table: tuple[str, str], keys: list[str],
     Returns False when this batch id was already applied.
     """
     tag = f"batch-{batch_id}"
-    if any(t == f"part-{tag}" or t == f"full-{tag}" for t in store.tags(*table)):
+    if store.has_tag(*table, f"part-{tag}", f"full-{tag}"):
         return False
     changed = changed.withColumn("bucket", day_bucket(bucket_key)).persist()
     try:
@@ -102,6 +107,8 @@ def upsert_bucketed(store: TableStore, table: tuple[str, str], keys: list[str],
         kept = current.join(changed, key_match(current, changed, keys), "left_anti")
         store.write_bucketed(*table, kept.withColumn("bucket", day_bucket(bucket_key)).unionByName(changed),
                              tag=tag)
+        if store.partial_versions_since_full(*table) >= COMPACT_EVERY:
+            store.compact(*table, schema)
         return True
     finally:
         changed.unpersist()

@@ -177,3 +177,19 @@ def test_no_python_evaluation_in_jobs(spark):
                 reports.item_week_supply, reports.low_stock_streaks):
         plan = _plan(job(spark, folder))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+
+
+def test_compaction_keeps_rows_and_starts_a_new_base(spark):
+    store = _store(spark, "test-compact")
+    schema = "k bigint, v string"
+    for i in range(3):
+        rows = spark.createDataFrame([(10 * i + j, f"v{i}") for j in range(3)], schema)
+        store.write_bucketed("raw", "t", rows.withColumn("bucket", (rows.k / 10).cast("bigint")),
+                             tag=f"p{i}", full=(i == 0))
+    before = oracle.spark_rows(store.read_bucketed("raw", "t", rows.schema))
+    assert store.partial_versions_since_full("raw", "t") == 2
+    after = store.compact("raw", "t", rows.schema)
+    assert oracle.spark_rows(after) == before
+    assert store.partial_versions_since_full("raw", "t") == 0
+    newest = store.current("raw", "t")[2]
+    assert all(path.startswith(newest) for path in store.buckets("raw", "t").values())
