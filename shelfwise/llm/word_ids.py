@@ -8,6 +8,7 @@ an encoding.
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Callable
 from functools import cache
 
@@ -16,8 +17,8 @@ import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Words remembered per Python worker, some 150 bytes each; when full, the memory starts anew.
-REMEMBERED = 400_000
+#: Words remembered per Python worker, some 150 bytes each.
+REMEMBERED = 1_000_000
 #: Longer words seldom repeat.
 LONGEST = 64
 #: Characters whose normal form and lower case are the same in every library: printable Latin-1.
@@ -27,16 +28,23 @@ LOWER_CASE = ["NFC", "Replace", "Lowercase"]
 
 
 class Remembered(dict):
-    """``word -> value``, computed at first sight and bounded in size."""
+    """``word -> value``, computed at first sight and bounded in size.
+
+    Half the bound holds the words met since it last filled, the other half those before: what is met
+    again moves over, and the rest is forgotten.
+    """
 
     def __init__(self, compute: Callable[[str], object]):
         super().__init__()
-        self.compute = compute
+        self.compute, self.before = compute, {}
 
     def __missing__(self, word: str) -> object:
-        value = self.compute(word)
+        value = self.before.get(word)
+        if value is None:
+            value = self.compute(word)
         if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if 2 * len(self) >= REMEMBERED:
+                self.before = dict(self)
                 self.clear()
             self[word] = value
         return value
@@ -67,19 +75,20 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     pattern = _split_pattern(tokenizer)
     if pattern is None:
         return whole
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    special = regex.compile("|".join(regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "$.")
     model, as_bytes = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
 
     def part_ids(part: str) -> bytes:
         mapped = part if part.isascii() else as_bytes.pre_tokenize_str(part)[0][0]
-        return np.array([t.id for t in model.tokenize(mapped)], "<u4").tobytes()
+        ids = [t.id for t in model.tokenize(mapped)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     parts = Remembered(part_ids)
 
     def word_ids(word: str) -> bytes:
         if not word:
             return b""
-        if not PLAIN.fullmatch(word) or any(s in word for s in special):
+        if not PLAIN.fullmatch(word) or special.search(word):
             return whole(word)
         return b"".join(map(parts.__getitem__, pattern.findall(word.lower())))
 
