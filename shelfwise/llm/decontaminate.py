@@ -1,8 +1,8 @@
 """Documents that give away benchmark questions, also with other numbers, names and units.
 
 Questions are often copied with new parameters: "Tom buys 5 kg of rice" becomes "Ann buys 7 lb of rice".
-So texts are compared as templates. Numbers, names (capitalised words inside a sentence) and units
-(after a number) become typed placeholders, and windows of five template words are hash-joined with those of
+So texts are compared as templates. Numbers, names (capitalised words inside a sentence) and units become
+typed placeholders, and windows of five template words are hash-joined with those of
 the benchmark. A document gives away an item if, in a stretch of about the item's length, it holds at least the
 given share of the item's windows, and if it fills the placeholders consistently: each value of
 the item is replaced by the same value throughout.
@@ -26,8 +26,9 @@ WINDOW = 5
 SIMILARITY = 0.8
 MARKS = ".,;:!?\"'()[]{}"
 NUMBER = re.compile(r"[-+]?[$€£]?\d[\d.,/]*(st|nd|rd|th|%)?")
-UNITS = frozenset("""mm cm m km in inch inches ft foot feet yd yards mile miles mg g kg lb lbs oz ton tons ml l liter liters
-litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months year years
+#: Units by name; short ones that are also words or letters are left out.
+UNITS = frozenset("""mm cm km inch inches ft foot feet yd yards mile miles mg g kg lb lbs oz ton tons ml liter liters
+litre litres gallon gallons sec seconds minute minutes hour hours day days week weeks month months year years
 cent cents dollar dollars euro euros pound pounds percent mph kmh degrees""".split())
 #: Bits of a word's code beside its hash: what it may stand for, by where it stands.
 NAME, UNIT, ENDS, CODE = 1, 2, 4, ~7
@@ -50,12 +51,12 @@ def word_code(word: str) -> int:
 
 
 def template(codes: np.ndarray) -> np.ndarray:
-    """Template words of a text: word hashes, with placeholders for what stands where a name or unit does."""
+    """Template words of a text: word hashes, with placeholders for numbers, units, and names inside sentences."""
     if not len(codes):
         return codes
     before = np.r_[ENDS, codes[:-1]]
     plain = codes & CODE
-    plain = np.where((codes & UNIT > 0) & (before & CODE == HOLES[0]), HOLES[2], plain)
+    plain = np.where(codes & UNIT > 0, HOLES[2], plain)
     return np.where((codes & NAME > 0) & (before & ENDS == 0) & (plain != HOLES[2]), HOLES[1], plain)
 
 

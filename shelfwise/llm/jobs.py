@@ -110,6 +110,8 @@ def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Take lines out of documents that repeat, exactly or nearly, an earlier line of any document."""
+    """List, for every document, its lines that repeat, exactly or nearly, an earlier line of any document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return lines.without_repeated_lines(docs)
+    removed = lines.repeated_lines(docs)
+    return docs.select("doc_id").join(removed, "doc_id", "left").select(
+        "doc_id", F.coalesce("removed", F.array().cast("array<long>")).alias("removed"))
