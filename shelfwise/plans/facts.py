@@ -51,10 +51,8 @@ def _bucketed_mark(store: TableStore, table: tuple[str, str], key: str, schema)
 def _refresh_bucketed(store: TableStore, table: tuple[str, str], key: str, schema, bound: int,
                       fresh: DataFrame, tag: str) -> DataFrame:
     """Commit rows from ``bound`` on (``fresh``) plus the current rows of ``bound``'s bucket
-    that lie before it; buckets before ``bound``'s are left as they are.
-
-    Sales sources only gain lines, so every bucket from ``bound``'s on that held rows
-    before still holds rows after the recompute and is replaced by this version.
+    that lie before it; buckets before ``bound``'s are left as they are. A bucket from
+    ``bound``'s on that has no rows any more, as when returns cancel a week, becomes empty.
     """
     first = bound // BUCKET_DAYS
     current = store.read_bucketed(*table, schema, from_bucket=first)
@@ -62,7 +60,7 @@ def _refresh_bucketed(store: TableStore, table: tuple[str, str], key: str, schem
     if current is not None and not full:
         fresh = current.where(F.col(key) < bound).unionByName(fresh)
     return store.write_bucketed(*table, fresh.withColumn("bucket", day_bucket(key)),
-                                tag=f"{tag}-from{bound}", full=full)
+                                tag=f"{tag}-from{bound}", full=full, replaces_from=first)
 
 
 def refresh_daily(store: TableStore, lines: DataFrame, calendar: DataFrame,

@@ -14,6 +14,8 @@ table's history); pruning them is left to the operator's retention policy.
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 import uuid
 
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_TAIL = re.compile(r"^tail(-?\d+)-")
 _VERSION = re.compile(r"^v(\d{12})-(.*)-[0-9a-f]{6}$")
 _BUCKET = re.compile(r"^bucket=(-?\d+)$")
 _BATCH = re.compile(r"^b(\d{12})-(.*)-[0-9a-f]{6}$")
@@ -82,8 +85,9 @@ class _Fs:
 
 
 def safe_tag(tag: str) -> str:
-    """A version tag as stored in a folder name."""
-    return re.sub(r"[^A-Za-z0-9_.=-]", "_", tag) or "w"
+    """A version tag as stored in a folder name; different tags stay different."""
+    safe = re.sub(r"[^A-Za-z0-9_.=-]", "_", tag) or "w"
+    return safe if safe == tag else f"{safe}-{hashlib.sha256(tag.encode()).hexdigest()[:12]}"
 
 
 class TableStore:
@@ -161,22 +165,26 @@ class TableStore:
     # Bucketed tables ------------------------------------------------------------------
     # A bucketed table's versions hold ``bucket=<n>`` folders, and a version may hold only
     # the buckets it rewrote. Readers take each bucket from the newest committed version
-    # that has it, back to the newest version tagged ``full``. A refresh that recomputes
+    # that has it, back to the newest version tagged ``full``; a version tagged ``tail<n>``
+    # hides what older versions hold of bucket n and later ones. A refresh that recomputes
     # the last few buckets therefore writes only those, and its commit marker still makes
     # the whole change visible at once.
 
     def buckets(self, layer: str, name: str) -> dict[int, str]:
         """Bucket number -> folder holding its current rows."""
         found: dict[int, str] = {}
+        replaced_from = math.inf
         for _, tag, path in reversed(self._version_dirs(layer, name)):
             if not self._committed(path):
                 continue
             for child in self._fs.children(path):
                 m = _BUCKET.match(child)
-                if m and int(m.group(1)) not in found:
+                if m and int(m.group(1)) not in found and int(m.group(1)) < replaced_from:
                     found[int(m.group(1))] = f"{path}/{child}"
             if tag.startswith("full"):
                 break
+            if tail := _TAIL.match(tag):
+                replaced_from = min(replaced_from, int(tail.group(1)))
         return found
 
     def read_bucketed(self, layer: str, name: str, schema: StructType,
@@ -193,9 +201,10 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def write_bucketed(self, layer: str, name: str, df: DataFrame, tag: str,
-                       full: bool = False) -> DataFrame:
+                       full: bool = False, replaces_from: int | None = None) -> DataFrame:
         """Commit the buckets present in ``df``'s ``bucket`` column as one version; with
-        ``full`` the version replaces every bucket.
+        ``full`` the version replaces every bucket, with ``replaces_from`` that bucket and
+        all later ones, also those that ``df`` has no rows for.
 
         The rebalance hint shuffles rows by bucket and lets adaptive execution size the
         write tasks: small buckets are coalesced and a large bucket is split, so each
@@ -203,7 +212,8 @@ class TableStore:
         """
         schema = df.drop("bucket").schema
         df = df.hint("rebalance", "bucket")
-        self.write(layer, name, df, tag=("full-" if full else "part-") + tag, partition_by=["bucket"])
+        kind = "full-" if full else "part-" if replaces_from is None else f"tail{replaces_from}-"
+        self.write(layer, name, df, tag=kind + tag, partition_by=["bucket"])
         return self.read_bucketed(layer, name, schema)
 
     def partial_versions_since_full(self, layer: str, name: str) -> int:

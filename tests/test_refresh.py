@@ -12,7 +12,7 @@ from shelfwise.plans import facts, inventory
 from shelfwise.plans.sources import Sources
 from shelfwise.session import new_run_root
 from shelfwise.sources import stock_file
-from shelfwise.sources.tables import TableStore
+from shelfwise.sources.tables import TableStore, safe_tag
 
 
 def _store(spark, name):
@@ -193,3 +193,19 @@ def test_compaction_keeps_rows_and_starts_a_new_base(spark):
     assert store.partial_versions_since_full("raw", "t") == 0
     newest = store.current("raw", "t")[2]
     assert all(path.startswith(newest) for path in store.buckets("raw", "t").values())
+
+
+def test_refresh_clears_a_bucket_without_rows(spark):
+    store, table = _store(spark, "test-empty-bucket"), ("analytics", "weekly")
+    rows = spark.createDataFrame([(28, 1), (57, 5), (85, 9)], "day long, qty long")
+    store.write_bucketed(*table, rows.withColumn("bucket", F.expr("day div 28")), tag="first", full=True)
+    facts._refresh_bucketed(store, table, "day", rows.schema, 57, rows.where("day = 85"), tag="next")
+    assert sorted(map(tuple, store.read_bucketed(*table, rows.schema).collect())) == [(28, 1), (85, 9)]
+    facts._refresh_bucketed(store, table, "day", rows.schema, 57, rows.where("day = 57"), tag="last")
+    assert sorted(map(tuple, store.read_bucketed(*table, rows.schema).collect())) == [(28, 1), (57, 5)]
+
+
+def test_similar_file_names_have_their_own_tags():
+    names = ["stock 1.csv", "stock_1.csv", "stock/1.csv", ""]
+    assert len({safe_tag(n) for n in names}) == len(names)
+    assert all(safe_tag(safe_tag(n)) == safe_tag(n) for n in names)
