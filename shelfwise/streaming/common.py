@@ -2,7 +2,7 @@
 exactly-once table updates from ``foreachBatch``.
 
 Every micro-batch writes its table changes as a new committed version tagged with the
-batch id. If a batch is replayed after a failure (its output committed but its progress
+stream's own id and the batch number. If a batch is replayed after a failure (its output committed but its progress
 not yet recorded), the tag shows it was already applied and the replay writes nothing,
 so no row is counted twice.
 """
@@ -10,6 +10,7 @@ so no row is counted twice.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
@@ -51,6 +52,45 @@ def read_files(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
+def announce_drop(spark: SparkSession, path: str, markers: str, name: str) -> None:
+    """Tell streams of ``read_drops`` that the drop at ``path`` is complete: a small marker
+    file ``<markers>/<name>/part-*.json`` written after the drop's data."""
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.json(f"{markers}/{name}")
+
+
+def read_drops(spark: SparkSession, markers: str) -> DataFrame:
+    """Paths of completed drops as a stream, oldest first, one drop per micro-batch.
+
+    A drop may hold any number of files. Its marker lands after them, so a micro-batch
+    always sees the whole drop."""
+    return (spark.readStream.schema("path string").option("maxFilesPerTrigger", 1)
+            .json(f"{markers}/*/*.json"))
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that keeps its state on the executors' disks instead of their memory.
+
+    A query copies the session's settings when it starts, so the caller's are put back."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        writer = writer.option("checkpointLocation", checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def batch_tag(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names one micro-batch of one stream. Batch numbers start anew with each checkpoint,
+    so the tag also has the id that the stream keeps in its checkpoint."""
+    stream = spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+    return f"batch-{stream}-{batch_id}"
+
+
 def key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Null-safe equality on ``keys``; a NULL warehouse matches a NULL warehouse."""
     cond = None
@@ -61,12 +101,11 @@ def key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
 
 
 def upsert(store: TableStore, table: tuple[str, str], keys: list[str], changed: DataFrame,
-           batch_id: int, removed: DataFrame | None = None) -> bool:
+           tag: str, removed: DataFrame | None = None) -> bool:
     """Replace the rows of ``changed``'s keys (and drop ``removed``'s keys) in one new version.
 
-    Returns False when this batch id was already applied.
+    Returns False when the micro-batch that ``tag`` names was already applied.
     """
-    tag = f"batch-{batch_id}"
     if store.has_tag(*table, tag):
         return False
     current = store.read(*table)
@@ -87,14 +126,13 @@ COMPACT_EVERY = 200
 
 
 def upsert_bucketed(store: TableStore, table: tuple[str, str], keys: list[str], changed: DataFrame,
-                    batch_id: int, bucket_key: str, schema: StructType) -> bool:
+                    tag: str, bucket_key: str, schema: StructType) -> bool:
     """Replace the rows of ``changed``'s keys in a bucketed table, rewriting only the
     buckets those keys fall in. Keys never leave a bucket (the bucket follows a key
     column), and rows are replaced rather than removed, so no touched bucket empties.
 
-    Returns False when this batch id was already applied.
+    Returns False when the micro-batch that ``tag`` names was already applied.
     """
-    tag = f"batch-{batch_id}"
     if store.has_tag(*table, f"part-{tag}", f"full-{tag}"):
         return False
     changed = changed.withColumn("bucket", day_bucket(bucket_key)).persist()

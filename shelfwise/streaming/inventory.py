@@ -1,6 +1,7 @@
 """Loading stock files as they land.
 
-Each landed drop holds one file's lines. A micro-batch takes its files oldest first; a
+Each landed drop holds all lines of its stock files, itself in any number of files. A
+micro-batch takes one drop, its stock files oldest first; a
 file name seen before is ignored; otherwise its rejected lines join the quarantine and,
 when it is newer than the file loaded last, its valid rows replace the stock table. Every
 step is keyed by the file name, so a replayed batch changes nothing and no file is
@@ -16,30 +17,26 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.plans.inventory import QUARANTINE, STOCK, _file_tag
 from shelfwise.sources import stock_file
 from shelfwise.sources.tables import TableStore, safe_tag
+from shelfwise.streaming.common import FEED_SCHEMA, start
 
 PROCESSED = ("raw", "inventory_files_processed")
 
 PROCESSED_SCHEMA = "file_name string, landed_at timestamp_ntz, loaded boolean"
 
 
-def start_inventory_stream(feed: DataFrame, store: TableStore, checkpoint: str,
+def start_inventory_stream(drops: DataFrame, store: TableStore, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Keep the stock table equal to the newest landed file's valid rows."""
+    """Keep the stock table equal to the newest landed file's valid rows. ``drops`` streams the paths
+    of completed drops (``read_drops``)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        files = sorted((r["landed_at"], r["file_name"])
-                       for r in batch.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")).collect())
-        batch.persist()
-        try:
-            for landed_at, name in files:
-                _process_file(spark, store, batch, name, landed_at)
-        finally:
-            batch.unpersist()
-
-    writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+        for drop in batch.collect():
+            feed = store.spark.read.schema(FEED_SCHEMA).parquet(drop["path"])
+            files = feed.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")).collect()
+            for landed_at, name in sorted((r["landed_at"], r["file_name"]) for r in files):
+                _process_file(store.spark, store, feed, name, landed_at)
+
+    return start(drops.writeStream.foreachBatch(apply), store.spark, checkpoint, available_now)
 
 
 def _process_file(spark: SparkSession, store: TableStore, batch: DataFrame, name: str, landed_at) -> None:

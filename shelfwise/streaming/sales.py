@@ -20,7 +20,7 @@ from shelfwise.functions.columns import money_to_double
 from shelfwise.operators.calendar import week_starts
 from shelfwise.operators.sales import DAILY_KEYS, DAILY_SCHEMA, conform_channel, is_kept, with_amount
 from shelfwise.sources.tables import TableStore, day_bucket
-from shelfwise.streaming.common import read_files, sales_schema, upsert, upsert_bucketed
+from shelfwise.streaming.common import batch_tag, read_files, sales_schema, start, upsert, upsert_bucketed
 
 DAILY = ("intermediate", "daily_aggregated_sales")
 DROPPED = ("intermediate", "daily_sales_dropped_lines")
@@ -73,13 +73,11 @@ def start_daily_stream(lines: DataFrame, calendar: DataFrame, store: TableStore,
                    F.sum("net_profit").alias("profit_exact")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_bucketed(store, DAILY, DAILY_KEYS, _daily_rows(batch, calendar), batch_id,
+        upsert_bucketed(store, DAILY, DAILY_KEYS, _daily_rows(batch, calendar), batch_tag(store.spark, checkpoint, batch_id),
                         "sold_date_sk", DAILY_SCHEMA)
 
-    writer = (groups.writeStream.outputMode("update").foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    writer = (groups.writeStream.outputMode("update").foreachBatch(apply))
+    return start(writer, store.spark, checkpoint, available_now)
 
 
 def start_dropped_counter(lines: DataFrame, store: TableStore, checkpoint: str,
@@ -89,12 +87,10 @@ def start_dropped_counter(lines: DataFrame, store: TableStore, checkpoint: str,
     counts = late.groupBy("channel").agg(F.count(F.lit(1)).alias("dropped_lines"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(store, DROPPED, ["channel"], batch, batch_id)
+        upsert(store, DROPPED, ["channel"], batch, batch_tag(store.spark, checkpoint, batch_id))
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    writer = (counts.writeStream.outputMode("update").foreachBatch(apply))
+    return start(writer, store.spark, checkpoint, available_now)
 
 
 ALERT_KEYS = ["warehouse_sk", "item_sk", "sold_wk_sk"]
@@ -141,20 +137,18 @@ def start_low_stock_alerts(lines: DataFrame, calendar: DataFrame, closing: DataF
             cond = c if cond is None else cond & c
         joined = evaluated.join(prev, cond, "left").persist()
         try:
-            tag = f"batch-{batch_id}"
+            tag = batch_tag(store.spark, checkpoint, batch_id)
             if tag not in store.batch_tags(*ALERT_EVENTS):
                 store.append(*ALERT_EVENTS, _alert_events(joined), tag=tag)
             changed = (joined.where(F.col("flagged") | F.col("p_item_sk").isNotNull())
                        .select(*ALERT_KEYS, "sum_qty_wk", "inv_qty_wk", F.col("flagged").alias("active")))
-            upsert_bucketed(store, ALERTS, ALERT_KEYS, changed, batch_id, "sold_wk_sk", ALERT_SCHEMA)
+            upsert_bucketed(store, ALERTS, ALERT_KEYS, changed, tag, "sold_wk_sk", ALERT_SCHEMA)
         finally:
             joined.unpersist()
             evaluated.unpersist()
 
-    writer = (weekly.writeStream.outputMode("update").foreachBatch(apply)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    writer = (weekly.writeStream.outputMode("update").foreachBatch(apply))
+    return start(writer, store.spark, checkpoint, available_now)
 
 
 def _alert_events(joined: DataFrame) -> DataFrame:
