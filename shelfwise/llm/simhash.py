@@ -133,7 +133,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int, sure_bits: int | None =
     masks = F.array(*[F.lit(m) for m in block_masks(max_bits if sure_bits is None else sure_bits)])
     rows = (prints.select("fingerprint", F.posexplode(masks).alias("choice", "mask"))
             .select("fingerprint", F.xxhash64("choice", F.expr("fingerprint & mask")).alias("bucket")))
-    rows = _split_full(rows)
+    if _any_full(rows):
+        rows = _split_full(rows)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -158,6 +159,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int, sure_bits: int | None =
             .mapInPandas(search, "a long, b long").distinct())
 
 
+def _any_full(rows: DataFrame) -> bool:
+    """Whether a bucket may hold over ``PART_ROWS`` fingerprints.
+
+    Buckets are counted in cells of many, which takes no shuffle of the rows: a cell within the
+    limit has no full bucket. An eighth of the limit is a cell's share if all are equal.
+    """
+    cells = 1 + 8 * rows.count() // PART_ROWS
+    return not (rows.groupBy(F.pmod("bucket", F.lit(cells)).alias("cell")).agg(F.count("*").alias("n"))
+                .where(F.col("n") > PART_ROWS).isEmpty())
+
+
 def _split_full(rows: DataFrame) -> DataFrame:
     """Replace a bucket of over ``PART_ROWS`` fingerprints by one bucket per pair of its parts."""
     full = (rows.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > PART_ROWS)
