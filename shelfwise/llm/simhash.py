@@ -24,7 +24,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -131,9 +131,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int, sure_bits: int | None =
     the former are all found, and of the others those that agree on enough blocks.
     """
     masks = F.array(*[F.lit(m) for m in block_masks(max_bits if sure_bits is None else sure_bits)])
-    rows = (prints.select("fingerprint", F.posexplode(masks).alias("choice", "mask"))
-            .select("fingerprint", F.xxhash64("choice", F.expr("fingerprint & mask")).alias("bucket")))
-    rows = _split_full(rows)
+    rows = _split_full(prints.select("fingerprint", F.explode(masks).alias("mask"), F.lit(0).cast("long").alias("part")))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -154,20 +152,35 @@ def fingerprint_links(prints: DataFrame, max_bits: int, sure_bits: int | None =
         a, b = (np.concatenate([f[i] for f in found]) if found else np.array([], int) for i in (0, 1))
         return pd.DataFrame({"a": values[a], "b": values[b]})
 
-    return (rows.repartition("bucket").sortWithinPartitions("bucket")
+    # The bucket follows from the row, so the shuffle doesn't carry it.
+    return (rows.repartition(_bucket()).select("fingerprint", _bucket().alias("bucket")).sortWithinPartitions("bucket")
             .mapInPandas(search, "a long, b long").distinct())
 
 
+def _bucket() -> Column:
+    """Where a row ``(fingerprint, mask, part)`` meets those that agree on the mask's bits, and on a full bucket's part."""
+    return F.xxhash64("mask", F.expr("fingerprint & mask"), "part")
+
+
 def _split_full(rows: DataFrame) -> DataFrame:
-    """Replace a bucket of over ``PART_ROWS`` fingerprints by one bucket per pair of its parts."""
-    full = (rows.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > PART_ROWS)
-            .select("bucket", F.ceil(2 * F.col("n") / PART_ROWS).alias("parts")))
+    """Give the rows of a bucket of over ``PART_ROWS`` fingerprints one ``part`` per pair of the bucket's parts.
+
+    Buckets are first counted in cells of many, which shuffles a few counts instead of all buckets. A cell within
+    the limit has no full bucket, so only the others' rows are counted by bucket.
+    """
+    cell = F.pmod(_bucket(), F.lit(1 + 8 * rows.count() // PART_ROWS)).alias("cell")
+    cells = staged(rows.groupBy(cell).agg(F.count("*").alias("n")).where(F.col("n") > PART_ROWS).select("cell"), "full-cells")
+    if cells.isEmpty():
+        return rows
+    rows = rows.select("fingerprint", "mask", _bucket().alias("bucket"), cell)
+    full = staged(rows.join(cells, "cell", "left_semi").groupBy("bucket").agg(F.count("*").alias("n"))
+                  .where(F.col("n") > PART_ROWS).select("bucket", F.ceil(2 * F.col("n") / PART_ROWS).alias("parts")), "full-buckets")
     part = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
-                        lambda i: F.xxhash64("bucket", F.least(i, part), F.greatest(i, part)))
+                        lambda i: F.xxhash64(F.least(i, part), F.greatest(i, part)))
+    whole = F.array(F.lit(0).cast("long"))
     return (rows.join(full, "bucket", "left")
-            .withColumn("bucket", F.explode(F.when(F.col("parts").isNull(), F.array("bucket")).otherwise(pairs)))
-            .drop("parts"))
+            .select("fingerprint", "mask", F.explode(F.when(F.col("parts").isNull(), whole).otherwise(pairs)).alias("part")))
 
 
 def near_duplicates(docs: DataFrame, words: int, max_bits: int, key: str = "doc_id",
