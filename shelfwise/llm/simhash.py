@@ -84,7 +84,7 @@ def links_within(bucket: np.ndarray, prints: np.ndarray, pivots: np.ndarray,
                  max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs that connect, in each bucket, exactly what links of ``max_bits`` connect.
 
-    ``bucket`` is sorted; ``pivots`` holds a row of pivot distances per fingerprint.
+    ``bucket`` is sorted; ``pivots`` holds a row per pivot, with every fingerprint's distance to it.
     """
     starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else np.array([], int)
     sizes = np.diff(np.r_[starts, len(bucket)])
@@ -97,13 +97,15 @@ def links_within(bucket: np.ndarray, prints: np.ndarray, pivots: np.ndarray,
         near = _near(prints, pivots, one, one + step, max_bits)
         yield one[near], one[near] + step
     for start, size in zip(starts[sizes > SMALL_BUCKET], sizes[sizes > SMALL_BUCKET]):
-        yield from _search(start + np.argsort(pivots[start:start + size, 0], kind="stable"), prints, pivots, max_bits)
+        yield from _search(start + np.argsort(pivots[0, start:start + size], kind="stable"), prints, pivots, max_bits)
 
 
 def _near(prints: np.ndarray, pivots: np.ndarray, a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
     """Positions at which ``a`` and ``b`` are within ``max_bits``: pivot distances first, then the bits."""
-    kept = np.flatnonzero(np.abs(pivots[a] - pivots[b]).max(axis=1) <= max_bits)
     a, b = np.broadcast_arrays(a, b)
+    kept = np.arange(len(a))
+    for distance in pivots:
+        kept = kept[np.abs(distance[a[kept]] - distance[b[kept]]) <= max_bits]
     return kept[np.bitwise_count(prints[a[kept]] ^ prints[b[kept]]) <= max_bits]
 
 
@@ -114,7 +116,7 @@ def _search(left: np.ndarray, prints: np.ndarray, pivots: np.ndarray,
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
-            lo, hi = np.searchsorted(pivots[left, 0], [pivots[at, 0] - max_bits, pivots[at, 0] + max_bits + 1])
+            lo, hi = np.searchsorted(pivots[0, left], [pivots[0, at] - max_bits, pivots[0, at] + max_bits + 1])
             near = lo + _near(prints, pivots, left[lo:hi], np.array([at]), max_bits)
             if len(near):
                 found = left[near]
@@ -123,12 +125,13 @@ def _search(left: np.ndarray, prints: np.ndarray, pivots: np.ndarray,
                 left = np.delete(left, near)
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int, sure_bits: int | None = None) -> DataFrame:
+def fingerprint_links(prints: DataFrame, max_bits: int, sure_bits: int | None = None, pivots: int = len(PIVOTS)) -> DataFrame:
     """``(a, b)`` links that connect the distinct long ``fingerprint`` values within ``max_bits``.
 
     The links leave out pairs that other links already connect; the connected groups are
     those of all pairs within the distance. With ``sure_bits`` below ``max_bits`` only pairs up to
-    the former are all found, and of the others those that agree on enough blocks.
+    the former are all found, and of the others those that agree on enough blocks. More ``pivots`` pay where
+    ``max_bits`` is small; they don't change the result.
     """
     masks = F.array(*[F.lit(m) for m in block_masks(max_bits if sure_bits is None else sure_bits)])
     rows = _split_full(prints.select("fingerprint", F.explode(masks).alias("mask"), F.lit(0).cast("long").alias("part")))
@@ -147,7 +150,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int, sure_bits: int | None =
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
         values = rows["fingerprint"].to_numpy()
-        table = np.bitwise_count((values[:, None] ^ PIVOTS).view(np.uint64)).astype(np.int16)
+        table = np.bitwise_count((values ^ PIVOTS[:pivots, None]).view(np.uint64)).astype(np.int16)
         found = list(links_within(rows["bucket"].to_numpy(), values.view(np.uint64), table, max_bits))
         a, b = (np.concatenate([f[i] for f in found]) if found else np.array([], int) for i in (0, 1))
         return pd.DataFrame({"a": values[a], "b": values[b]})
