@@ -5,7 +5,8 @@ So texts are compared as templates. Numbers, names (capitalised words inside a s
 typed placeholders, and windows of five template words are hash-joined with those of
 the benchmark. A document gives away an item if, in a stretch of about the item's length, it holds at least the
 given share of the item's windows, and if it fills the placeholders consistently: each value of
-the item is replaced by the same value throughout.
+the item is replaced by the same value throughout. Values are compared between windows that lie at the same
+offset, since a phrase that the item repeats with other values also matches its own repeats.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwise.llm.staging import staged
@@ -108,6 +109,40 @@ def _collect(out: dict[str, list], key: int, words: list[str], shown: np.ndarray
         out["filled"].append([words[i + j].strip(MARKS).lower() for j in range(WINDOW) if shown[i + j] in HOLES])
 
 
+def same_values(hits: list[Row], size: int, similarity: float) -> bool:
+    """Whether a stretch fills the placeholders of an item of ``size`` windows consistently.
+
+    A hit is ``(item_at, offset, old, new)``: a window of the item, how far on it stands in the document, and the
+    words at its placeholders in both.
+    """
+    if all(len(hit["old"]) == WINDOW for hit in hits):
+        # Any table of numbers matches windows without a plain word, so there the values have to be the item's.
+        return len({hit["item_at"] for hit in hits if hit["old"] == hit["new"]}) >= similarity * size
+    found: dict[int, dict[int, set]] = {}
+    for hit in hits:
+        found.setdefault(hit["offset"], {}).setdefault(hit["item_at"], set()).update(zip(hit["old"], hit["new"]))
+    whole = [offset for offset, at in found.items() if len(at) >= similarity * size]
+    return any(_consistent(found, first, similarity * size, similarity)
+               for first in whole or [max(found, key=lambda offset: len(found[offset]))])
+
+
+def _consistent(found: dict[int, dict[int, set]], first: int, enough: float, similarity: float) -> bool:
+    """Compare values at the offset ``first``, and at others for windows that it lacks.
+
+    Words put in or left out shift the rest of the text, so other offsets join, the fullest first. Once ``enough``
+    windows are compared, up to ``WINDOW`` more at an offset are left out: one changed word breaks as many, and what
+    matches in their place are repeats.
+    """
+    pairs, seen, offset = set(), set(), first
+    while more := found[offset].keys() - seen:
+        if len(seen) >= enough and len(more) <= WINDOW:
+            break
+        pairs.update(*(found[offset][at] for at in more))
+        seen |= more
+        offset = max(found, key=lambda other: (len(found[other].keys() - seen), -abs(other - first)))
+    return len({old for old, _ in pairs}) >= similarity * len(pairs)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id",
                     item: str = "item_id", text: str = "text") -> DataFrame:
     """``(key, item, share)`` for every document that gives away a benchmark item, once each.
@@ -132,12 +167,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     # A stretch of twice the item's length starts at each multiple of it, so one holds the whole passage.
     stretch = F.floor(F.col("at") / F.col("size"))
     hits = hits.withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
-    filled = F.arrays_zip(F.col("item_filled").alias("old"), F.col("filled").alias("new"))
+    hit = F.struct("item_at", (F.col("at") - F.col("item_at")).alias("offset"), F.col("item_filled").alias("old"),
+                   F.col("filled").alias("new"))
+    consistent = F.udf(lambda hits, size: same_values(hits, size, similarity), "boolean")
     found = (hits.groupBy("id", "item", "stretch")
              .agg(F.count_distinct("item_at").alias("windows"), F.first("size").alias("size"),
-                  F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled"))
+                  F.collect_set(hit).alias("hits"))
              .where(F.col("windows") >= similarity * F.col("size"))
-             .where(F.size(F.array_distinct("filled.old")) >= similarity * F.size("filled")))
+             .where(consistent("hits", "size")))
     return (found.groupBy(F.col("id").alias(key), F.col("item").alias(item))
             .agg(F.max(F.col("windows") / F.col("size")).alias("share")))
 
