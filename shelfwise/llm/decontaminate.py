@@ -3,7 +3,8 @@
 Questions are often copied with new parameters: "Tom buys 5 kg of rice" becomes "Ann buys 7 lb of rice".
 So texts are compared as templates. Numbers, names (capitalised words inside a sentence) and units become
 typed placeholders, and windows of five template words are hash-joined with those of
-the benchmark. A document gives away an item if, in a stretch of about the item's length, it holds at least the
+the benchmark. Copies in lower case or capitals don't show what is a name, so windows are also read with names as
+plain words, and either reading counts. A document gives away an item if, in a stretch of about the item's length, it holds at least the
 given share of the item's windows, and if it fills the placeholders consistently: each value of
 the item is replaced by the same value throughout. Values are compared between windows that lie at the same
 offset, since a phrase that the item repeats with other values also matches its own repeats.
@@ -72,7 +73,7 @@ def windows(words: np.ndarray) -> np.ndarray:
 
 
 def _window_rows(rows: DataFrame, sieve: np.ndarray | None, first_as_name: bool) -> DataFrame:
-    """``(id, at, size, window, filled)`` per window of each text, those that the sieve lets through.
+    """``(id, at, size, window, filled)`` per window and reading of each text, those that the sieve lets through.
 
     ``filled`` holds the words at placeholders. ``first_as_name`` adds the first window as it looks when the text
     stands inside a sentence.
@@ -84,23 +85,24 @@ def _window_rows(rows: DataFrame, sieve: np.ndarray | None, first_as_name: bool)
             for key, text in zip(batch["id"], batch["text"]):
                 words = (text or "").split()
                 codes = np.fromiter(map(codes_of.__getitem__, words), np.int64, len(words))
-                for shown in _readings(codes, first_as_name):
-                    _collect(out, key, words, shown, windows(shown), sieve)
+                shown = template(codes)
+                hashes = windows(shown)
+                _collect(out, key, words, shown, hashes, np.arange(len(hashes)), sieve)
+                if (shown == HOLES[1]).any():
+                    shown = template(codes & ~NAME)
+                    plain = windows(shown)
+                    _collect(out, key, words, shown, plain, np.flatnonzero(plain != hashes), sieve)
+                if first_as_name and len(codes) >= WINDOW and codes[0] & NAME:
+                    shown = np.r_[HOLES[1], template(codes)[1:WINDOW]]
+                    _collect(out, key, words, shown, windows(shown), np.arange(1), sieve)
             if out["id"]:
                 yield pd.DataFrame(out)
     return rows.mapInPandas(found, "id long, at long, size long, window long, filled array<string>")
 
 
-def _readings(codes: np.ndarray, first_as_name: bool) -> list[np.ndarray]:
-    shown = template(codes)
-    if not (first_as_name and len(codes) >= WINDOW and codes[0] & NAME):
-        return [shown]
-    return [shown, np.r_[HOLES[1], shown[1:WINDOW]]]
-
-
 def _collect(out: dict[str, list], key: int, words: list[str], shown: np.ndarray, hashes: np.ndarray,
-             sieve: np.ndarray | None) -> None:
-    at = np.arange(len(hashes)) if sieve is None else np.flatnonzero(sieve[hashes & (SIEVE - 1)])
+             at: np.ndarray, sieve: np.ndarray | None) -> None:
+    at = at if sieve is None else at[sieve[hashes[at] & (SIEVE - 1)]]
     for i in at.tolist():
         out["id"].append(key)
         out["at"].append(i)
