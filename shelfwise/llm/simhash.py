@@ -186,6 +186,14 @@ def _split_full(rows: DataFrame) -> DataFrame:
             .select("fingerprint", "mask", F.explode(F.when(F.col("parts").isNull(), whole).otherwise(pairs)).alias("part")))
 
 
+def _components(rows: DataFrame, least: Column, max_bits: int) -> DataFrame:
+    """``(fingerprint, least, component)``: each distinct fingerprint, ``least`` of its rows, and its linked group."""
+    prints = staged(rows.groupBy("fingerprint").agg(least.alias("least")), "distinct-fingerprints")
+    groups = connected_components(fingerprint_links(prints, max_bits), "a", "b")
+    return (prints.join(groups, prints.fingerprint == groups.node, "left")
+            .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, words: int, max_bits: int, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """``(key, fingerprint, component_id)`` for every row of ``docs``.
@@ -198,10 +206,7 @@ def near_duplicates(docs: DataFrame, words: int, max_bits: int, key: str = "doc_
     """
     rows = staged(with_fingerprint(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), words)
                   .select("key", "fingerprint"), "fingerprints")
-    prints = staged(rows.groupBy("fingerprint").agg(F.min("key").alias("least")), "distinct-fingerprints")
-    groups = connected_components(fingerprint_links(prints, max_bits), "a", "b")
-    named = (prints.join(groups, prints.fingerprint == groups.node, "left")
-             .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")))
+    named = _components(rows, F.min("key"), max_bits)
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     of_print = staged(named.join(least, "component").select("fingerprint", "component_id"), "near-duplicates")
     return (rows.join(of_print, "fingerprint")
@@ -211,9 +216,14 @@ def near_duplicates(docs: DataFrame, words: int, max_bits: int, key: str = "doc_
 def keep_one(docs: DataFrame, words: int, max_bits: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the smallest key.
 
-    Of repeated rows with that key one stays. Every column is kept.
+    Rows with a null key come last, and rows with one key go by a hash of their text, so different texts stay
+    whatever their keys. Of repeated rows with that key and text one stays. Every column is kept.
     """
-    groups = near_duplicates(docs, words, max_bits, key, text)
-    first = groups.select(F.col("component_id").alias("_kept")).distinct()
-    kept = docs.join(first, docs[key].eqNullSafe(first["_kept"]), "left_semi")
-    return kept.dropDuplicates([key])
+    rows = with_fingerprint(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), words)
+    order = F.struct(F.col("key").isNull().alias("no_key"), "key", F.xxhash64("text").alias("content"))
+    rows = staged(rows.select("fingerprint", order.alias("row")), "fingerprints")
+    first = (_components(rows, F.min("row"), max_bits).groupBy("component").agg(F.min("least").alias("row"))
+             .select(F.col("row.key").alias("_kept"), F.col("row.content").alias("_kept_content")))
+    marked = docs.withColumn("_content", F.xxhash64(text))
+    kept = marked.join(first, marked[key].eqNullSafe(first["_kept"]) & (F.col("_content") == F.col("_kept_content")), "left_semi")
+    return kept.dropDuplicates([key, "_content"]).drop("_content")

@@ -81,6 +81,15 @@ def test_odd_rows_and_empty_table(odd):
     assert simhash.keep_one(odd.limit(0), 4, 4).count() == 0
 
 
+def test_different_texts_stay_whatever_their_keys(table):
+    rivers, roads = "Boats go down the river to the sea", "Nobody repairs the old road over the hills"
+    docs = table([(None, rivers), (None, roads), (None, roads), (4, "Rain fell on the garden all night long"),
+                  (4, "Seven musicians play in the square today"), (None, "Bread is baked before the town wakes up"),
+                  (6, "Bread is baked before the town wakes up")])
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in simhash.keep_one(docs, 4, 4).collect())
+    assert kept == sorted({(r["doc_id"] or 0, r["text"]) for r in docs.collect()} - {(0, "Bread is baked before the town wakes up")})
+
+
 def test_components_of_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 500), (None, 3)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(chain, "a", "b").collect()}
