@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (chat, credentials, decontaminate, lines, mixing, quality, simhash, token_counts, token_files,
-                           toxicity)
+from shelfwise.llm import (chat, credentials, decontaminate, language_model, lines, mixing, quality, simhash, token_counts,
+                           token_files, toxicity)
 from shelfwise.session import new_run_root
 
 #: Documents of more tokens than this are reported as over the limit.
@@ -115,3 +115,10 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     removed = lines.repeated_lines(docs)
     return docs.select("doc_id").join(removed, "doc_id", "left").select(
         "doc_id", F.coalesce("removed", F.array().cast("array<long>")).alias("removed"))
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model that never saw a fifth of them, chosen by the checksum of the id."""
+    learns = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
+    found = language_model.language_scores(_table(spark, folder, "documents"), learns)
+    return found.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
