@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (chat, credentials, decontaminate, language_model, lines, mixing, quality, simhash, token_counts,
-                           token_files, toxicity)
+from shelfwise.llm import (centroids, chat, credentials, decontaminate, language_model, lines, mixing, quality, simhash,
+                           token_counts, token_files, toxicity)
 from shelfwise.session import new_run_root
 
 #: Documents of more tokens than this are reported as over the limit.
@@ -122,3 +122,8 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     learns = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
     found = language_model.language_scores(_table(spark, folder, "documents"), learns)
     return found.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings by exact k-means and list each one's cluster, distance and centroid."""
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings"))
