@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (centroids, chat, credentials, decontaminate, language_model, lines, mixing, quality, simhash,
-                           token_counts, token_files, toxicity)
+from shelfwise.llm import (centroids, chat, credentials, decontaminate, language_model, lines, mixing, phrases, quality,
+                           simhash, token_counts, token_files, toxicity)
 from shelfwise.session import new_run_root
 
 #: Documents of more tokens than this are reported as over the limit.
@@ -127,3 +127,8 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster all embeddings by exact k-means and list each one's cluster, distance and centroid."""
     return centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """List the phrases of each language whose words stand together far more often than chance."""
+    return phrases.collocations(_table(spark, folder, "documents"))

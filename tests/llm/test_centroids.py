@@ -23,7 +23,7 @@ def plain_clusters(rows, size, many, rounds):
             if mine := [v for (_, v), (_, c) in zip(kept, at) if c == i]:
                 found[i] = [sum(x) // len(mine) for x in zip(*mine)]
     at = assigned()
-    return sorted((k, c, d, min(centroids.LONGEST, sum(e for e, o in at if o == c)), min(centroids.LONGEST, sum(e for e, _ in at)),
+    return sorted((k, c, min(centroids.LONGEST, d), min(centroids.LONGEST, sum(e for e, o in at if o == c)), min(centroids.LONGEST, sum(e for e, _ in at)),
                    hashlib.sha256(",".join(map(str, found[c])).encode()).hexdigest()) for (k, _), (d, c) in zip(kept, at))
 
 
