@@ -8,7 +8,7 @@ an encoding.
 from __future__ import annotations
 
 import json
-import struct
+from array import array
 from collections.abc import Callable
 from functools import cache
 
@@ -19,6 +19,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words remembered per Python worker, some 150 bytes each.
 REMEMBERED = 1_000_000
+#: Of words whose ids are remembered, half as many, since these entries are larger.
+REMEMBERED_IDS = REMEMBERED // 2
 #: Longer words seldom repeat.
 LONGEST = 64
 #: Characters whose normal form and lower case are the same in every library: printable Latin-1.
@@ -34,16 +36,16 @@ class Remembered(dict):
     again moves over, and the rest is forgotten.
     """
 
-    def __init__(self, compute: Callable[[str], object]):
+    def __init__(self, compute: Callable[[str], object], bound: int = REMEMBERED):
         super().__init__()
-        self.compute, self.before = compute, {}
+        self.compute, self.bound, self.before = compute, bound, {}
 
     def __missing__(self, word: str) -> object:
         value = self.before.get(word)
         if value is None:
             value = self.compute(word)
         if len(word) <= LONGEST:
-            if 2 * len(self) >= REMEMBERED:
+            if 2 * len(self) >= self.bound:
                 self.before = dict(self)
                 self.clear()
             self[word] = value
@@ -51,12 +53,13 @@ class Remembered(dict):
 
 
 def _split_pattern(tokenizer: Tokenizer) -> regex.Pattern | None:
-    """The pattern of word parts, if the tokenizer lower-cases, drops white space and splits by it."""
+    """The pattern of word parts, if the tokenizer lower-cases, drops white space, splits by it and has no special words."""
     spec = json.loads(tokenizer.to_str())
     steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
     known = ([n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])] == LOWER_CASE
              and [s["type"] for s in steps] == ["Split", "ByteLevel"]
-             and steps[0]["invert"] and steps[0]["behavior"] == "Removed")
+             and steps[0]["invert"] and steps[0]["behavior"] == "Removed"
+             and not any(t["content"].isalpha() for t in spec["added_tokens"]))
     return regex.compile(steps[0]["pattern"]["Regex"]) if known else None
 
 
@@ -77,20 +80,19 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
         return whole
     special = regex.compile("|".join(regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "$.")
     model, as_bytes = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def part_ids(part: str) -> bytes:
-        mapped = part if part.isascii() else as_bytes.pre_tokenize_str(part)[0][0]
-        ids = [t.id for t in model.tokenize(mapped)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    parts = Remembered(part_ids)
+    spelled = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xA1, 0x100)}
 
     def word_ids(word: str) -> bytes:
-        if not word:
-            return b""
-        if not PLAIN.fullmatch(word) or special.search(word):
-            return whole(word)
-        return b"".join(map(parts.__getitem__, pattern.findall(word.lower())))
-
-    words = Remembered(word_ids)
+        if word.isascii() and word.isalpha():
+            parts = [word.lower()]
+        elif not PLAIN.fullmatch(word) or special.search(word):
+            return whole(word) if word else b""
+        else:
+            parts = pattern.findall(word.lower())
+        if parts != [word]:
+            # A part has the same ids as a word of its own.
+            return b"".join(map(words.__getitem__, parts))
+        return array("I", [t.id for t in model.tokenize(word if word.isascii() else word.translate(spelled))]).tobytes()
+
+    words = Remembered(word_ids, REMEMBERED_IDS)
     return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
