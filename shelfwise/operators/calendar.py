@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A calendar is broadcast to every task. Its size grows with the years it spans, not with
-# the data; this bound (about 270 years of days) is checked before any broadcast.
-MAX_CALENDAR_DAYS = 100_000
+# A calendar of up to this many days (about 270 years) is marked for broadcast to every task;
+# a larger one is joined as Spark sees fit.
+BROADCAST_DAYS = 100_000
 
 
 class CalendarError(ValueError):
-    """The calendar would lose or multiply sales, or is too large to broadcast."""
+    """The calendar would lose or multiply sales."""
 
 
 def calendar_faults(date_dim: DataFrame) -> DataFrame:
@@ -36,32 +36,29 @@ def calendar_faults(date_dim: DataFrame) -> DataFrame:
 
 
 def checked_calendar(date_dim: DataFrame, require_weeks: bool = True) -> DataFrame:
-    """Return ``date_dim`` after proving it is small enough to broadcast and, with
-    ``require_weeks``, fit for weekly facts: no repeated day key, exactly one Sunday per
-    week, weekdays numbered 0 to 6, and no week spanning more than seven days.
+    """Return ``date_dim``, marked for broadcast if it is small, after proving it free of repeated
+    day keys and, with ``require_weeks``, fit for weekly facts: exactly one Sunday per week,
+    weekdays numbered 0 to 6, and no week spanning more than seven days.
 
     All checks are one action over the calendar alone.
     """
-    size = date_dim.agg(F.count(F.lit(1)).alias("n")).select(
+    checks = date_dim.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("rows").alias("problem"), F.col("n").cast("bigint").alias("n"))
-    checks = size
+    faults = [calendar_faults(date_dim).where(F.lit(require_weeks) | (F.col("problem") == "duplicate_day")).select("problem", "n")]
     if require_weeks:
-        wide = (date_dim.groupBy("yr_num", "wk_num")
-                .agg((F.max("d_date_sk") - F.min("d_date_sk")).alias("span"))
-                .where(F.col("span") > 6).select(F.lit("wide_week").alias("problem"), F.col("span").alias("n")))
-        weekday = (date_dim.where(~F.col("day_of_wk_num").between(0, 6))
-                   .select(F.lit("bad_weekday").alias("problem"), F.col("d_date_sk").alias("n")))
-        faults = calendar_faults(date_dim).select("problem", "n")
-        for problems in (faults, wide, weekday):
-            checks = checks.unionByName(problems.limit(5))
+        faults.append(date_dim.groupBy("yr_num", "wk_num")
+                      .agg((F.max("d_date_sk") - F.min("d_date_sk")).alias("n"))
+                      .where(F.col("n") > 6).select(F.lit("wide_week").alias("problem"), "n"))
+        faults.append(date_dim.where(~F.col("day_of_wk_num").between(0, 6))
+                      .select(F.lit("bad_weekday").alias("problem"), F.col("d_date_sk").alias("n")))
+    for problems in faults:
+        checks = checks.unionByName(problems.limit(5))
     found = checks.collect()
-    rows = next(r["n"] for r in found if r["problem"] == "rows")
-    if rows > MAX_CALENDAR_DAYS:
-        raise CalendarError(f"calendar has {rows} rows, more than {MAX_CALENDAR_DAYS}")
     problems = [r.asDict() for r in found if r["problem"] != "rows"]
     if problems:
-        raise CalendarError(f"calendar unfit for weekly facts: {problems}")
-    return date_dim
+        raise CalendarError(f"calendar unfit for the facts: {problems}")
+    rows = next(r["n"] for r in found if r["problem"] == "rows")
+    return F.broadcast(date_dim) if rows <= BROADCAST_DAYS else date_dim
 
 
 def week_starts(calendar: DataFrame) -> DataFrame:

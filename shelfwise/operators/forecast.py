@@ -19,7 +19,7 @@ def item_weekly_qty(daily: DataFrame, calendar: DataFrame) -> DataFrame:
         F.col("wk_num").cast("bigint").alias("sold_wk_num"))
     return (daily.where(F.col("sold_wk_num").isNotNull())
             .groupBy("item_sk", "sold_yr_num", "sold_wk_num").agg(F.sum("daily_qty").alias("q"))
-            .join(F.broadcast(starts), ["sold_yr_num", "sold_wk_num"], "inner")
+            .join(starts, ["sold_yr_num", "sold_wk_num"], "inner")
             .select("item_sk", "sold_wk_sk", "q"))
 
 
@@ -48,7 +48,7 @@ def smoothing_forecast(weekly_qty: DataFrame, alpha: float = ALPHA) -> DataFrame
 def weeks_to_stockout(forecast: DataFrame, closing: DataFrame, calendar: DataFrame) -> DataFrame:
     """Latest stock across warehouses (in the item's last forecast week) over forecast demand."""
     starts = week_starts(calendar)
-    stock = (closing.join(F.broadcast(starts), ["yr_num", "wk_num"], "inner")
+    stock = (closing.join(starts, ["yr_num", "wk_num"], "inner")
              .groupBy("item_sk", F.col("sold_wk_sk").alias("last_wk_sk"))
              .agg(F.sum(zero_fill("closing_qty")).alias("stock")))
     return (forecast.join(stock, ["item_sk", "last_wk_sk"], "left")

@@ -24,7 +24,7 @@ def inventory_weeks(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
     return (inventory.select("inv_date_sk", F.col("inv_item_sk").alias("item_sk"),
                              F.col("inv_warehouse_sk").alias("warehouse_sk"),
                              F.col("inv_quantity_on_hand").alias("qty"))
-            .join(F.broadcast(cal), "inv_date_sk", "inner"))
+            .join(cal, "inv_date_sk", "inner"))
 
 
 def weekly_closing(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def snapshot_gaps(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
         "sold_wk_sk", F.col("yr_num").cast("bigint").alias("sold_yr_num"),
         F.col("wk_num").cast("bigint").alias("sold_wk_num"))
     weeks = (weekly_closing(inventory, calendar).select(*STOCK_KEYS)
-             .join(F.broadcast(starts), ["sold_yr_num", "sold_wk_num"], "inner"))
+             .join(starts, ["sold_yr_num", "sold_wk_num"], "inner"))
     w = Window.partitionBy("warehouse_sk", "item_sk").orderBy("sold_wk_sk")
     nxt = F.lead("sold_wk_sk").over(w)
     return (weeks.select("item_sk", "warehouse_sk", "sold_wk_sk", nxt.alias("next_wk_sk"))

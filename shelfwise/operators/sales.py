@@ -75,7 +75,7 @@ def attach_week(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     cal = calendar.select(F.col("d_date_sk").alias("sold_date_sk"),
                           F.col("wk_num").cast("bigint").alias("sold_wk_num"),
                           F.col("yr_num").cast("bigint").alias("sold_yr_num"))
-    return daily.join(F.broadcast(cal), "sold_date_sk", "left")
+    return daily.join(cal, "sold_date_sk", "left")
 
 
 def daily_fact(lines: DataFrame, calendar: DataFrame, since: int | None = None) -> DataFrame:
@@ -91,4 +91,4 @@ def daily_fact(lines: DataFrame, calendar: DataFrame, since: int | None = None)
 def lines_with_week(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Kept lines whose day is in the calendar, with ``yr_num``, ``wk_num`` and ``d_date``."""
     cal = calendar.select(F.col("d_date_sk").alias("sold_date_sk"), "yr_num", "wk_num", "d_date")
-    return kept_lines(lines).join(F.broadcast(cal), "sold_date_sk", "inner")
+    return kept_lines(lines).join(cal, "sold_date_sk", "inner")

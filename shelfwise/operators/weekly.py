@@ -52,7 +52,7 @@ def weekly_sums_from_lines(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     cal = calendar.select(F.col("d_date_sk").alias("sold_date_sk"),
                           F.col("yr_num").cast("bigint").alias("sold_yr_num"),
                           F.col("wk_num").cast("bigint").alias("sold_wk_num"))
-    return (with_amount(kept_lines(lines)).join(F.broadcast(cal), "sold_date_sk", "inner")
+    return (with_amount(kept_lines(lines)).join(cal, "sold_date_sk", "inner")
             .groupBy(*WEEK_KEYS)
             .agg(F.sum("quantity").alias("sum_qty_wk"),
                  F.sum("sales_amt").alias("amt_exact"),
@@ -64,7 +64,7 @@ def name_weeks(sums: DataFrame, calendar: DataFrame) -> DataFrame:
     starts = week_starts(calendar).select(
         "sold_wk_sk", F.col("yr_num").cast("bigint").alias("sold_yr_num"),
         F.col("wk_num").cast("bigint").alias("sold_wk_num"))
-    return sums.join(F.broadcast(starts), ["sold_yr_num", "sold_wk_num"], "inner")
+    return sums.join(starts, ["sold_yr_num", "sold_wk_num"], "inner")
 
 
 def weekly_groups(daily: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -696,3 +696,84 @@ weeks AS (
 SELECT item_sk, warehouse_sk, wk + 7 AS first_missing_wk_sk, nxt - 7 AS last_missing_wk_sk,
        CAST((nxt - wk) / 7 - 1 AS INT) AS missing_weeks
 FROM weeks WHERE nxt - wk > 7"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = "WITH" + LINES + """,
+order_items AS (SELECT DISTINCT channel, order_number, item_sk FROM lines WHERE quantity > 0),
+counts AS (SELECT item_sk, COUNT(*) AS orders FROM order_items GROUP BY item_sk),
+pairs AS (
+    SELECT a.item_sk AS item_a_sk, b.item_sk AS item_b_sk, COUNT(*) AS orders_both
+    FROM order_items a JOIN order_items b USING (channel, order_number) WHERE a.item_sk < b.item_sk GROUP BY 1, 2
+)
+SELECT item_a_sk, item_b_sk, orders_both, a.orders AS orders_a, b.orders AS orders_b,
+       orders_both * CAST((SELECT COUNT(*) FROM (SELECT DISTINCT channel, order_number FROM order_items)) AS DOUBLE)
+       / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM pairs JOIN counts a ON a.item_sk = item_a_sk JOIN counts b ON b.item_sk = item_b_sk"""
+
+STOCK_MOVEMENTS_SQL = "WITH" + LINES + """,
+snaps AS (
+    SELECT DISTINCT inv_item_sk AS item_sk, inv_warehouse_sk AS warehouse_sk, inv_date_sk AS day, inv_quantity_on_hand AS qty
+    FROM inventory WHERE inv_quantity_on_hand IS NOT NULL AND inv_date_sk IN (SELECT d_date_sk FROM date_dim)
+),
+spans AS (
+    SELECT *, LAG(day) OVER w AS opening, LAG(qty) OVER w AS opening_qty
+    FROM snaps WINDOW w AS (PARTITION BY item_sk, warehouse_sk ORDER BY day)
+),
+sold AS (
+    SELECT s.item_sk, s.warehouse_sk, s.day, CAST(COALESCE(SUM(k.quantity), 0) AS BIGINT) AS sold_qty
+    FROM spans s LEFT JOIN kept k ON k.item_sk = s.item_sk AND k.warehouse_sk = s.warehouse_sk
+                                 AND k.sold_date_sk > s.opening AND k.sold_date_sk <= s.day
+    GROUP BY ALL
+)
+SELECT item_sk, warehouse_sk, day, opening, opening_qty, sold_qty, qty, qty - opening_qty + sold_qty
+FROM spans JOIN sold USING (item_sk, warehouse_sk, day) WHERE opening IS NOT NULL"""
+
+ITEM_ABC_CLASSES_SQL = "WITH" + LINES + """,
+items AS (SELECT item_sk, CAST(SUM(sales_amt) AS DECIMAL(38,2)) AS amt FROM kept GROUP BY item_sk),
+shares AS (
+    SELECT item_sk, amt, (SELECT SUM(amt) FROM items WHERE amt > 0) AS whole,
+           COALESCE((SELECT SUM(o.amt) FROM items o WHERE o.amt > 0 AND o.amt > i.amt), 0) AS above
+    FROM items i
+)
+SELECT item_sk, amt, CAST(above AS DOUBLE) / CAST(whole AS DOUBLE),
+       CASE WHEN whole IS NULL THEN 'C' WHEN above * 100 < whole * 80 THEN 'A' WHEN above * 100 < whole * 95 THEN 'B' ELSE 'C' END
+FROM shares"""
+
+CUSTOMER_COHORT_RETENTION_SQL = "WITH" + LINES + """,
+months AS (
+    SELECT bill_customer_sk, CAST(DATE_TRUNC('month', d_date) AS DATE) AS month, SUM(sales_amt) AS amt
+    FROM kept_wk WHERE quantity > 0 AND bill_customer_sk IS NOT NULL GROUP BY 1, 2
+),
+firsts AS (SELECT bill_customer_sk, MIN(month) AS cohort FROM months GROUP BY 1),
+sizes AS (SELECT cohort, COUNT(*) AS n FROM firsts GROUP BY 1)
+SELECT cohort, CAST(DATE_DIFF('month', cohort, month) AS INT), COUNT(DISTINCT bill_customer_sk), ANY_VALUE(n),
+       CAST(SUM(amt) AS DECIMAL(38,2))
+FROM months JOIN firsts USING (bill_customer_sk) JOIN sizes USING (cohort) GROUP BY 1, 2"""
+
+SALES_FACT_RECONCILIATION_SQL = "WITH" + LINES + """,
+weeks AS (
+    SELECT warehouse_sk, item_sk, yr_num, wk_num, SUM(quantity) AS net FROM kept_wk GROUP BY ALL
+),
+fates AS (
+    SELECT l.channel, l.quantity, l.sales_price * l.quantity AS amt,
+           CASE WHEN l.sold_date_sk IS NULL OR l.quantity IS NULL OR l.sales_price IS NULL THEN 'incomplete'
+                WHEN d.d_date_sk IS NULL THEN 'no_week' WHEN w.net > 0 THEN 'in_weekly_fact' ELSE 'cancelled_week' END AS fate
+    FROM lines l LEFT JOIN date_dim d ON d.d_date_sk = l.sold_date_sk
+    LEFT JOIN weeks w ON w.warehouse_sk IS NOT DISTINCT FROM l.warehouse_sk AND w.item_sk = l.item_sk
+                     AND w.yr_num = d.yr_num AND w.wk_num = d.wk_num
+)
+SELECT channel, fate, COUNT(*), CAST(SUM(quantity) AS BIGINT), CAST(SUM(amt) AS DECIMAL(38,2)) FROM fates GROUP BY 1, 2"""
+
+INVENTORY_TURNOVER_SQL = "WITH" + LINES + "," + CLOSING + """,
+starts AS (SELECT yr_num, wk_num, d_date_sk AS wk_sk FROM date_dim WHERE day_of_wk_num = 0),
+stock AS (SELECT c.item_sk, c.warehouse_sk, s.wk_sk, c.closing_qty FROM closing c JOIN starts s USING (yr_num, wk_num)),
+sold AS (
+    SELECT item_sk, warehouse_sk, wk_sk, SUM(quantity) AS qty FROM kept_wk JOIN starts USING (yr_num, wk_num) GROUP BY 1, 2, 3
+)
+SELECT item_sk, warehouse_sk, wk_sk, CAST(COALESCE(sold_qty, 0) AS BIGINT), CAST(stock_weeks AS INT), avg_stock,
+       CASE WHEN avg_stock <> 0 THEN COALESCE(sold_qty, 0) / avg_stock END
+FROM (
+    SELECT t.*, (SELECT SUM(qty) FROM sold s WHERE s.item_sk = t.item_sk AND s.warehouse_sk = t.warehouse_sk
+                 AND s.wk_sk BETWEEN t.wk_sk - 84 AND t.wk_sk) AS sold_qty,
+           COUNT(closing_qty) OVER w AS stock_weeks, AVG(closing_qty) OVER w AS avg_stock
+    FROM stock t WINDOW w AS (PARTITION BY item_sk, warehouse_sk ORDER BY wk_sk RANGE BETWEEN 84 PRECEDING AND CURRENT ROW)
+)"""

@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 _TAIL = re.compile(r"^tail(-?\d+)-")
 _VERSION = re.compile(r"^v(\d{12})-(.*)-[0-9a-f]{6}$")
 _BUCKET = re.compile(r"^bucket=(-?\d+)$")
+# Lists a bucketed table's live buckets as of a version; Spark's readers skip names with an underscore.
+_LIVE = "_live-buckets"
 _BATCH = re.compile(r"^b(\d{12})-(.*)-[0-9a-f]{6}$")
 
 
@@ -51,7 +53,7 @@ class _Fs:
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
-        self._path_cls = jvm.org.apache.hadoop.fs.Path
+        self._path_cls, self._io = jvm.org.apache.hadoop.fs.Path, jvm.org.apache.commons.io.IOUtils
         self.fs = self._path_cls(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -68,20 +70,12 @@ class _Fs:
         out.write(bytearray(text.encode("utf-8")))
         out.close()
 
-    def read_text(self, path: str) -> str | None:
-        p = self._path_cls(path)
-        if not self.fs.exists(p):
-            return None
-        stream = self.fs.open(p)
-        chunks = []
-        buf = bytearray(4096)
-        while True:
-            n = stream.read(buf)
-            if n is None or n < 0:
-                break
-            chunks.append(bytes(buf[:n]))
-        stream.close()
-        return b"".join(chunks).decode("utf-8")
+    def read_text(self, path: str) -> str:
+        stream = self.fs.open(self._path_cls(path))
+        try:
+            return self._io.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
 
 def safe_tag(tag: str) -> str:
@@ -162,6 +156,18 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_sorted(self, layer: str, name: str, df: DataFrame, keys: list[str], tag: str = "sorted") -> DataFrame:
+        """Write ``df`` as the next version in ascending order of ``keys``, nulls last, within and across files.
+
+        Filters on the keys can then skip files and row groups by their statistics. The rows are shuffled once, by
+        ranges of the keys, and rows with equal keys share a file. Returned rows carry ``part``, which numbers the
+        files in order; it follows the names Spark gives to the files of one write.
+        """
+        ordered = df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+        written = self.write(layer, name, ordered, tag=tag)
+        number = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
+        return written.select("*", number.alias("part"))
+
     # Bucketed tables ------------------------------------------------------------------
     # A bucketed table's versions hold ``bucket=<n>`` folders, and a version may hold only
     # the buckets it rewrote. Readers take each bucket from the newest committed version
@@ -171,12 +177,22 @@ class TableStore:
     # the whole change visible at once.
 
     def buckets(self, layer: str, name: str) -> dict[int, str]:
-        """Bucket number -> folder holding its current rows."""
+        """Bucket number -> folder holding its current rows.
+
+        Every version lists the live buckets once it is committed, so readers look at one version; they look
+        further back only where a run stopped between the two.
+        """
         found: dict[int, str] = {}
         replaced_from = math.inf
         for _, tag, path in reversed(self._version_dirs(layer, name)):
             if not self._committed(path):
                 continue
+            if self._fs.exists(f"{path}/{_LIVE}"):
+                for line in self._fs.read_text(f"{path}/{_LIVE}").splitlines():
+                    bucket, folder = line.split(" ", 1)
+                    if int(bucket) not in found and int(bucket) < replaced_from:
+                        found[int(bucket)] = f"{self.table_path(layer, name)}/{folder}"
+                break
             for child in self._fs.children(path):
                 m = _BUCKET.match(child)
                 if m and int(m.group(1)) not in found and int(m.group(1)) < replaced_from:
@@ -214,29 +230,11 @@ class TableStore:
         df = df.hint("rebalance", "bucket")
         kind = "full-" if full else "part-" if replaces_from is None else f"tail{replaces_from}-"
         self.write(layer, name, df, tag=kind + tag, partition_by=["bucket"])
+        base, live = self.table_path(layer, name), self.buckets(layer, name)
+        self._fs.write_text(f"{self.current(layer, name)[2]}/{_LIVE}",
+                            "".join(f"{bucket} {folder.removeprefix(base + '/')}\n" for bucket, folder in sorted(live.items())))
         return self.read_bucketed(layer, name, schema)
 
-    def partial_versions_since_full(self, layer: str, name: str) -> int:
-        """How many versions a reader of a bucketed table looks through (names only)."""
-        n = 0
-        for _, tag, _ in reversed(self._version_dirs(layer, name)):
-            if tag.startswith("full"):
-                break
-            n += 1
-        return n
-
-    def compact(self, layer: str, name: str, schema: StructType) -> DataFrame:
-        """Rewrite a bucketed table's current rows as one full version, so readers stop
-        looking through the partial versions before it. Costs one copy of the table."""
-        parts = [self.spark.read.schema(schema).parquet(path).withColumn("bucket", F.lit(b).cast("bigint"))
-                 for b, path in sorted(self.buckets(layer, name).items())]
-        if not parts:
-            return self.read_bucketed(layer, name, schema)
-        whole = parts[0]
-        for part in parts[1:]:
-            whole = whole.unionByName(part)
-        return self.write_bucketed(layer, name, whole, tag="compact", full=True)
-
     # Append-only tables -------------------------------------------------------------
     # An append-only table is a folder of batch folders ``b<seq>-<tag>-<id>``, each
     # committed by its own ``_SUCCESS`` marker. Appending never rewrites earlier rows, and

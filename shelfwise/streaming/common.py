@@ -120,11 +120,6 @@ def upsert(store: TableStore, table: tuple[str, str], keys: list[str], changed:
     return True
 
 
-# Partial versions a stream adds before it rewrites its table as one full version, which
-# bounds how many versions a reader looks through.
-COMPACT_EVERY = 200
-
-
 def upsert_bucketed(store: TableStore, table: tuple[str, str], keys: list[str], changed: DataFrame,
                     tag: str, bucket_key: str, schema: StructType) -> bool:
     """Replace the rows of ``changed``'s keys in a bucketed table, rewriting only the
@@ -145,8 +140,6 @@ def upsert_bucketed(store: TableStore, table: tuple[str, str], keys: list[str],
         kept = current.join(changed, key_match(current, changed, keys), "left_anti")
         store.write_bucketed(*table, kept.withColumn("bucket", day_bucket(bucket_key)).unionByName(changed),
                              tag=tag)
-        if store.partial_versions_since_full(*table) >= COMPACT_EVERY:
-            store.compact(*table, schema)
         return True
     finally:
         changed.unpersist()

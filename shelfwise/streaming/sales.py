@@ -51,7 +51,7 @@ def _daily_rows(groups: DataFrame, calendar: DataFrame) -> DataFrame:
     cal = calendar.select(F.col("d_date_sk").alias("sold_date_sk"),
                           F.col("wk_num").cast("bigint").alias("sold_wk_num"),
                           F.col("yr_num").cast("bigint").alias("sold_yr_num"))
-    return (groups.join(F.broadcast(cal), "sold_date_sk", "left")
+    return (groups.join(cal, "sold_date_sk", "left")
             .select("warehouse_sk", "item_sk", "sold_date_sk", "sold_wk_num", "sold_yr_num",
                     F.col("daily_qty").cast("bigint").alias("daily_qty"),
                     money_to_double("amt_exact").alias("daily_sales_amt"),
@@ -111,14 +111,14 @@ def start_low_stock_alerts(lines: DataFrame, calendar: DataFrame, closing: DataF
     and only the alert table's buckets holding changed weeks are rewritten.
     """
     cal = calendar.select(F.col("d_date_sk").alias("sold_date_sk"), "yr_num", "wk_num")
-    weekly = (lines.where(is_kept()).join(F.broadcast(cal), "sold_date_sk", "inner")
+    weekly = (lines.where(is_kept()).join(cal, "sold_date_sk", "inner")
               .groupBy("warehouse_sk", "item_sk", "yr_num", "wk_num")
               .agg(F.sum("quantity").alias("sum_qty_wk")))
     starts = week_starts(calendar)
     stock = closing.select("warehouse_sk", "item_sk", "yr_num", "wk_num", "closing_qty")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        evaluated = (batch.join(F.broadcast(starts), ["yr_num", "wk_num"], "inner")
+        evaluated = (batch.join(starts, ["yr_num", "wk_num"], "inner")
                      .join(stock, ["warehouse_sk", "item_sk", "yr_num", "wk_num"], "left")
                      .select(*ALERT_KEYS, F.col("sum_qty_wk").cast("bigint").alias("sum_qty_wk"),
                              F.coalesce("closing_qty", F.lit(0)).cast("bigint").alias("inv_qty_wk")))
@@ -152,12 +152,14 @@ def start_low_stock_alerts(lines: DataFrame, calendar: DataFrame, closing: DataF
 
 
 def _alert_events(joined: DataFrame) -> DataFrame:
-    """emitted / updated / withdrawn events for the weeks one batch changed."""
-    had = F.col("p_item_sk").isNotNull() & F.col("p_active")
-    event = (F.when(F.col("flagged") & ~F.coalesce(had, F.lit(False)), F.lit("emitted"))
-             .when(F.col("flagged") & had & ((F.col("p_qty") != F.col("sum_qty_wk"))
-                                             | (F.col("p_inv") != F.col("inv_qty_wk"))), F.lit("updated"))
-             .when(~F.col("flagged") & had, F.lit("withdrawn")))
+    """emitted / updated / withdrawn events for the weeks one batch changed.
+
+    A week is emitted once; one that is flagged again after it was withdrawn is updated."""
+    known = F.col("p_item_sk").isNotNull()
+    changed = ~F.col("p_active") | (F.col("p_qty") != F.col("sum_qty_wk")) | (F.col("p_inv") != F.col("inv_qty_wk"))
+    event = (F.when(F.col("flagged") & ~known, F.lit("emitted"))
+             .when(F.col("flagged") & changed, F.lit("updated"))
+             .when(~F.col("flagged") & known & F.col("p_active"), F.lit("withdrawn")))
     return (joined.withColumn("event", event).where(F.col("event").isNotNull())
             .select(*ALERT_KEYS, "event", "sum_qty_wk", "inv_qty_wk"))
 

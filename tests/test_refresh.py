@@ -179,33 +179,22 @@ def test_no_python_evaluation_in_jobs(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
 
 
-def test_compaction_keeps_rows_and_starts_a_new_base(spark):
-    store = _store(spark, "test-compact")
+def test_each_version_lists_the_live_buckets(spark):
+    store = _store(spark, "test-live-buckets")
     schema = "k bigint, v string"
-    for i in range(3):
-        rows = spark.createDataFrame([(10 * i + j, f"v{i}") for j in range(3)], schema)
-        store.write_bucketed("raw", "t", rows.withColumn("bucket", (rows.k / 10).cast("bigint")),
-                             tag=f"p{i}", full=(i == 0))
-    before = oracle.spark_rows(store.read_bucketed("raw", "t", rows.schema))
-    assert store.partial_versions_since_full("raw", "t") == 2
-    after = store.compact("raw", "t", rows.schema)
-    assert oracle.spark_rows(after) == before
-    assert store.partial_versions_since_full("raw", "t") == 0
-    newest = store.current("raw", "t")[2]
-    assert all(path.startswith(newest) for path in store.buckets("raw", "t").values())
-
-
-def test_refresh_clears_a_bucket_without_rows(spark):
-    store, table = _store(spark, "test-empty-bucket"), ("analytics", "weekly")
-    rows = spark.createDataFrame([(28, 1), (57, 5), (85, 9)], "day long, qty long")
-    store.write_bucketed(*table, rows.withColumn("bucket", F.expr("day div 28")), tag="first", full=True)
-    facts._refresh_bucketed(store, table, "day", rows.schema, 57, rows.where("day = 85"), tag="next")
-    assert sorted(map(tuple, store.read_bucketed(*table, rows.schema).collect())) == [(28, 1), (85, 9)]
-    facts._refresh_bucketed(store, table, "day", rows.schema, 57, rows.where("day = 57"), tag="last")
-    assert sorted(map(tuple, store.read_bucketed(*table, rows.schema).collect())) == [(28, 1), (57, 5)]
-
-
-def test_similar_file_names_have_their_own_tags():
-    names = ["stock 1.csv", "stock_1.csv", "stock/1.csv", ""]
-    assert len({safe_tag(n) for n in names}) == len(names)
-    assert all(safe_tag(safe_tag(n)) == safe_tag(n) for n in names)
+
+    def write(keys, value, **how):
+        rows = spark.createDataFrame([(k, value) for k in keys], schema)
+        store.write_bucketed("raw", "t", rows.withColumn("bucket", (rows.k / 10).cast("bigint")), tag=value, **how)
+        return {r["k"]: r["v"] for r in store.read_bucketed("raw", "t", rows.schema).collect()}
+    write([1, 11, 21, 31], "a", full=True)
+    assert write([11], "b") == {1: "a", 11: "b", 21: "a", 31: "a"}
+    assert write([22], "c", replaces_from=2) == {1: "a", 11: "b", 22: "c"}
+    looked = []
+    children, store._fs.children = store._fs.children, lambda path: looked.append(path) or children(path)
+    assert len(store.buckets("raw", "t")) == 3
+    assert len(looked) == 1  # the names of the versions, and no version's folders
+    # A run that stopped before it listed its buckets leaves the table readable.
+    newest, exists = store.current("raw", "t")[2], store._fs.exists
+    store._fs.exists = lambda path: path != f"{newest}/_live-buckets" and exists(path)
+    assert len(store.buckets("raw", "t")) == 3

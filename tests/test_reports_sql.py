@@ -4,7 +4,7 @@ copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 import oracle
-from shelfwise.plans import customers, facts, forecasts, inventory, replicate, reports, sql
+from shelfwise.plans import customers, facts, forecasts, inventory, planning, replicate, reports, sql
 
 QUERIES = [
     (facts, "daily_sales_full"), (facts, "weekly_sales_inventory_full"),
@@ -30,7 +30,9 @@ QUERIES = [
     (replicate, "sales_incremental_replicate"), (inventory, "inventory_file_load"),
     (inventory, "inventory_line_quarantine"), (inventory, "stock_file_diff"),
     (inventory, "refresh_all"), (forecasts, "heavy_hitter_items"),
-    (reports, "stock_snapshot_gaps"),
+    (reports, "stock_snapshot_gaps"), (planning, "items_bought_together"), (planning, "stock_movements"),
+    (planning, "item_abc_classes"), (planning, "customer_cohort_retention"),
+    (planning, "sales_fact_reconciliation"), (planning, "inventory_turnover"),
 ]
 
 
