@@ -112,22 +112,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4000, mos
 
     Both are samples of bounded size, the rows with the smallest hash of their key; their features
     are all that reaches the driver. The prior is the toxic share of all ``labels``. Rows with a null key or
-    label are not learned from; without toxic examples every text scores 0.
+    label are not learned from, and of rows that share a key one is; without toxic examples every text scores 0.
     """
     place = F.xxhash64("id", F.lit(seed))
     known = labels.select(F.col(key).alias("id"), F.col(toxic).alias("toxic")).dropna()
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    confirmed = known.where("toxic = 1").select("id", F.lit(True).alias("toxic")).orderBy(place, "id").limit(most_toxic)
-    others = (docs.select(F.col(key).alias("id"), F.lit(False).alias("toxic")).dropna()
+    confirmed = known.where("toxic = 1").select("id", F.lit(True).alias("toxic")).distinct().orderBy(place, "id").limit(most_toxic)
+    others = (docs.select(F.col(key).alias("id"), F.lit(False).alias("toxic")).dropna().distinct()
               .orderBy(place, "id").limit(most_unlabelled))
     chosen = F.broadcast(confirmed.union(others))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "features": [text_features(t).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "features": [text_features(t).tobytes() for t in batch["text"]]})
 
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(chosen, "id").select("toxic", "text")
-    found = rows.mapInPandas(features, "toxic boolean, features binary").collect()
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(chosen, "id").select("id", "toxic", "text")
+    kind = rows.schema["id"].dataType.simpleString()
+    # Of rows that share a key one is learned from.
+    found = (rows.mapInPandas(features, f"id {kind}, toxic boolean, features binary")
+             .groupBy("id", "toxic").agg(F.min("features").alias("features")).orderBy("id").collect())
     examples = {side: [np.frombuffer(r["features"], np.int32) for r in found if r["toxic"] == side]
                 for side in (True, False)}
     weights, bias = train(examples[True], examples[False], prior)
