@@ -67,8 +67,8 @@ def _place(hashes: np.ndarray, places: int) -> np.ndarray:
 
 def phrase_place(lang: str, phrase: bytes, places: int) -> int:
     """Where a table of so many places keeps a phrase."""
-    known = Words(lang)
-    hashes = np.array([known.hashes[known[w]] for w in phrase.split(b" ")], np.uint64)
+    seed = xxhash.xxh64_intdigest(lang)
+    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in phrase.split(b" ")], np.uint64)
     found = hashes[:1]
     for at in range(1, len(hashes)):
         found = _longer(found, hashes[at:at + 1])
@@ -121,6 +121,42 @@ def count_phrases(texts: list[bytes], known: Words, reached: np.ndarray, step: i
         at, scan, hashes = at[on], np.maximum(scan, start)[on], hashes[on]
 
 
+class Frequent(dict):
+    """``word -> word``, or a line end for words that didn't reach the threshold and so end every phrase."""
+
+    def __init__(self, lang: str, reached: np.ndarray):
+        super().__init__({GAP: b"\n"})
+        self.lang, self.reached = lang, reached
+
+    def __missing__(self, word: bytes) -> bytes:
+        kept = word if self.reached[phrase_place(self.lang, word, len(self.reached))] < NEVER else b"\n"
+        if len(self) < HELD_WORDS:
+            self[word] = kept
+        return kept
+
+
+def _frequent_words(texts: DataFrame, reached: np.ndarray) -> DataFrame:
+    """The texts without the words that no frequent phrase holds."""
+    shared = texts.sparkSession.sparkContext.broadcast(reached)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, Frequent] = {}
+        for batch in batches:
+            kept = []
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                words = known.get(lang) or known.setdefault(lang, Frequent(lang, shared.value))
+                kept.append(b" ".join(map(words.__getitem__, text.as_py().translate(PIECES).replace(b"\n", b" A ").split())))
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(kept, pa.binary()))
+    return texts.mapInArrow(keep, texts.schema)
+
+
+def _sharded(texts: DataFrame, name: str) -> DataFrame:
+    """Write texts by shard, so that a scan reads only its own."""
+    path = new_run_root(texts.sparkSession, name)
+    texts.write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return texts.sparkSession.read.schema("lang string, text binary, shard long").parquet(path)
+
+
 def _scan(shard: DataFrame, reached: np.ndarray, step: int, longest: int, shards: int) -> DataFrame:
     """``(lang, phrase, size, start, n)`` of one shard's phrases; a phrase may have several rows."""
     shared = shard.sparkSession.sparkContext.broadcast(reached)
@@ -156,11 +192,9 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, lang: str = "lan
     A row of size 0 gives all words of a language. Texts without a language count as ``und``, null texts as empty,
     repeated rows as often as they occur.
     """
-    path = new_run_root(docs.sparkSession, "phrase-shards")
-    (docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-     .withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
-     .write.partitionBy("shard").option("compression", "zstd").parquet(path))
-    texts = docs.sparkSession.read.schema("lang string, text binary, shard long").parquet(path)
+    texts = _sharded(
+        docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+        .withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("long")), "phrase-shards")
 
     @F.pandas_udf("long")
     def place(langs: pd.Series, phrases: pd.Series) -> pd.Series:
@@ -179,6 +213,9 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, lang: str = "lan
         found = np.array([r[0] for r in new.select(place("lang", "phrase").alias("place")).distinct().collect()], np.int64)
         reached[found[reached[found] == NEVER]] = step
         last = step if len(found) else last
+        if step == shards - 1:
+            # All words are counted, so later scans can do without the rare ones.
+            texts = _sharded(_frequent_words(texts, reached), "frequent-words")
         # What started after that scan has now been counted in every shard.
         if step == last + shards:
             return counted.drop("start", "since")
