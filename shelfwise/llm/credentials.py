@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import columns_but
 from shelfwise.llm.staging import staged
 
 #: Plain patterns: kind, pattern, the group whose length counts, and that length at least.
@@ -96,10 +97,10 @@ def scan_secrets(docs: DataFrame, scope: int = SCOPE, text: str = "text") -> Dat
     """``docs`` without its text, with ``secrets``: an array of ``(start, kind, end)`` in order.
 
     ``kind`` is an index into ``KINDS``. Null and empty texts have an empty array; texts of any length are
-    scanned whole; repeated rows are scanned each; other columns stay as they are.
+    scanned whole; repeated rows are scanned each; other columns stay as they are, but for one named ``secrets``.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    kept = [c for c in docs.columns if c != text]
+    kept = columns_but(docs, text, "secrets")
     plain = F.array_sort(F.concat(*[matches(value, *p) for p in PLAIN]))
     weak = F.concat(*[matches(value, *p) for p in WEAK])
     scanned = staged(docs.select(F.struct(*kept).alias("kept") if kept else F.lit(None).alias("kept"),

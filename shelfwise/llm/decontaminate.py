@@ -7,7 +7,8 @@ the benchmark. Copies in lower case or capitals don't show what is a name, so wi
 plain words, and either reading counts. A document gives away an item if, in a stretch of about the item's length, it holds at least the
 given share of the item's windows, and if it fills the placeholders consistently: each value of
 the item is replaced by the same value throughout. Values are compared between windows that lie at the same
-offset, since a phrase that the item repeats with other values also matches its own repeats.
+offset, since a phrase that the item repeats with other values also matches its own repeats. Windows of nothing but
+placeholders keep their values: otherwise every table of numbers would match every other.
 """
 
 from __future__ import annotations
@@ -62,16 +63,34 @@ def template(codes: np.ndarray) -> np.ndarray:
     return np.where((codes & NAME > 0) & (before & ENDS == 0) & (plain != HOLES[2]), HOLES[1], plain)
 
 
-def windows(words: np.ndarray) -> np.ndarray:
-    """Hash of every run of ``WINDOW`` template words."""
-    n = max(len(words) - WINDOW + 1, 0)
+def _runs(codes: np.ndarray) -> np.ndarray:
+    """Hash of every run of ``WINDOW`` codes."""
+    n = max(len(codes) - WINDOW + 1, 0)
     total = np.zeros(n, np.uint64)
     for i in range(WINDOW):
-        total = (total ^ words[i:i + n].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        total = (total ^ codes[i:i + n].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
     return total.view(np.int64)
 
 
+def windows(shown: np.ndarray, words: list[str]) -> np.ndarray:
+    """Hash of every run of ``WINDOW`` template words; where all are placeholders, of the ``words`` in their place."""
+    hashes = _runs(shown)
+    holes = np.r_[0, np.cumsum(shown <= HOLES[-1])]
+    bare = np.flatnonzero(holes[WINDOW:] - holes[:-WINDOW] == WINDOW)
+    if len(bare):
+        places = np.unique(bare[:, None] + np.arange(WINDOW))
+        valued = shown.copy()
+        valued[places] = [xxhash.xxh64_intdigest(filling(words[i]).encode("utf-8", "surrogatepass")) >> 1 for i in places.tolist()]
+        hashes[bare] = _runs(valued)[bare]
+    return hashes
+
+
+def filling(word: str) -> str:
+    """A word as the value of a placeholder: without marks and case."""
+    return word.strip(MARKS).lower()
+
+
 def _window_rows(rows: DataFrame, sieve: np.ndarray | None, first_as_name: bool) -> DataFrame:
     """``(id, at, size, window, filled)`` per window and reading of each text, those that the sieve lets through.
 
@@ -86,15 +105,15 @@ def _window_rows(rows: DataFrame, sieve: np.ndarray | None, first_as_name: bool)
                 words = (text or "").split()
                 codes = np.fromiter(map(codes_of.__getitem__, words), np.int64, len(words))
                 shown = template(codes)
-                hashes = windows(shown)
+                hashes = windows(shown, words)
                 _collect(out, key, words, shown, hashes, np.arange(len(hashes)), sieve)
                 if (shown == HOLES[1]).any():
                     shown = template(codes & ~NAME)
-                    plain = windows(shown)
+                    plain = windows(shown, words)
                     _collect(out, key, words, shown, plain, np.flatnonzero(plain != hashes), sieve)
                 if first_as_name and len(codes) >= WINDOW and codes[0] & NAME:
                     shown = np.r_[HOLES[1], template(codes)[1:WINDOW]]
-                    _collect(out, key, words, shown, windows(shown), np.arange(1), sieve)
+                    _collect(out, key, words, shown, windows(shown, words), np.arange(1), sieve)
             if out["id"]:
                 yield pd.DataFrame(out)
     return rows.mapInPandas(found, "id long, at long, size long, window long, filled array<string>")
@@ -108,7 +127,7 @@ def _collect(out: dict[str, list], key: int, words: list[str], shown: np.ndarray
         out["at"].append(i)
         out["size"].append(len(hashes))
         out["window"].append(hashes[i])
-        out["filled"].append([words[i + j].strip(MARKS).lower() for j in range(WINDOW) if shown[i + j] in HOLES])
+        out["filled"].append([filling(words[i + j]) for j in range(WINDOW) if shown[i + j] in HOLES])
 
 
 def same_values(hits: list[Row], size: int, similarity: float) -> bool:
@@ -117,9 +136,6 @@ def same_values(hits: list[Row], size: int, similarity: float) -> bool:
     A hit is ``(item_at, offset, old, new)``: a window of the item, how far on it stands in the document, and the
     words at its placeholders in both.
     """
-    if all(len(hit["old"]) == WINDOW for hit in hits):
-        # Any table of numbers matches windows without a plain word, so there the values have to be the item's.
-        return len({hit["item_at"] for hit in hits if hit["old"] == hit["new"]}) >= similarity * size
     found: dict[int, dict[int, set]] = {}
     for hit in hits:
         found.setdefault(hit["offset"], {}).setdefault(hit["item_at"], set()).update(zip(hit["old"], hit["new"]))

@@ -16,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import spare_name
 from shelfwise.llm.staging import staged
 from shelfwise.llm.words import word_count
 
@@ -112,6 +113,7 @@ def mixed(docs: DataFrame, weights: list[float], budget_share: float = 1.5, most
           seed: int = 0, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The mix itself: rows of ``docs``, repeated as taken, range-sorted by virtual finish time."""
     plan = mix_plan(docs, weights, budget_share, most_repeats, seed, key, source, text)
-    times = plan.select(F.col("tag").alias("_tag"), F.explode("finish").alias("_finish")).distinct()
-    return (docs.withColumn("_tag", F.xxhash64(key, source, text)).join(times, "_tag")
-            .repartitionByRange("_finish").sortWithinPartitions("_finish", "_tag").drop("_tag", "_finish"))
+    tag, finish = spare_name(docs, "tag"), spare_name(docs, "finish")
+    times = plan.select(F.col("tag").alias(tag), F.explode("finish").alias(finish)).distinct()
+    return (docs.withColumn(tag, F.xxhash64(key, source, text)).join(times, tag)
+            .repartitionByRange(finish).sortWithinPartitions(finish, tag).drop(tag, finish))

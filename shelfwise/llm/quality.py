@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import columns_but, spare_name
 from shelfwise.llm.staging import staged
 
 SPACES, SYMBOLS, MARKS = " \t\n\v\f\r", "#*$%&|<>", "!?"
@@ -117,16 +118,21 @@ def grow_forest(rows: np.ndarray, low: np.ndarray, high: np.ndarray, seed: int =
 
 def fit_forest(docs: DataFrame, labels: DataFrame, most: int = 4000, seed: int = 0, key: str = "doc_id",
                text: str = "text", quality: str = "quality") -> Forest:
-    """A forest from at most ``most`` labelled rows of ``docs``, those with the smallest hash of their key."""
+    """A forest from at most ``most`` labelled rows of ``docs``, those with the smallest hash of their key.
+
+    Of rows that share a key one is learned from; a key labelled both ways counts as bad.
+    """
     chosen = (labels.select(F.col(key).alias("id"), F.col(quality).alias("good")).dropna()
-              .orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(most))
+              .groupBy("id").agg(F.min("good").alias("good")).orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(most))
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
 
     def ratios(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"good": batch["good"] == 1, "ratios": [rule_statistics(t)[1] for t in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "good": batch["good"] == 1, "ratios": [rule_statistics(t)[1] for t in batch["text"]]})
 
-    found = rows.select("good", "text").mapInPandas(ratios, "good boolean, ratios array<double>").collect()
+    kind = rows.schema["id"].dataType.simpleString()
+    found = (rows.select("id", "good", "text").mapInPandas(ratios, f"id {kind}, good boolean, ratios array<double>")
+             .groupBy("id", "good").agg(F.min("ratios").alias("ratios")).orderBy("id").collect())
     if not found:
         return grow_forest(np.zeros((0, 1)), np.zeros(1), np.ones(1), seed)
     every = np.array([r["ratios"] for r in found], float)
@@ -134,14 +140,18 @@ def fit_forest(docs: DataFrame, labels: DataFrame, most: int = 4000, seed: int =
 
 
 def with_statistics(docs: DataFrame, forest: Forest, text: str = "text") -> DataFrame:
-    """``docs`` with the counts of ``COUNTS`` as long columns and the forest's ``anomaly`` score, 0 to 1."""
+    """``docs`` with the counts of ``COUNTS`` as long columns and the forest's ``anomaly`` score, 0 to 1.
+
+    Columns of ``docs`` with one of these names are replaced.
+    """
     @F.pandas_udf(", ".join(f"{c} long" for c in COUNTS) + ", anomaly double")
     def of(texts: pd.Series) -> pd.DataFrame:
         found = [rule_statistics(t) for t in texts]
         out = pd.DataFrame(np.array([f[0] for f in found], "int64").reshape(-1, len(COUNTS)), columns=COUNTS)
         out["anomaly"] = forest.score(np.array([f[1] for f in found])) if found else 0.0
         return out
-    return docs.withColumn("_s", of(F.col(text))).select(*docs.columns, "_s.*")
+    found = spare_name(docs, "found")
+    return docs.withColumn(found, of(F.col(text))).select(*columns_but(docs, *COUNTS, "anomaly"), f"{found}.*")
 
 
 def anomaly_limit(scored: DataFrame, labels: DataFrame, key: str = "doc_id", quality: str = "quality") -> float:

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import spare_name
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.staging import staged
 
@@ -223,7 +224,8 @@ def keep_one(docs: DataFrame, words: int, max_bits: int, key: str = "doc_id", te
     order = F.struct(F.col("key").isNull().alias("no_key"), "key", F.xxhash64("text").alias("content"))
     rows = staged(rows.select("fingerprint", order.alias("row")), "fingerprints")
     first = (_components(rows, F.min("row"), max_bits).groupBy("component").agg(F.min("least").alias("row"))
-             .select(F.col("row.key").alias("_kept"), F.col("row.content").alias("_kept_content")))
-    marked = docs.withColumn("_content", F.xxhash64(text))
-    kept = marked.join(first, marked[key].eqNullSafe(first["_kept"]) & (F.col("_content") == F.col("_kept_content")), "left_semi")
-    return kept.dropDuplicates([key, "_content"]).drop("_content")
+             .select(F.col("row.key").alias("kept"), F.col("row.content").alias("kept_content")))
+    content = spare_name(docs, "content")
+    marked = docs.withColumn(content, F.xxhash64(text))
+    kept = marked.join(first, marked[key].eqNullSafe(first["kept"]) & (marked[content] == first["kept_content"]), "left_semi")
+    return kept.dropDuplicates([key, content]).drop(content)
