@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import decontaminate, jobs, mixing, simhash, token_files, toxicity
+from shelfwise.llm.columns import spare_name
 from shelfwise.llm.staging import staged
 from shelfwise.session import new_run_root
 
@@ -17,7 +18,8 @@ from shelfwise.session import new_run_root
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are likelier clean than toxic."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.with_toxicity(docs, model, name="_score").where("_score < 0.5").drop("_score")
+    score = spare_name(docs, "score")
+    return toxicity.with_toxicity(docs, model, name=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
