@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import argparse
 
-from shelfwise.plans import customers, facts, forecasts, inventory, replicate, reports
+from shelfwise.plans import customers, facts, forecasts, inventory, planning, replicate, reports
 from shelfwise.session import build_session
 
 JOBS = {
@@ -53,6 +53,10 @@ JOBS.update({name: getattr(reports, name) for name in [
     "sales_without_stock", "item_year_over_year", "returns_weekly", "item_rolling_demand",
     "low_stock_by_category", "fact_high_water_marks", "sales_line_quality", "sales_arrival_lag",
     "sales_repeat_rows", "customer_purchase_span", "stock_snapshot_gaps"]})
+JOBS.update({name: getattr(planning, name) for name in [
+    "stock_transfer_plan", "stock_movements", "inventory_turnover", "stock_age", "reorder_plan", "split_shipments",
+    "items_bought_together", "item_abc_classes", "customer_segments", "customer_cohort_retention", "customer_channel_mix",
+    "customer_sales_fact", "sales_fact_reconciliation", "daily_fact_sorted_write"]})
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.sales import with_amount
+from shelfwise.operators.sales import CHANNELS, kept_lines, with_amount
 
 FEATURES = ["recency", "frequency", "spending"]
 #: Squared distances up to this are what rounding leaves between equal buyers and their mean.
@@ -94,3 +94,42 @@ def _segment_means(buyers: DataFrame, centres: list[list[float]], before: list[l
         F.count(F.when(F.col("near.segment") != F.col("was"), 1)).alias("moved"),
         F.max(F.struct("near.distance", *FEATURES)).alias("farthest"))
     return {r["segment"]: r for r in found.collect()}
+
+
+def channel_mix(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines and amount that each of ``customers`` (c_customer_sk) bought through each channel, and their shares.
+
+    Lines are summed by buyer before the join. Shares are null where there is nothing to share.
+    """
+    bought = with_amount(kept_lines(lines).where(F.col("bill_customer_sk").isNotNull())).groupBy(F.col("bill_customer_sk").alias("c_customer_sk"))
+    of = {c: F.col("channel") == c for c in CHANNELS}
+    sums = bought.agg(*[F.count(F.when(here, 1)).alias(f"{c}_lines") for c, here in of.items()],
+                      *[F.sum(F.when(here, F.col("sales_amt"))).cast("decimal(38,2)").alias(f"{c}_amt") for c, here in of.items()])
+    figures = [f"{c}_{what}" for what in ("lines", "amt") for c in CHANNELS]
+    rows = customers.select("c_customer_sk").join(sums, "c_customer_sk", "left")
+    rows = rows.withColumns({f: F.coalesce(F.col(f), F.lit(0)).cast(sums.schema[f].dataType) for f in figures})
+
+    def share(figure: str) -> Column:
+        what = figure.split("_")[1]
+        whole = sum((F.col(f"{c}_{what}") for c in CHANNELS), F.lit(0)).cast("double")
+        return F.when(whole > 0, F.col(figure).cast("double") / whole).alias(f"{figure.split('_')[0]}_{what.removesuffix('s')}_share")
+    return rows.select("c_customer_sk", *figures, *[share(f) for f in figures])
+
+
+def sales_by_version(lines_wk: DataFrame, history: DataFrame) -> DataFrame:
+    """Weekly sales of each customer version: lines belong to the version that held on their day.
+
+    Sales before a customer's first version belong to the first. Lines are summed by buyer and day before
+    they meet the versions, so even lines without a buyer are few rows by then.
+    """
+    days = (with_amount(lines_wk).groupBy("bill_customer_sk", "d_date", "yr_num", "wk_num")
+            .agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("qty"), F.sum("sales_amt").alias("amt"), F.sum("net_profit").alias("profit")))
+    first = F.min("start_date").over(Window.partitionBy("c_customer_sk"))
+    versions = history.select("c_customer_sk", "start_date", "end_date", (F.col("start_date") == first).alias("is_first"))
+    day = F.col("d_date").cast("timestamp_ntz")
+    held = ((F.col("bill_customer_sk") == F.col("c_customer_sk")) & (F.col("is_first") | (F.col("start_date") <= day))
+            & (F.col("end_date").isNull() | (day < F.col("end_date"))))
+    return (days.join(versions, held, "left")
+            .groupBy("c_customer_sk", "start_date", F.col("yr_num").cast("int").alias("yr_num"), F.col("wk_num").cast("int").alias("wk_num"))
+            .agg(F.sum("n_lines").alias("n_lines"), F.sum("qty").cast("bigint").alias("sum_qty_wk"),
+                 F.sum("amt").cast("decimal(38,2)").alias("sum_amt_wk"), F.sum("profit").cast("decimal(38,2)").alias("sum_profit_wk")))

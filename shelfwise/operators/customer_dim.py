@@ -31,6 +31,12 @@ def household_bands(household: DataFrame, income_band: DataFrame) -> DataFrame:
             .drop("ib_income_band_sk"))
 
 
+def with_household(history: DataFrame, household: DataFrame, income_band: DataFrame) -> DataFrame:
+    """Versions with their household and its income band."""
+    hh = broadcast_if_small(household_bands(household, income_band))
+    return history.join(hh, F.col("c_current_hdemo_sk") == F.col("hd_demo_sk"), "left")
+
+
 def customer_dim(history: DataFrame, address: DataFrame, demographics: DataFrame,
                  household: DataFrame, income_band: DataFrame) -> DataFrame:
     """Widen every version with the four lookups, values copied unchanged.
@@ -41,11 +47,9 @@ def customer_dim(history: DataFrame, address: DataFrame, demographics: DataFrame
     """
     addr = address.select(F.col("ca_address_sk"), *ADDRESS_COLUMNS)
     demo = broadcast_if_small(demographics.select("cd_demo_sk", *DEMOGRAPHICS_COLUMNS))
-    hh = broadcast_if_small(household_bands(household, income_band))
-    return (history
+    return (with_household(history, household, income_band)
             .join(addr, F.col("c_current_addr_sk") == F.col("ca_address_sk"), "left")
             .join(demo, F.col("c_current_cdemo_sk") == F.col("cd_demo_sk"), "left")
-            .join(hh, F.col("c_current_hdemo_sk") == F.col("hd_demo_sk"), "left")
             .select(*DIM_COLUMNS))
 
 

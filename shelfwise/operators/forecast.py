@@ -27,22 +27,19 @@ def smoothing_forecast(weekly_qty: DataFrame, alpha: float = ALPHA) -> DataFrame
     """Final level of s1 = q1, st = alpha*qt + (1-alpha)*s(t-1) per item, over consecutive
     weeks from the item's first week to the last week of the whole input (missing weeks 0).
 
-    Unrolled, the final level after T weeks is (1-alpha)^(T-1)*q1 plus
-    alpha*(1-alpha)^(T-t)*qt summed over t >= 2, so it is one weighted sum per item: a
-    plain aggregation with no sequential loop, and missing weeks need no rows. The last
+    Unrolled, the final level after T weeks is alpha*(1-alpha)^(T-t)*qt summed over all t, plus what the
+    first week counts beyond that, (1-alpha)^T*q1. Weights depend only on the distance to the last
+    week, so this is one aggregation per item, and missing weeks need no rows. The last
     week of the input is one scalar, read first.
     """
     last = weekly_qty.agg(F.max("sold_wk_sk").alias("m")).collect()[0]["m"]
-    first = weekly_qty.groupBy("item_sk").agg(F.min("sold_wk_sk").alias("first_wk_sk"))
-    rows = (weekly_qty.join(first, "item_sk").withColumn("last_wk_sk", F.lit(last).cast("bigint"))
-            .withColumn("weeks", ((F.col("last_wk_sk") - F.col("first_wk_sk")) / 7 + 1).cast("int"))
-            .withColumn("t", ((F.col("sold_wk_sk") - F.col("first_wk_sk")) / 7 + 1).cast("int")))
-    keep = 1.0 - alpha
-    weight = F.when(F.col("t") == 1, F.pow(F.lit(keep), F.col("weeks") - 1)) \
-        .otherwise(F.lit(alpha) * F.pow(F.lit(keep), F.col("weeks") - F.col("t")))
-    return (rows.groupBy("item_sk", "weeks", "last_wk_sk")
-            .agg(F.sum(weight * F.col("q")).alias("forecast"))
-            .select("item_sk", "weeks", "last_wk_sk", F.col("forecast").cast("double")))
+    last = F.lit(last).cast("bigint")
+    keep = F.lit(1.0 - alpha)
+    sums = weekly_qty.groupBy("item_sk").agg(
+        F.sum(F.lit(alpha) * F.pow(keep, (last - F.col("sold_wk_sk")) / 7) * F.col("q")).alias("level"),
+        ((last - F.min("sold_wk_sk")) / 7 + 1).cast("int").alias("weeks"), F.min_by("q", "sold_wk_sk").alias("first_q"))
+    return sums.select("item_sk", "weeks", last.alias("last_wk_sk"),
+                       (F.col("level") + F.pow(keep, F.col("weeks")) * F.col("first_q")).cast("double").alias("forecast"))
 
 
 def weeks_to_stockout(forecast: DataFrame, closing: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ def sales_line_quality(lines: DataFrame, calendar: DataFrame, warehouse: DataFra
     """Lines per channel and defect; a line counts under every defect it has.
 
     Calendar and warehouse are small lookups joined by broadcast after a size check. The
-    item check first counts lines per channel and item, so the item lookup joins one row
-    per item rather than one per line.
+    counts are first taken per channel and item, so the item lookup joins one row
+    per item rather than one per line, and all defects come from one scan.
     """
     cal = calendar.select(F.col("d_date_sk").alias("sold_date_sk"), F.lit(True).alias("day_known"))
     wh = broadcast_if_small(warehouse.select(F.col("w_warehouse_sk").alias("warehouse_sk"),
@@ -34,16 +34,15 @@ def sales_line_quality(lines: DataFrame, calendar: DataFrame, warehouse: DataFra
         "unknown_warehouse": F.col("warehouse_sk").isNotNull() & F.col("wh_known").isNull(),
         "null_customer": F.col("bill_customer_sk").isNull(),
     }
-    counts = flagged.groupBy("channel").agg(
+    per_item = flagged.groupBy("channel", "item_sk").agg(
         *[F.count(F.when(cond, 1)).alias(name) for name, cond in checks.items()])
+    known = item.select(F.col("i_item_sk").alias("item_sk"), F.lit(True).alias("item_known")).distinct()
+    counts = (per_item.join(known, "item_sk", "left")
+              .withColumn("unknown_item", F.when(F.col("item_known").isNull(), F.col("all_lines")))
+              .groupBy("channel").agg(*[F.sum(name).alias(name) for name in [*checks, "unknown_item"]]))
     stacked = counts.select("channel", F.explode(F.array(
-        *[F.struct(F.lit(n).alias("reason"), F.col(n).alias("n")) for n in checks])).alias("r"))
-    per_item = lines.groupBy("channel", "item_sk").agg(F.count(F.lit(1)).alias("n"))
-    unknown_item = (per_item.join(item.select(F.col("i_item_sk").alias("item_sk")), "item_sk", "left_anti")
-                    .groupBy("channel").agg(F.sum("n").alias("n"))
-                    .select("channel", F.lit("unknown_item").alias("reason"), "n"))
-    return (stacked.select("channel", "r.reason", "r.n").unionByName(unknown_item)
-            .where(F.col("n") >= 1).withColumn("n", F.col("n").cast("bigint")))
+        *[F.struct(F.lit(n).alias("reason"), F.col(n).alias("n")) for n in [*checks, "unknown_item"]])).alias("r"))
+    return stacked.select("channel", "r.reason", F.col("r.n").cast("bigint").alias("n")).where(F.col("n") >= 1)
 
 
 def sales_arrival_lag(lines: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -172,12 +172,10 @@ def item_week_qty(lines_wk: DataFrame) -> DataFrame:
 def item_year_over_year(qty: DataFrame) -> DataFrame:
     """Each item's weekly quantity against the same week number a year earlier (0 if none).
 
-    Both sides of the join come from the same aggregation, so Spark reuses its shuffle."""
-    prev = qty.select("item_sk", (F.col("sold_yr_num") + 1).alias("sold_yr_num"), "sold_wk_num",
-                      F.col("qty").alias("prev"))
-    return (qty.join(prev, ["item_sk", "sold_yr_num", "sold_wk_num"], "left")
-            .select("item_sk", "sold_yr_num", "sold_wk_num", "qty",
-                    zero_fill("prev").cast("bigint").alias("prev_qty"))
+    A window holds one item's years of one week number."""
+    year_before = Window.partitionBy("item_sk", "sold_wk_num").orderBy("sold_yr_num").rangeBetween(-1, -1)
+    return (qty.select("item_sk", "sold_yr_num", "sold_wk_num", "qty",
+                       zero_fill(F.sum("qty").over(year_before)).cast("bigint").alias("prev_qty"))
             .withColumn("change", F.col("qty") - F.col("prev_qty")))
 
 

@@ -40,10 +40,11 @@ def heavy_hitter_items(lines: DataFrame, share: float = 0.01) -> DataFrame:
     Counting lines per channel and item is one aggregation that Spark combines on each
     map task before the shuffle, so even an item holding a third of all lines costs one
     partial row per task. The counts are therefore exact, which meets any approximate
-    threshold; the per-channel totals are a one-row-per-channel side joined by broadcast.
+    threshold; the per-channel totals add up the same counts, so Spark reuses their shuffle, and
+    are a one-row-per-channel side joined by broadcast.
     """
     per_item = lines.groupBy("channel", "item_sk").agg(F.count(F.lit(1)).alias("lines"))
-    totals = lines.groupBy("channel").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_item.groupBy("channel").agg(F.sum("lines").alias("n"))
     return (per_item.join(F.broadcast(totals), "channel")
             .where(F.col("lines") >= F.col("n") * F.lit(share))
             .select("channel", "item_sk", "lines", (F.col("lines") / F.col("n")).alias("share")))

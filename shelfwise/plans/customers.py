@@ -170,7 +170,8 @@ def weekly_sales_by_household(spark: SparkSession, folder: str) -> DataFrame:
                  .groupBy("yr_num", "wk_num", "bill_customer_sk")
                  .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("quantity"),
                       F.sum("sales_amt").alias("sales_amt")))
-    current = dim_ops.current_customers(_dim(spark, folder)).select(
+    current = dim_ops.with_household(_history(spark, folder).where("end_date IS NULL"), src.table("household_demographics"),
+                                     src.table("income_band")).select(
         F.col(hist.KEY).alias("bill_customer_sk"), F.col(hist.KEY).alias("buyer"),
         "hd_buy_potential", "ib_lower_bound")
     return (per_buyer.join(current, "bill_customer_sk", "left")

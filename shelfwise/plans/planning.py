@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from shelfwise.operators import buyers, items, quality, reports, stock_flow
 from shelfwise.operators.calendar import week_starts
+from shelfwise.operators.history import apply_extracts
 from shelfwise.operators.inventory import closing_stock
 from shelfwise.operators.sales import DAILY_KEYS, daily_fact, kept_lines, lines_with_week, with_amount
 from shelfwise.operators.weekly import weekly_fact_from_lines, weekly_groups_from_lines
@@ -97,3 +98,36 @@ def daily_fact_sorted_write(spark: SparkSession, folder: str, store: TableStore
     schema = StructType([StructField("file_no", IntegerType()), StructField("row_count", LongType())]
                         + [StructField(f"{end}_{k}", LongType()) for end in ("first", "last") for k in DAILY_KEYS])
     return spark.createDataFrame(rows, schema)
+
+
+def stock_age(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each warehouse's latest stock has been there, if what came first left first."""
+    src = Sources(spark, folder)
+    return stock_flow.stock_age(src.lines(), src.inventory(), src.calendar(require_weeks=False))
+
+
+def reorder_plan(spark: SparkSession, folder: str, weeks: int = 13, cover_weeks: float = 3, safety: float = 1.645) -> DataFrame:
+    """How much of each item to order for each warehouse to last until the next delivery."""
+    src = Sources(spark, folder)
+    cal = src.calendar()
+    return stock_flow.reorder_plan(weekly_groups_from_lines(src.lines(), cal), closing_stock(src.inventory(), cal), cal, weeks, cover_weeks, safety)
+
+
+def split_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders sent from several warehouses, and one warehouse that had the stock to send all of each."""
+    src = Sources(spark, folder)
+    return stock_flow.split_shipments(src.lines(), src.inventory(), src.calendar(require_weeks=False))
+
+
+def customer_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What part of their lines and amount each current customer bought through each channel."""
+    src = Sources(spark, folder)
+    current = apply_extracts(None, src.table("customer_extract")).where("end_date IS NULL")
+    return buyers.channel_mix(current, src.lines())
+
+
+def customer_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sales by customer version, to compare sales by attributes as they stood at the sale."""
+    src = Sources(spark, folder)
+    lines_wk = lines_with_week(src.lines(), src.calendar(require_weeks=False))
+    return buyers.sales_by_version(lines_wk, apply_extracts(None, src.table("customer_extract")))

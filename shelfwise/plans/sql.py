@@ -709,7 +709,7 @@ SELECT item_a_sk, item_b_sk, orders_both, a.orders AS orders_a, b.orders AS orde
        / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
 FROM pairs JOIN counts a ON a.item_sk = item_a_sk JOIN counts b ON b.item_sk = item_b_sk"""
 
-STOCK_MOVEMENTS_SQL = "WITH" + LINES + """,
+MOVEMENTS = LINES + """,
 snaps AS (
     SELECT DISTINCT inv_item_sk AS item_sk, inv_warehouse_sk AS warehouse_sk, inv_date_sk AS day, inv_quantity_on_hand AS qty
     FROM inventory WHERE inv_quantity_on_hand IS NOT NULL AND inv_date_sk IN (SELECT d_date_sk FROM date_dim)
@@ -723,9 +723,13 @@ sold AS (
     FROM spans s LEFT JOIN kept k ON k.item_sk = s.item_sk AND k.warehouse_sk = s.warehouse_sk
                                  AND k.sold_date_sk > s.opening AND k.sold_date_sk <= s.day
     GROUP BY ALL
-)
-SELECT item_sk, warehouse_sk, day, opening, opening_qty, sold_qty, qty, qty - opening_qty + sold_qty
-FROM spans JOIN sold USING (item_sk, warehouse_sk, day) WHERE opening IS NOT NULL"""
+),
+moves AS (
+    SELECT item_sk, warehouse_sk, day, opening, opening_qty, sold_qty, qty, qty - opening_qty + sold_qty AS came
+    FROM spans JOIN sold USING (item_sk, warehouse_sk, day) WHERE opening IS NOT NULL
+)"""
+
+STOCK_MOVEMENTS_SQL = "WITH" + MOVEMENTS + "\nSELECT * FROM moves"
 
 ITEM_ABC_CLASSES_SQL = "WITH" + LINES + """,
 items AS (SELECT item_sk, CAST(SUM(sales_amt) AS DECIMAL(38,2)) AS amt FROM kept GROUP BY item_sk),
@@ -777,3 +781,80 @@ FROM (
            COUNT(closing_qty) OVER w AS stock_weeks, AVG(closing_qty) OVER w AS avg_stock
     FROM stock t WINDOW w AS (PARTITION BY item_sk, warehouse_sk ORDER BY wk_sk RANGE BETWEEN 84 PRECEDING AND CURRENT ROW)
 )"""
+
+STOCK_AGE_SQL = "WITH" + MOVEMENTS + """,
+latest AS (SELECT item_sk, warehouse_sk, MIN(day) AS first_day, MAX(day) AS last_day, ARG_MAX(qty, day) AS stock FROM snaps GROUP BY 1, 2),
+receipts AS (SELECT * FROM moves WHERE came > 0),
+parts AS (
+    SELECT r.item_sk, r.warehouse_sk, r.day, l.last_day, LEAST(r.came, l.stock - COALESCE((
+               SELECT SUM(o.came) FROM receipts o WHERE o.item_sk = r.item_sk AND o.warehouse_sk = r.warehouse_sk AND o.day > r.day), 0)) AS qty
+    FROM receipts r JOIN latest l USING (item_sk, warehouse_sk)
+    UNION ALL
+    SELECT item_sk, warehouse_sk, first_day, last_day, stock - COALESCE((
+               SELECT SUM(o.came) FROM receipts o WHERE o.item_sk = l.item_sk AND o.warehouse_sk = l.warehouse_sk), 0)
+    FROM latest l
+)
+SELECT item_sk, warehouse_sk, day, CAST(qty AS BIGINT), last_day, CAST(DATE_DIFF('day', a.d_date, b.d_date) AS INT)
+FROM parts JOIN date_dim a ON a.d_date_sk = day JOIN date_dim b ON b.d_date_sk = last_day WHERE qty > 0"""
+
+REORDER_PLAN_SQL = "WITH" + LINES + "," + CLOSING + """,
+starts AS (SELECT yr_num, wk_num, d_date_sk AS wk_sk FROM date_dim WHERE day_of_wk_num = 0),
+ends AS (SELECT MAX(wk_sk) AS last_wk FROM closing JOIN starts USING (yr_num, wk_num)),
+places AS (
+    SELECT item_sk, warehouse_sk, COALESCE(ARG_MAX(closing_qty, closing_date_sk) FILTER (WHERE closing_qty IS NOT NULL), 0) AS stock_qty
+    FROM closing GROUP BY 1, 2
+),
+sold AS (SELECT item_sk, warehouse_sk, wk_sk, SUM(quantity) AS qty FROM kept_wk JOIN starts USING (yr_num, wk_num) GROUP BY 1, 2, 3),
+demand AS (
+    SELECT p.item_sk, p.warehouse_sk, p.stock_qty, AVG(COALESCE(s.qty, 0)) AS mean_qty, STDDEV_POP(COALESCE(s.qty, 0)) AS sd_qty
+    FROM places p CROSS JOIN (SELECT last_wk - 7 * n AS wk_sk FROM ends, RANGE(13) r(n)) w
+    LEFT JOIN sold s ON s.item_sk = p.item_sk AND s.warehouse_sk = p.warehouse_sk AND s.wk_sk = w.wk_sk
+    GROUP BY 1, 2, 3
+)
+SELECT *, mean_qty * 3 + 1.645 * sd_qty * SQRT(3) AS need_qty,
+       CAST(GREATEST(CEIL(mean_qty * 3 + 1.645 * sd_qty * SQRT(3) - 0.000001 - stock_qty), 0) AS BIGINT)
+FROM demand"""
+
+SPLIT_SHIPMENTS_SQL = "WITH" + LINES + """,
+sent AS (
+    SELECT DISTINCT channel, order_number, item_sk, warehouse_sk, quantity, sold_date_sk FROM kept
+    WHERE quantity > 0 AND warehouse_sk IS NOT NULL
+),
+split AS (
+    SELECT channel, order_number, COUNT(DISTINCT item_sk) AS items, COUNT(DISTINCT warehouse_sk) AS warehouses
+    FROM sent GROUP BY 1, 2 HAVING COUNT(DISTINCT warehouse_sk) > 1
+),
+wanted AS (SELECT s.*, ROW_NUMBER() OVER () AS line FROM sent s SEMI JOIN split USING (channel, order_number)),
+held AS (
+    SELECT w.channel, w.order_number, w.line, i.inv_warehouse_sk AS place, w.quantity, ARG_MAX(i.inv_quantity_on_hand, i.inv_date_sk) AS stock
+    FROM wanted w JOIN inventory i ON i.inv_item_sk = w.item_sk AND i.inv_date_sk < w.sold_date_sk
+    WHERE i.inv_quantity_on_hand IS NOT NULL AND i.inv_date_sk IN (SELECT d_date_sk FROM date_dim) GROUP BY 1, 2, 3, 4, 5
+),
+able AS (SELECT channel, order_number, place, COUNT(*) AS n FROM held WHERE stock >= quantity GROUP BY 1, 2, 3),
+needed AS (SELECT channel, order_number, COUNT(*) AS n FROM wanted GROUP BY 1, 2)
+SELECT channel, order_number, items, warehouses, (
+    SELECT MIN(a.place) FROM able a JOIN needed n USING (channel, order_number, n)
+    WHERE a.channel = split.channel AND a.order_number = split.order_number)
+FROM split"""
+
+CUSTOMER_CHANNEL_MIX_SQL = "WITH" + LINES + "," + HISTORY + """,
+sums AS (
+    SELECT c_customer_sk, COUNT(*) FILTER (WHERE channel = 'catalog') AS cl, COUNT(*) FILTER (WHERE channel = 'web') AS wl,
+           COALESCE(SUM(sales_amt) FILTER (WHERE channel = 'catalog'), 0) AS ca, COALESCE(SUM(sales_amt) FILTER (WHERE channel = 'web'), 0) AS wa
+    FROM history LEFT JOIN kept ON bill_customer_sk = c_customer_sk WHERE end_date IS NULL GROUP BY 1
+)
+SELECT c_customer_sk, cl, wl, CAST(ca AS DECIMAL(38,2)), CAST(wa AS DECIMAL(38,2)), cl / NULLIF(cl + wl, 0), wl / NULLIF(cl + wl, 0),
+       CASE WHEN ca + wa > 0 THEN CAST(ca AS DOUBLE) / CAST(ca + wa AS DOUBLE) END,
+       CASE WHEN ca + wa > 0 THEN CAST(wa AS DOUBLE) / CAST(ca + wa AS DOUBLE) END
+FROM sums"""
+
+CUSTOMER_SALES_FACT_SQL = "WITH" + LINES + "," + HISTORY + """,
+versions AS (
+    SELECT c_customer_sk, start_date, end_date,
+           CASE WHEN start_date = MIN(start_date) OVER (PARTITION BY c_customer_sk) THEN TIMESTAMP '0001-01-01' ELSE start_date END AS since
+    FROM history
+)
+SELECT c_customer_sk, start_date, CAST(yr_num AS INT), CAST(wk_num AS INT), COUNT(*), CAST(SUM(quantity) AS BIGINT),
+       CAST(SUM(sales_amt) AS DECIMAL(38,2)), CAST(SUM(net_profit) AS DECIMAL(38,2))
+FROM kept_wk LEFT JOIN versions ON c_customer_sk = bill_customer_sk AND since <= d_date AND (end_date IS NULL OR d_date < end_date)
+GROUP BY 1, 2, 3, 4"""

@@ -10,7 +10,7 @@ import pytest
 import oracle
 from shelfwise.operators import buyers, items, quality, stock_flow
 from shelfwise.operators.calendar import CalendarError
-from shelfwise.plans import facts, planning, sql
+from shelfwise.plans import facts, forecasts, planning, reports, sql
 from shelfwise.session import new_run_root
 from shelfwise.sources.tables import TableStore
 from test_edge_cases import SUNDAY, calendar, inventory, lines
@@ -70,6 +70,45 @@ def test_turnover_counts_weeks_without_stock(spark):
     assert found == {SUNDAY: (6, 1, 10.0, 0.6), SUNDAY + 14: (10, 1, 10.0, 1.0)}
 
 
+def test_age_of_stock_by_hand(spark):
+    days = calendar(spark).selectExpr("*", f"date_add(DATE'2000-01-02', cast(d_date_sk - {SUNDAY} as int)) AS d_date")
+    # Item 1: 20 counted, 5 sold and 10 come by day 7, 8 sold and 4 come by day 14, which leaves 21. Item 2 is counted once, item 3 runs out.
+    counts = [(SUNDAY, 1, 20, 1), (SUNDAY + 7, 1, 25, 1), (SUNDAY + 14, 1, 21, 1), (SUNDAY + 3, 2, 6, 1), (SUNDAY, 3, 5, 1), (SUNDAY + 7, 3, 0, 1)]
+    sales = lines(spark, [(SUNDAY + 2, 1, 1, 5, "1.00", None), (SUNDAY + 9, 1, 1, 8, "1.00", None)])
+    found = stock_flow.stock_age(sales, inventory(spark, counts), days).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, SUNDAY, 7, SUNDAY + 14, 14), (1, 1, SUNDAY + 7, 10, SUNDAY + 14, 7),
+                                         (1, 1, SUNDAY + 14, 4, SUNDAY + 14, 0), (2, 1, SUNDAY + 3, 6, SUNDAY + 3, 0)]
+
+
+def test_reorders_by_hand(spark):
+    groups = spark.createDataFrame([(1, 1, SUNDAY, 6), (1, 1, SUNDAY + 14, 2), (1, 9, SUNDAY, 5), (None, 1, SUNDAY, 99), (1, 2, SUNDAY, -4)],
+                                   "warehouse_sk long, item_sk long, sold_wk_sk long, sum_qty_wk long")
+    closing = spark.createDataFrame([(1, 1, 2000, 1, SUNDAY, 3), (1, 1, 2000, 2, SUNDAY + 7, None), (2, 1, 2000, 1, SUNDAY, None)],
+                                    "item_sk long, warehouse_sk long, yr_num int, wk_num int, closing_date_sk long, closing_qty long")
+    found = {r["item_sk"]: tuple(r)[2:] for r in stock_flow.reorder_plan(groups, closing, calendar(spark), 2, 4, 1.0).collect()}
+    # The window is the first two weeks: item 1 sold 6 and 0, so it needs 4 * 3 + 2 * 3.
+    assert found == {1: (3, 3.0, 3.0, 18.0, 15), 2: (0, -2.0, 2.0, -4.0, 0)}
+
+
+def test_split_orders_by_hand(spark):
+    rows = [("web", 1, 1, 1, 5), ("web", 1, 2, 2, 5), ("web", 2, 1, 1, 5), ("web", 2, 1, 2, 50), ("web", 3, 1, 1, 5), ("web", 4, 1, 1, 1), ("web", 4, 3, 2, 1)]
+    sales = spark.createDataFrame([(c, n, i, w, q, SUNDAY + 7, Decimal(1)) for c, n, i, w, q in rows],
+                                  "channel string, order_number long, item_sk long, warehouse_sk long, quantity long, sold_date_sk long, sales_price decimal(7,2)")
+    # Warehouse 3 has enough of items 1 and 2; warehouse 1 had, but not at the last count; counts of the day itself come too late.
+    counts = [(SUNDAY, 1, 9, 3), (SUNDAY, 2, 5, 3), (SUNDAY, 1, 9, 1), (SUNDAY, 2, 9, 1), (SUNDAY + 6, 2, 4, 1), (SUNDAY + 7, 1, 99, 2), (SUNDAY + 6, 1, None, 3)]
+    found = stock_flow.split_shipments(sales, inventory(spark, counts), calendar(spark)).collect()
+    assert sorted(map(tuple, found)) == [("web", 1, 2, 2, 3), ("web", 2, 1, 2, None), ("web", 4, 2, 2, None)]
+
+
+def test_sales_go_to_the_version_of_their_day(spark):
+    first, second = dt.datetime(2000, 1, 5), dt.datetime(2000, 1, 8)
+    history = spark.createDataFrame([(7, first, second), (7, second, None)], "c_customer_sk long, start_date timestamp_ntz, end_date timestamp_ntz")
+    sales = spark.createDataFrame([(c, dt.date(2000, 1, d), 2000, 1, q, Decimal(2), None) for c, d, q in [(7, 1, 1), (7, 7, 10), (7, 8, 100), (8, 8, 5), (None, 8, 6)]],
+                                  "bill_customer_sk long, d_date date, yr_num int, wk_num int, quantity long, sales_price decimal(7,2), net_profit decimal(7,2)")
+    found = {r["start_date"]: (r["c_customer_sk"], r["n_lines"], r["sum_qty_wk"]) for r in buyers.sales_by_version(sales, history).collect()}
+    assert found == {first: (7, 2, 11), second: (7, 1, 100), None: (None, 2, 11)}
+
+
 @pytest.mark.parametrize("block", [2, 7, 200])
 def test_pairs_of_a_huge_order(spark, block):
     orders = {("web", 1): range(60), ("web", 2): [3, 4], ("catalog", 1): [3, 4, 5], ("catalog", 2): [70]}
@@ -167,3 +206,11 @@ def test_daily_jobs_refuse_a_repeated_day(spark):
         with pytest.raises(CalendarError, match="duplicate_day"):
             job(spark, folder, store=store)
         assert not store._fs.exists(store.root)
+
+
+@pytest.mark.parametrize("job", [reports.item_year_over_year, reports.sales_line_quality, forecasts.heavy_hitter_items])
+def test_sales_are_read_once(spark, job):
+    found = job(spark, oracle.data_dir("sf0.001"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet [cs_") == 1

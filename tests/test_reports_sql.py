@@ -33,6 +33,8 @@ QUERIES = [
     (reports, "stock_snapshot_gaps"), (planning, "items_bought_together"), (planning, "stock_movements"),
     (planning, "item_abc_classes"), (planning, "customer_cohort_retention"),
     (planning, "sales_fact_reconciliation"), (planning, "inventory_turnover"),
+    (planning, "stock_age"), (planning, "reorder_plan"), (planning, "split_shipments"),
+    (planning, "customer_channel_mix"), (planning, "customer_sales_fact"),
 ]
 
 
