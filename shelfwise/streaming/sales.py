@@ -1,29 +1,32 @@
 """Streaming daily fact and low-stock alerts from sales files as they land.
 
-Sales lines stream in arrival order. Spark keeps each group's running totals in its state
-store (checkpointed with the stream's progress), and each micro-batch emits only the groups
-it changed; ``foreachBatch`` replaces those groups in the target table. Sums do not depend
-on the order or batching of lines, so the final table equals a batch build over the same
-lines, and a restart resumes from the checkpoint without counting a line twice.
+Sales lines stream in arrival order. The target tables hold each group's running totals, and
+each micro-batch adds its lines to the buckets of days it changes: one aggregation, and no second
+copy of every group in a state store. Sums do not depend on the order or batching of lines, so the
+final table equals a batch build over the same lines. A restart resumes from the checkpoint, and a
+replayed micro-batch finds its own tag in the table, so no line counts twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DecimalType, LongType, StructField, StructType
 
 from shelfwise.functions.columns import money_to_double
 from shelfwise.operators.calendar import week_starts
-from shelfwise.operators.sales import DAILY_KEYS, DAILY_SCHEMA, conform_channel, is_kept, with_amount
+from shelfwise.operators.sales import DAILY_KEYS, DAILY_SCHEMA, attach_week, conform_channel, is_kept, with_amount
 from shelfwise.sources.tables import TableStore, day_bucket
-from shelfwise.streaming.common import batch_tag, read_files, sales_schema, start, upsert, upsert_bucketed
+from shelfwise.streaming.common import add_up, batch_tag, read_files, sales_schema, start, sum_field, upsert
 
 DAILY = ("intermediate", "daily_aggregated_sales")
 DROPPED = ("intermediate", "daily_sales_dropped_lines")
+WEEKLY = ("intermediate", "weekly_sold_quantities")
 ALERTS = ("analytics", "low_stock_alerts")
 ALERT_EVENTS = ("analytics", "low_stock_alert_events")
 
@@ -47,15 +50,9 @@ def accepted(lines: DataFrame) -> DataFrame:
     return lines.withColumn("on_time", F.col("loaded_at") < deadline)
 
 
-def _daily_rows(groups: DataFrame, calendar: DataFrame) -> DataFrame:
-    cal = calendar.select(F.col("d_date_sk").alias("sold_date_sk"),
-                          F.col("wk_num").cast("bigint").alias("sold_wk_num"),
-                          F.col("yr_num").cast("bigint").alias("sold_yr_num"))
-    return (groups.join(cal, "sold_date_sk", "left")
-            .select("warehouse_sk", "item_sk", "sold_date_sk", "sold_wk_num", "sold_yr_num",
-                    F.col("daily_qty").cast("bigint").alias("daily_qty"),
-                    money_to_double("amt_exact").alias("daily_sales_amt"),
-                    money_to_double("profit_exact").alias("daily_net_profit")))
+# The daily fact's exact running sums, kept beside its columns.
+DAILY_TOTALS = StructType([DAILY_SCHEMA[k] for k in DAILY_KEYS] + [
+    sum_field("daily_qty", LongType()), sum_field("amt_exact", DecimalType(38, 2)), sum_field("profit_exact", DecimalType(38, 2))])
 
 
 def start_daily_stream(lines: DataFrame, calendar: DataFrame, store: TableStore, checkpoint: str,
@@ -68,16 +65,17 @@ def start_daily_stream(lines: DataFrame, calendar: DataFrame, store: TableStore,
     kept = lines.where(is_kept())
     if cutoff:
         kept = accepted(kept).where("on_time")
-    groups = (with_amount(kept).groupBy(*DAILY_KEYS)
-              .agg(F.sum("quantity").alias("daily_qty"), F.sum("sales_amt").alias("amt_exact"),
-                   F.sum("net_profit").alias("profit_exact")))
+    added = with_amount(kept).select(*DAILY_KEYS, F.col("quantity").alias("daily_qty"), F.col("sales_amt").alias("amt_exact"),
+                                     F.col("net_profit").alias("profit_exact"))
+
+    def with_fact_columns(totals: DataFrame) -> DataFrame:
+        return (attach_week(totals, calendar).withColumn("daily_sales_amt", money_to_double("amt_exact"))
+                .withColumn("daily_net_profit", money_to_double("profit_exact")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_bucketed(store, DAILY, DAILY_KEYS, _daily_rows(batch, calendar), batch_tag(store.spark, checkpoint, batch_id),
-                        "sold_date_sk", DAILY_SCHEMA)
+        add_up(store, DAILY, DAILY_TOTALS, batch, batch_tag(store.spark, checkpoint, batch_id), "sold_date_sk", with_fact_columns)
 
-    writer = (groups.writeStream.outputMode("update").foreachBatch(apply))
-    return start(writer, store.spark, checkpoint, available_now)
+    return start(added.writeStream.foreachBatch(apply), store.spark, checkpoint, available_now)
 
 
 def start_dropped_counter(lines: DataFrame, store: TableStore, checkpoint: str,
@@ -99,56 +97,54 @@ ALERT_KEYS = ["warehouse_sk", "item_sk", "sold_wk_sk"]
 ALERT_SCHEMA = StructType([StructField(c, LongType()) for c in ALERT_KEYS + ["sum_qty_wk", "inv_qty_wk"]]
                           + [StructField("active", BooleanType())])
 
+WEEKLY_TOTALS = StructType([StructField(c, LongType()) for c in ALERT_KEYS] + [sum_field("sum_qty_wk", LongType())])
+
 
 def start_low_stock_alerts(lines: DataFrame, calendar: DataFrame, closing: DataFrame, store: TableStore,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep one alert per flagged warehouse, item and week as sales stream in.
 
-    Weekly quantities are running totals in the state store. Each batch recomputes the flag
-    for the weeks it changed against closing stock (a static table): newly flagged weeks
+    Weekly quantities are running totals in a table. Each batch recomputes the flag in the
+    buckets of weeks it changed against closing stock (a static table): newly flagged weeks
     are emitted, changed ones updated, and weeks no longer flagged withdrawn (kept with
-    ``active`` false). The alert table and the event log are written once per batch id,
-    and only the alert table's buckets holding changed weeks are rewritten.
+    ``active`` false). The totals, the alert table and the event log are each written once per
+    batch id, and only the buckets holding changed weeks are rewritten.
     """
-    cal = calendar.select(F.col("d_date_sk").alias("sold_date_sk"), "yr_num", "wk_num")
-    weekly = (lines.where(is_kept()).join(cal, "sold_date_sk", "inner")
-              .groupBy("warehouse_sk", "item_sk", "yr_num", "wk_num")
-              .agg(F.sum("quantity").alias("sum_qty_wk")))
     starts = week_starts(calendar)
-    stock = closing.select("warehouse_sk", "item_sk", "yr_num", "wk_num", "closing_qty")
+    days = calendar.select(F.col("d_date_sk").alias("sold_date_sk"), "yr_num", "wk_num")
+    added = (lines.where(is_kept()).join(days, "sold_date_sk").join(starts, ["yr_num", "wk_num"])
+             .select(*ALERT_KEYS, F.col("quantity").alias("sum_qty_wk")))
+    stock = closing.join(starts, ["yr_num", "wk_num"]).select(*ALERT_KEYS, "closing_qty")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        evaluated = (batch.join(starts, ["yr_num", "wk_num"], "inner")
-                     .join(stock, ["warehouse_sk", "item_sk", "yr_num", "wk_num"], "left")
-                     .select(*ALERT_KEYS, F.col("sum_qty_wk").cast("bigint").alias("sum_qty_wk"),
-                             F.coalesce("closing_qty", F.lit(0)).cast("bigint").alias("inv_qty_wk")))
-        flag = (F.col("sum_qty_wk") > 0) & (F.col("sum_qty_wk") > F.col("inv_qty_wk") * 7)
-        evaluated = evaluated.withColumn("flagged", flag).persist()
-        touched = {r[0] for r in evaluated.select(day_bucket("sold_wk_sk")).distinct().collect()}
+        tag = batch_tag(store.spark, checkpoint, batch_id)
+        touched = add_up(store, WEEKLY, WEEKLY_TOTALS, batch, tag, "sold_wk_sk")
+        if store.has_tag(*ALERTS, f"part-{tag}", f"full-{tag}"):
+            return
+        totals = store.read_bucketed(*WEEKLY, WEEKLY_TOTALS, only=touched)
         before = store.read_bucketed(*ALERTS, ALERT_SCHEMA, only=touched)
-        if before is None:
-            before = batch.sparkSession.createDataFrame([], ALERT_SCHEMA)
+        first = before is None
+        if first:
+            before = store.spark.createDataFrame([], ALERT_SCHEMA)
         prev = before.select(*[F.col(k).alias(f"p_{k}") for k in ALERT_KEYS],
                              F.col("sum_qty_wk").alias("p_qty"), F.col("inv_qty_wk").alias("p_inv"),
                              F.col("active").alias("p_active"))
-        cond = None
-        for k in ALERT_KEYS:
-            c = F.col(k).eqNullSafe(F.col(f"p_{k}"))
-            cond = c if cond is None else cond & c
-        joined = evaluated.join(prev, cond, "left").persist()
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"p_{k}")) for k in ALERT_KEYS])
+        flag = (F.col("sum_qty_wk") > 0) & (F.col("sum_qty_wk") > F.col("inv_qty_wk") * 7)
+        joined = (totals.join(stock, ALERT_KEYS, "left")
+                  .select(*ALERT_KEYS, "sum_qty_wk", F.coalesce("closing_qty", F.lit(0)).cast("bigint").alias("inv_qty_wk"))
+                  .withColumn("flagged", flag).join(prev, same, "left")
+                  .where(F.col("flagged") | F.col("p_item_sk").isNotNull()).persist())
         try:
-            tag = batch_tag(store.spark, checkpoint, batch_id)
             if tag not in store.batch_tags(*ALERT_EVENTS):
                 store.append(*ALERT_EVENTS, _alert_events(joined), tag=tag)
-            changed = (joined.where(F.col("flagged") | F.col("p_item_sk").isNotNull())
-                       .select(*ALERT_KEYS, "sum_qty_wk", "inv_qty_wk", F.col("flagged").alias("active")))
-            upsert_bucketed(store, ALERTS, ALERT_KEYS, changed, tag, "sold_wk_sk", ALERT_SCHEMA)
+            # Totals list every week ever sold, so these rows are all that the touched buckets hold.
+            alerts = joined.select(*ALERT_KEYS, "sum_qty_wk", "inv_qty_wk", F.col("flagged").alias("active"))
+            store.write_bucketed(*ALERTS, alerts.withColumn("bucket", day_bucket("sold_wk_sk")), tag=tag, full=first)
         finally:
             joined.unpersist()
-            evaluated.unpersist()
 
-    writer = (weekly.writeStream.outputMode("update").foreachBatch(apply))
-    return start(writer, store.spark, checkpoint, available_now)
+    return start(added.writeStream.foreachBatch(apply), store.spark, checkpoint, available_now)
 
 
 def _alert_events(joined: DataFrame) -> DataFrame:
