@@ -60,12 +60,12 @@ def start_daily_stream(lines: DataFrame, calendar: DataFrame, store: TableStore,
     """Keep the daily fact current from a line stream.
 
     With ``cutoff`` only lines arriving within a week of their sale day count; later lines
-    are counted per channel into a side table by a second query on the same files.
+    are counted per channel into a side table.
     """
     kept = lines.where(is_kept())
     if cutoff:
-        kept = accepted(kept).where("on_time")
-    added = with_amount(kept).select(*DAILY_KEYS, F.col("quantity").alias("daily_qty"), F.col("sales_amt").alias("amt_exact"),
+        kept = accepted(kept)
+    added = with_amount(kept).select(*(["channel", "on_time"] if cutoff else []), *DAILY_KEYS, F.col("quantity").alias("daily_qty"), F.col("sales_amt").alias("amt_exact"),
                                      F.col("net_profit").alias("profit_exact"))
 
     def with_fact_columns(totals: DataFrame) -> DataFrame:
@@ -73,22 +73,21 @@ def start_daily_stream(lines: DataFrame, calendar: DataFrame, store: TableStore,
                 .withColumn("daily_net_profit", money_to_double("profit_exact")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        add_up(store, DAILY, DAILY_TOTALS, batch, batch_tag(store.spark, checkpoint, batch_id), "sold_date_sk", with_fact_columns)
+        tag = batch_tag(store.spark, checkpoint, batch_id)
+        if cutoff:
+            _count_dropped(store, batch.where(~F.col("on_time")), tag)
+            batch = batch.where("on_time")
+        add_up(store, DAILY, DAILY_TOTALS, batch, tag, "sold_date_sk", with_fact_columns)
 
     return start(added.writeStream.foreachBatch(apply), store.spark, checkpoint, available_now)
 
 
-def start_dropped_counter(lines: DataFrame, store: TableStore, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Count, per channel, kept lines that arrived after the acceptance window."""
-    late = accepted(lines.where(is_kept())).where(~F.col("on_time"))
-    counts = late.groupBy("channel").agg(F.count(F.lit(1)).alias("dropped_lines"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(store, DROPPED, ["channel"], batch, batch_tag(store.spark, checkpoint, batch_id))
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(apply))
-    return start(writer, store.spark, checkpoint, available_now)
+def _count_dropped(store: TableStore, late: DataFrame, tag: str) -> None:
+    """Add a micro-batch's dropped lines to each channel's count."""
+    counts, before = late.groupBy("channel").agg(F.count(F.lit(1)).alias("dropped_lines")), store.read(*DROPPED)
+    if before is not None:
+        counts = before.unionByName(counts).groupBy("channel").agg(F.sum("dropped_lines").alias("dropped_lines"))
+    upsert(store, DROPPED, ["channel"], counts, tag)
 
 
 ALERT_KEYS = ["warehouse_sk", "item_sk", "sold_wk_sk"]
