@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Items of one order whose pairs are listed by one task; larger orders are dealt into blocks of about this size.
 ORDER_BLOCK = 200
+#: Pairs that one task lists and adds up before they are shuffled, which bounds its memory.
+TASK_PAIRS = 1 << 19
 
 
 def order_items(lines: DataFrame) -> DataFrame:
@@ -14,19 +16,28 @@ def order_items(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("quantity") > 0).select("channel", "order_number", "item_sk").distinct()
 
 
-def items_bought_together(items: DataFrame, block: int = ORDER_BLOCK) -> DataFrame:
+def items_bought_together(items: DataFrame, block: int = ORDER_BLOCK, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """Every pair of items that share an order, with how much more often they do than chance would have it.
 
     ``items`` is the result of ``order_items``. An order with more than ``block`` items is dealt into blocks, and each
     pair of its blocks is a group of its own, so a huge order spreads over many tasks. Pairs are added up before
-    they are shuffled. Items' own counts are joined to finished pairs.
+    they are shuffled, about ``task_pairs`` in a task, so more orders mean more tasks and not larger ones. Items'
+    own counts are joined to finished pairs.
     """
     order = ["channel", "order_number"]
-    large = items.groupBy(*order).agg(F.count("*").alias("size")).where(F.col("size") > block)
+    size = F.col("size").cast("double")
+    # An item counts as a pair with itself, so that orders of one item are spread too.
+    orders, listed = (items.groupBy(*order).agg(F.count("*").alias("size"))
+                      .agg(F.count("*"), F.coalesce(F.sum(size * (size + 1) / 2), F.lit(0.0))).first())
+    tasks = 1 + int(listed // task_pairs)
+    spread = items.repartition(tasks, *order)
+    large = spread.groupBy(*order).agg(F.count("*").alias("size")).where(F.col("size") > block)
     parts = F.coalesce(F.ceil(F.col("size") / block), F.lit(1))
-    dealt = items.join(large, order, "left").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("item_sk"), "parts"))
+    dealt = spread.join(large, order, "left").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("item_sk"), "parts"))
+    group = [*order, "low", "high"]
     grouped = (dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-               .groupBy(*order, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+               .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+               .repartition(tasks, *group).groupBy(*group)
                .agg(F.array_sort(F.collect_list(F.struct("item_sk", "part"))).alias("members")))
 
     def later(member: Column) -> Column:
@@ -35,7 +46,6 @@ def items_bought_together(items: DataFrame, block: int = ORDER_BLOCK) -> DataFra
              .select(F.col("a.item_sk").alias("item_a_sk"), F.explode(F.filter("members", later)).alias("b"))
              .groupBy("item_a_sk", F.col("b.item_sk").alias("item_b_sk")).agg(F.count("*").alias("orders_both")))
     counts = items.groupBy("item_sk").agg(F.count("*").alias("orders"))
-    orders = items.select(*order).distinct().count()
     return (pairs.join(counts.select(F.col("item_sk").alias("item_a_sk"), F.col("orders").alias("orders_a")), "item_a_sk")
             .join(counts.select(F.col("item_sk").alias("item_b_sk"), F.col("orders").alias("orders_b")), "item_b_sk")
             .select("item_a_sk", "item_b_sk", "orders_both", "orders_a", "orders_b",

@@ -124,6 +124,14 @@ def test_pairs_of_a_huge_order(spark, block):
     assert tuple(got[3, 4])[3:] == (3, 3, 3 * 4 / 9)
 
 
+def test_more_pairs_are_listed_by_more_tasks(spark):
+    found = spark.createDataFrame([("web", n, i) for n in range(20) for i in range(4)], "channel string, order_number long, item_sk long")
+    pairs = items.items_bought_together(found, task_pairs=10)
+    # 20 orders of 4 items have 120 pairs, and 80 items.
+    assert "low#" in (plan := pairs._jdf.queryExecution().toString()) and ", 21), REPARTITION_BY_NUM" in plan
+    assert {(r["orders_both"], r["lift"]) for r in pairs.collect()} == {(20, 1.0)}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_segments_hold_the_nearest_buyers(spark, scale):
     rows = planning.customer_segments(spark, oracle.data_dir(scale)).toPandas()
