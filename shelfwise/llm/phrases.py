@@ -38,7 +38,7 @@ PARTS = 64
 PIECES = bytes(10 if c in b".,;:!?\n\v\f\r" else c for c in bytes(range(256)).lower())
 #: Stands between pieces; no word holds a capital.
 GAP = b"A"
-_FACTOR, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_FACTOR, _SPREAD, _WHOLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), (1 << 64) - 1
 
 
 class Words(dict):
@@ -66,13 +66,12 @@ def _place(hashes: np.ndarray, places: int) -> np.ndarray:
 
 
 def phrase_place(lang: str, phrase: bytes, places: int) -> int:
-    """Where a table of so many places keeps a phrase."""
+    """Where a table of so many places keeps a phrase. Plain numbers, as arrays take far longer for a single phrase."""
     seed = xxhash.xxh64_intdigest(lang)
-    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in phrase.split(b" ")], np.uint64)
-    found = hashes[:1]
-    for at in range(1, len(hashes)):
-        found = _longer(found, hashes[at:at + 1])
-    return int(_place(found, places)[0])
+    first, *rest = (xxhash.xxh64_intdigest(w, seed) for w in phrase.split(b" "))
+    for following in rest:
+        first = (first * int(_FACTOR) + 1 & _WHOLE) ^ following
+    return (((first ^ first >> 32) * int(_SPREAD) & _WHOLE) >> 32) % places
 
 
 def _distinct(numbers: np.ndarray, at: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
