@@ -10,8 +10,6 @@ replayed micro-batch finds its own tag in the table, so no line counts twice.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ from pyspark.sql.types import BooleanType, DecimalType, LongType, StructField, S
 from shelfwise.functions.columns import money_to_double
 from shelfwise.operators.calendar import week_starts
 from shelfwise.operators.sales import DAILY_KEYS, DAILY_SCHEMA, attach_week, conform_channel, is_kept, with_amount
-from shelfwise.sources.tables import TableStore, day_bucket
+from shelfwise.sources.tables import TableStore, day_bucket, empty_table
 from shelfwise.streaming.common import add_up, batch_tag, read_files, sales_schema, start, sum_field, upsert
 
 DAILY = ("intermediate", "daily_aggregated_sales")
@@ -113,7 +111,8 @@ def start_low_stock_alerts(lines: DataFrame, calendar: DataFrame, closing: DataF
     days = calendar.select(F.col("d_date_sk").alias("sold_date_sk"), "yr_num", "wk_num")
     added = (lines.where(is_kept()).join(days, "sold_date_sk").join(starts, ["yr_num", "wk_num"])
              .select(*ALERT_KEYS, F.col("quantity").alias("sum_qty_wk")))
-    stock = closing.join(starts, ["yr_num", "wk_num"]).select(*ALERT_KEYS, "closing_qty")
+    # Stock without a warehouse, item or week belongs to no sales.
+    stock = closing.join(starts, ["yr_num", "wk_num"]).select(*ALERT_KEYS, "closing_qty").dropna(subset=ALERT_KEYS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(store.spark, checkpoint, batch_id)
@@ -124,16 +123,16 @@ def start_low_stock_alerts(lines: DataFrame, calendar: DataFrame, closing: DataF
         before = store.read_bucketed(*ALERTS, ALERT_SCHEMA, only=touched)
         first = before is None
         if first:
-            before = store.spark.createDataFrame([], ALERT_SCHEMA)
-        prev = before.select(*[F.col(k).alias(f"p_{k}") for k in ALERT_KEYS],
-                             F.col("sum_qty_wk").alias("p_qty"), F.col("inv_qty_wk").alias("p_inv"),
-                             F.col("active").alias("p_active"))
-        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"p_{k}")) for k in ALERT_KEYS])
+            before = empty_table(store.spark, ALERT_SCHEMA)
+        prev = before.select(*ALERT_KEYS, F.col("sum_qty_wk").alias("p_qty"), F.col("inv_qty_wk").alias("p_inv"),
+                             F.col("active").alias("p_active"), F.lit(True).alias("known"))
+        # Each table has a key once, so one grouping brings its rows together, also where a part of the key is null.
         flag = (F.col("sum_qty_wk") > 0) & (F.col("sum_qty_wk") > F.col("inv_qty_wk") * 7)
-        joined = (totals.join(stock, ALERT_KEYS, "left")
-                  .select(*ALERT_KEYS, "sum_qty_wk", F.coalesce("closing_qty", F.lit(0)).cast("bigint").alias("inv_qty_wk"))
-                  .withColumn("flagged", flag).join(prev, same, "left")
-                  .where(F.col("flagged") | F.col("p_item_sk").isNotNull()).persist())
+        joined = (totals.unionByName(stock.where(day_bucket("sold_wk_sk").isin(touched)), allowMissingColumns=True)
+                  .unionByName(prev, allowMissingColumns=True).groupBy(*ALERT_KEYS)
+                  .agg(F.max("sum_qty_wk").alias("sum_qty_wk"), F.coalesce(F.max("closing_qty"), F.lit(0)).cast("bigint").alias("inv_qty_wk"),
+                       *[F.max(c).alias(c) for c in ("p_qty", "p_inv", "p_active", "known")])
+                  .withColumn("flagged", flag).where(F.col("flagged") | F.col("known")).persist())
         try:
             if tag not in store.batch_tags(*ALERT_EVENTS):
                 store.append(*ALERT_EVENTS, _alert_events(joined), tag=tag)
@@ -150,7 +149,7 @@ def _alert_events(joined: DataFrame) -> DataFrame:
     """emitted / updated / withdrawn events for the weeks one batch changed.
 
     A week is emitted once; one that is flagged again after it was withdrawn is updated."""
-    known = F.col("p_item_sk").isNotNull()
+    known = F.col("known").isNotNull()
     changed = ~F.col("p_active") | (F.col("p_qty") != F.col("sum_qty_wk")) | (F.col("p_inv") != F.col("inv_qty_wk"))
     event = (F.when(F.col("flagged") & ~known, F.lit("emitted"))
              .when(F.col("flagged") & changed, F.lit("updated"))
